@@ -21,6 +21,7 @@ from agency_metrics.functions.text import (
     recode_direct,
     safe_branch_name,
     strip_load_marker,
+    strip_space,
 )
 
 __all__ = [
@@ -44,4 +45,5 @@ __all__ = [
     "recode_direct",
     "safe_branch_name",
     "strip_load_marker",
+    "strip_space",
 ]

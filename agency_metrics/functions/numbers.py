@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from agency_metrics import defaults
-from agency_metrics.functions.text import DECIMAL_TEXT
+from agency_metrics.functions.text import DECIMAL_TEXT, strip_space
 
 MONEY = "decimal(18,2)"
 
@@ -18,7 +18,7 @@ def _col(c: Column | str) -> Column:
 def decimal_or_null(c: Column | str, dtype: str = MONEY) -> Column:
     """The value as a decimal when the text is a decimal number, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast(dtype))
+    return F.when(c.rlike(DECIMAL_TEXT), strip_space(c).try_cast(dtype))
 
 
 def bad_amount(c: Column | str) -> Column:

@@ -18,6 +18,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(c: Column | str) -> Column:
+    """Removes surrounding white space (tabs and line breaks too, unlike ``trim``)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def missing_to_null(c: Column | str, tokens: Iterable[str] = defaults.MISSING_TOKENS) -> Column:
     """NULL when the whole value is one of the missing-value tokens."""
     c = _col(c)
@@ -37,7 +42,7 @@ def normalize_id(c: Column | str) -> Column:
     exact; exponent forms go through a wide decimal.
     """
     c = _col(c)
-    t = F.trim(c)
+    t = strip_space(c)
     sign = F.regexp_extract(t, r"^(-?)", 1)
     int_part = F.regexp_replace(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), r"^0+", "")
     frac_part = F.regexp_replace(F.regexp_extract(t, r"\.([0-9]*)$", 1), r"0+$", "")
