@@ -48,6 +48,6 @@ PINCODE_PATTERN = r"^[1-9][0-9]{5}\z"
 # Allowed relative error of the approximate distinct POS count.
 APPROX_POS_RSD = 0.01
 
-# Lateness bound of the transaction feed: a row arrives at most this long
-# after its start date.  The stream keeps its duplicate state this long.
-TXN_MAX_LATENESS = "150 days"
+# Lateness bound of the transaction feed in days: a row arrives at most this
+# long after its start date.  The stream keeps its duplicate state this long.
+TXN_MAX_LATENESS_DAYS = 150

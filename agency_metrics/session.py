@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins from measured sizes
@@ -57,3 +58,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def path_exists(path: str) -> bool:
+    """True when ``path`` (local or any filesystem pyarrow knows) exists."""
+    uri = path if "://" in path else os.path.abspath(path.removeprefix("file:"))
+    fs, p = pafs.FileSystem.from_uri(uri)
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
