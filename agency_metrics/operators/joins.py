@@ -16,21 +16,20 @@ def _any_null(cols: Sequence[str]) -> Column:
 
 
 def full_join_nulls_apart(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str]) -> DataFrame:
-    """Full outer equi-join where a NULL key never matches.
-
-    Rows with a NULL key cannot match, so they skip the shuffle join and are
-    added back as unmatched rows.  That keeps all NULL keys from piling into
-    one join partition.  Key names must differ between the two sides.
+    """Full outer equi-join where a NULL key never matches, without piling NULL keys up.
+
+    A row with a NULL key cannot match, yet hash partitioning would send every
+    such row to the same join partition.  Each side gets a salt column: 0 for
+    rows with all keys present, a hash of the row otherwise.  Salts are part
+    of the join keys, so NULL-key rows spread over partitions while matching
+    rows (salt 0 on both sides) are unaffected.  Key names must differ
+    between the two sides.
     """
-    cond = None
+    l_salt = F.when(_any_null(left_keys), F.xxhash64(*[F.col(c) for c in left.columns])).otherwise(F.lit(0).cast("bigint"))
+    r_salt = F.when(_any_null(right_keys), F.xxhash64(*[F.col(c) for c in right.columns])).otherwise(F.lit(0).cast("bigint"))
+    lft = left.withColumn("_lsalt", l_salt)
+    rgt = right.withColumn("_rsalt", r_salt)
+    cond = F.col("_lsalt") == F.col("_rsalt")
     for lk, rk in zip(left_keys, right_keys, strict=True):
-        term = F.col(lk) == F.col(rk)
-        cond = term if cond is None else cond & term
-    l_ok, l_null = left.where(~_any_null(left_keys)), left.where(_any_null(left_keys))
-    r_ok, r_null = right.where(~_any_null(right_keys)), right.where(_any_null(right_keys))
-    joined = l_ok.join(r_ok, cond, "full")
-    right_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    left_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
-    only_left = l_null.select(*left.columns, *right_cols)
-    only_right = r_null.select(*left_cols, *right.columns)
-    return joined.unionByName(only_left).unionByName(only_right)
+        cond = cond & (F.col(lk) == F.col(rk))
+    return lft.join(rgt, cond, "full").drop("_lsalt", "_rsalt")

@@ -21,6 +21,7 @@ from agency_metrics.operators.aggregates import modal_value
 from agency_metrics.operators.reshape import unpivot_metrics
 from agency_metrics.operators.validation import require_columns
 from agency_metrics.plans import payscale
+from agency_metrics.session import checkpoint_root
 
 REQUIRED_COLUMNS = (
     "emp_id", "rm_code", "rm_name", "d_branch", "d_region", "month_period",
@@ -98,7 +99,7 @@ def efficiency_report_of(consolidated: DataFrame) -> DataFrame:
     RM's value in the previous month (by first day, then label); false in
     the first month.  The window partitions by RM, a few dozen rows each.
     """
-    dense = densify_months(consolidated)
+    dense = densify_months(_materialized(consolidated))
     order = Window.partitionBy("rm_code").orderBy(F.col("month_start").asc_nulls_last(), F.col("month_period"))
     eff = efficiency_ratio("retention", "overall_salary")
     declines = [F.coalesce(F.col(c) < F.lag(c).over(order), F.lit(False)).alias(f"{c}_declined") for c in METRIC_COLUMNS]
@@ -135,8 +136,18 @@ def wide_report(report: DataFrame, months: Sequence[str]) -> DataFrame:
     return report.groupBy(*ID_COLUMNS).agg(*cols)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read from there.
+
+    Used for small aggregated tables that several branches of a job read, so
+    the large scans behind them run once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payscale.rm_report_input(spark, tables_dir)
+    return _materialized(payscale.rm_report_input(spark, tables_dir))
 
 
 def rm_modal_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
