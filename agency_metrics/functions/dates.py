@@ -43,10 +43,25 @@ def month_label_start(c: Column | str) -> Column:
     return F.when(m != "", _first_of_month(year, _month_number(F.lower(m), MONTH_ABBREVIATIONS)))
 
 
+# Text shapes of known date formats.  Parsing is only tried on text of the
+# right shape, since a failed parse costs far more than a pattern test.
+_FORMAT_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+}
+
+
+def _try_format(c: Column, fmt: str) -> Column:
+    parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("date")
+    shape = _FORMAT_SHAPES.get(fmt)
+    return F.when(c.rlike(shape), parsed) if shape else parsed
+
+
 def parse_policy_date(c: Column | str, formats: Iterable[str] = defaults.POLICY_DATE_FORMATS) -> Column:
     """Date from the first matching format, else NULL; a time of day is dropped."""
     c = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)).cast("date") for f in formats])
+    return F.coalesce(*[_try_format(c, f) for f in formats])
 
 
 def parse_expense_month(c: Column | str) -> Column:

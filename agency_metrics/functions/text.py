@@ -18,9 +18,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space, the characters ``\s`` matches.
+_WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_space(c: Column | str) -> Column:
-    """Removes surrounding white space (tabs and line breaks too, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Removes surrounding ASCII white space (tabs and line breaks too); a set trim, no regex."""
+    return F.trim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def missing_to_null(c: Column | str, tokens: Iterable[str] = defaults.MISSING_TOKENS) -> Column:
@@ -34,6 +38,11 @@ def is_decimal_text(c: Column | str) -> Column:
     return _col(c).rlike(DECIMAL_TEXT)
 
 
+# Sign, integer digits without leading zeros, fraction digits without
+# trailing zeros of a plain decimal number (white space already stripped).
+_PLAIN_PARTS = r"^([+-]?)0*([0-9]*?)(?:\.([0-9]*?)0*)?$"
+
+
 def normalize_id(c: Column | str) -> Column:
     """Shortest plain form of a numeric id; other text kept; NULL or ``nan`` gives ''.
 
@@ -43,24 +52,23 @@ def normalize_id(c: Column | str) -> Column:
     """
     c = _col(c)
     t = strip_space(c)
-    sign = F.regexp_extract(t, r"^(-?)", 1)
-    int_part = F.regexp_replace(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), r"^0+", "")
-    frac_part = F.regexp_replace(F.regexp_extract(t, r"\.([0-9]*)$", 1), r"0+$", "")
-    int_part = F.when(int_part == "", F.lit("0")).otherwise(int_part)
-    is_zero = (int_part == "0") & (frac_part == "")
-    plain = F.concat(
-        F.when(is_zero, F.lit("")).otherwise(sign),
-        int_part,
-        F.when(frac_part != "", F.concat(F.lit("."), frac_part)).otherwise(F.lit("")),
-    )
-    wide = F.regexp_replace(
-        F.regexp_replace(t.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", ""
+    sign = F.regexp_extract(t, _PLAIN_PARTS, 1)
+    int_part = F.regexp_extract(t, _PLAIN_PARTS, 2)
+    frac_part = F.regexp_extract(t, _PLAIN_PARTS, 3)
+    is_zero = (int_part == "") & (frac_part == "")
+    plain = F.when(is_zero, F.lit("0")).otherwise(
+        F.concat(
+            F.when(sign == "-", F.lit("-")).otherwise(F.lit("")),
+            F.when(int_part == "", F.lit("0")).otherwise(int_part),
+            F.when(frac_part != "", F.concat(F.lit("."), frac_part)).otherwise(F.lit("")),
+        )
     )
-    wide = F.when(wide == "-0", F.lit("0")).otherwise(wide)
+    wide = F.regexp_replace(t.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    wide = F.when(wide.isin("-0", "", "-"), F.lit("0")).otherwise(wide)
     return (
         F.when(c.isNull() | (F.lower(c) == "nan"), F.lit(""))
         .when(c.rlike(_PLAIN_DECIMAL), plain)
-        .when(c.rlike(DECIMAL_TEXT) & wide.isNotNull(), wide)
+        .when(c.rlike(DECIMAL_TEXT) & t.try_cast("decimal(38,18)").isNotNull(), wide)
         .otherwise(c)
     )
 

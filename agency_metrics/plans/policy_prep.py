@@ -100,24 +100,32 @@ def prepare(rows: DataFrame, as_of: dt.date | None = None) -> DataFrame:
 
     Expects accepted rows with missing tokens already NULL.  Columns keep
     their input order; ``pk``, ``retention`` and ``entry_date_db`` follow.
+    Normalised ids, dates and amounts are computed once as columns and then
+    reused by the markers, the key and retention.
     """
-    c_no, inst_no = normalize_id("c_no"), normalize_id("inst_no")
-    payin, payout = decimal_or_null("payin_amount", MONEY), decimal_or_null("payout_amount", MONEY)
+    staged = rows.select(
+        "*",
+        normalize_id("c_no").alias("_c"),
+        normalize_id("inst_no").alias("_i"),
+        *[F.date_format(parse_policy_date(d), "yyyy-MM-dd").alias(f"_{d}") for d in DATE_COLUMNS],
+        decimal_or_null("payin_amount", MONEY).alias("_payin"),
+        decimal_or_null("payout_amount", MONEY).alias("_payout"),
+    )
     replaced: dict[str, Column] = {
-        "c_no": add_load_marker(c_no),
-        "inst_no": add_load_marker(inst_no),
+        "c_no": add_load_marker("_c"),
+        "inst_no": add_load_marker("_i"),
         "policy_no": add_load_marker("policy_no"),
-        **{d: add_load_marker(F.date_format(parse_policy_date(d), "yyyy-MM-dd")) for d in DATE_COLUMNS},
-        "payin_amount": payin,
-        "payout_amount": payout,
+        **{d: add_load_marker(f"_{d}") for d in DATE_COLUMNS},
+        "payin_amount": F.col("_payin"),
+        "payout_amount": F.col("_payout"),
         "nop": F.when(F.col("nop").isNotNull(), F.lit(0)).cast("int"),
     }
     load_date = F.lit(as_of.isoformat()) if as_of else F.date_format(F.current_date(), "yyyy-MM-dd")
     cols = [replaced[c].alias(c) if c in replaced else F.col(c) for c in rows.columns]
-    return rows.select(
+    return staged.select(
         *cols,
-        add_load_marker(F.concat(c_no, inst_no)).alias("pk"),
-        (payin - payout).cast("decimal(19,2)").alias("retention"),
+        add_load_marker(F.concat("_c", "_i")).alias("pk"),
+        (F.col("_payin") - F.col("_payout")).cast("decimal(19,2)").alias("retention"),
         load_date.alias("entry_date_db"),
     )
 
@@ -166,8 +174,8 @@ def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_collisions(rows: DataFrame) -> DataFrame:
     """Composite keys produced by at least two distinct (customer, instalment) pairs."""
-    c_no, inst_no = normalize_id("c_no"), normalize_id("inst_no")
-    keyed = rows.select(F.concat(c_no, inst_no).alias("pk"), c_no.alias("c"), inst_no.alias("i"))
+    ids = rows.select(normalize_id("c_no").alias("c"), normalize_id("inst_no").alias("i"))
+    keyed = ids.select(F.concat("c", "i").alias("pk"), "c", "i")
     counts = keyed.groupBy("pk").agg(
         F.count_distinct(F.struct("c", "i")).alias("n_pairs"), F.count(F.lit(1)).alias("n_rows")
     )
