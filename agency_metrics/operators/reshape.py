@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,15 +50,17 @@ def segment_sums(
     segments: Iterable[str],
     measures: Sequence[tuple[str, str]],
     dtype: str,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per ``key``: sum of each measure for each listed segment, 0 when none.
 
     One aggregate over one scan gives every (measure, segment) column
-    ``<measure>|<segment>``; segments outside the list add nothing.
+    ``<measure>|<segment>``; segments outside the list add nothing.  ``extra``
+    aggregates are computed in the same pass.
     """
     cols = [
         F.coalesce(F.sum(F.when(F.col(segment) == s, F.col(c))), F.lit(0)).cast(dtype).alias(f"{m}|{s}")
         for m, c in measures
         for s in segments
     ]
-    return df.groupBy(key).agg(*cols)
+    return df.groupBy(key).agg(*cols, *extra)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from agency_metrics import defaults
 from agency_metrics.functions.text import normalize_segment
 from agency_metrics.operators.reshape import segment_sums
-from agency_metrics.operators.validation import require_columns, require_data
+from agency_metrics.operators.validation import InputError, require_columns
+from agency_metrics.session import checkpoint_root
 from agency_metrics.sources.tables import read_table
 
 ACTUAL_TYPE = "decimal(29,2)"
@@ -39,26 +40,20 @@ def branch_measures(txn: DataFrame) -> DataFrame:
     return txn.select("d_branch", normalize_segment("segment").alias("segment"), *[F.expr(e).alias(m) for m, e in MEASURES])
 
 
-def weighted_ranking(
-    rows: DataFrame,
-    measures: Sequence[str] = tuple(m for m, _ in MEASURES),
-    weights: Sequence[tuple[str, int]] = defaults.SEGMENT_WEIGHTS,
-) -> DataFrame:
-    """Actual and weighted segment sums, total and rank per measure and branch.
+def _branch_sums(rows: DataFrame, measures: Sequence[str], segments: Sequence[str]) -> DataFrame:
+    """Per branch (NULL branch included): the (measure, segment) sums and the row counts checks need."""
+    counts = [F.count(F.lit(1)).alias("_rows"), F.count("segment").alias("_segments")]
+    return segment_sums(rows, "d_branch", "segment", segments, [(m, m) for m in measures], ACTUAL_TYPE, counts)
 
-    ``rows`` holds ``d_branch``, ``segment`` and one column per measure.
-    Rows without a branch are dropped; segments outside ``weights`` add
-    nothing, but their branch is still ranked.  Ties in the total are broken
-    by branch name.
-    """
+
+def _rank(sums: DataFrame, measures: Sequence[str], weights: Sequence[tuple[str, int]]) -> DataFrame:
     segments = [s for s, _ in weights]
-    sums = segment_sums(rows.where(F.col("d_branch").isNotNull()), "d_branch", "segment", segments,
-                        [(m, m) for m in measures], ACTUAL_TYPE)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), *[F.col(f"`{m}|{s}`").alias(f"actual_{s}") for s in segments])
         for m in measures
     ])).alias("_r")
-    long = sums.select("d_branch", stacked).select("_r.measure", "d_branch", *[f"_r.actual_{s}" for s in segments])
+    branches = sums.where(F.col("d_branch").isNotNull())
+    long = branches.select("d_branch", stacked).select("_r.measure", "d_branch", *[f"_r.actual_{s}" for s in segments])
     weighted = [(F.col(f"actual_{s}") * F.lit(w)).cast(WEIGHTED_TYPE).alias(f"weighted_{s}") for s, w in weights]
     with_weights = long.select("*", *weighted)
     total = functools.reduce(operator.add, [F.col(f"weighted_{s}") for s in segments]).cast(WEIGHTED_TYPE).alias("Total")
@@ -67,10 +62,42 @@ def weighted_ranking(
     return with_total.withColumn("Rank", F.row_number().over(order).cast("int"))
 
 
+def weighted_ranking(
+    rows: DataFrame,
+    measures: Sequence[str] = tuple(m for m, _ in MEASURES),
+    weights: Sequence[tuple[str, int]] = defaults.SEGMENT_WEIGHTS,
+    validate: bool = True,
+) -> DataFrame:
+    """Actual and weighted segment sums, total and rank per measure and branch.
+
+    ``rows`` holds ``d_branch``, ``segment`` and one column per measure.
+    Rows without a branch are dropped; segments outside ``weights`` add
+    nothing, but their branch is still ranked.  Ties in the total are broken
+    by branch name.  With ``validate``, an empty input or one whose branch or
+    segment is NULL in every row is rejected.  The input is read once: the
+    per-branch sums (one row per branch) are checkpointed, checked and ranked.
+    """
+    segments = [s for s, _ in weights]
+    sums = _branch_sums(rows, measures, segments)
+    if validate:
+        checkpoint_root(rows.sparkSession)
+        sums = sums.checkpoint(eager=True)
+        totals = sums.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"),
+            F.coalesce(F.sum(F.when(F.col("d_branch").isNotNull(), F.col("_rows"))), F.lit(0)).alias("d_branch"),
+            F.coalesce(F.sum("_segments"), F.lit(0)).alias("segment"),
+        ).first()
+        if totals["_rows"] == 0:
+            raise InputError("input table is empty")
+        empty = [c for c in ("d_branch", "segment") if totals[c] == 0]
+        if empty:
+            raise InputError(f"no data in column(s): {', '.join(empty)}")
+    return _rank(sums, measures, weights)
+
+
 def branch_weighted_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branch ranking over ``policy_transactions``; fails on empty or branch-less input."""
     txn = read_table(spark, tables_dir, "policy_transactions", TXN_COLUMNS)
-    require_data(txn, ["d_branch", "segment"])
     return weighted_ranking(branch_measures(txn))
 
 
@@ -78,7 +105,6 @@ def run_branch_ranking(spark: SparkSession, input_path: str, output_path: str) -
     """Rank branches from a Parquet table of transactions; one output folder per measure."""
     txn = spark.read.parquet(input_path)
     require_columns(txn, TXN_COLUMNS)
-    require_data(txn, ["d_branch", "segment"])
     weighted_ranking(branch_measures(txn)).write.mode("overwrite").partitionBy("measure").parquet(output_path)
     return spark.read.parquet(output_path)
 

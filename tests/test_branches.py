@@ -25,10 +25,23 @@ def test_ranking_rules(spark):
     assert int(got[("Ret", "A")].actual_HEALTH) == 0
 
 
+def _txn(spark, rows):
+    return spark.createDataFrame(rows, "d_branch string, segment string, gross_premium decimal(18,2), "
+                                       "payin_amount decimal(18,2), payout_amount decimal(18,2)")
+
+
 def test_ranking_rejects_branchless_input(spark):
-    df = spark.createDataFrame([(None, "X")], "d_branch string, segment string")
-    with pytest.raises(InputError):
-        ranking.require_data(df, ["d_branch", "segment"])
+    for rows in ([(None, "HEALTH", None, None, None)], [("A", None, None, None, None)], []):
+        with pytest.raises(InputError):
+            ranking.weighted_ranking(ranking.branch_measures(_txn(spark, rows))).collect()
+
+
+def test_run_ranking_writes_one_output_per_measure(spark, sf_small, tmp_path):
+    out = tmp_path / "ranking"
+    back = ranking.run_branch_ranking(spark, f"{sf_small}/policy_transactions.parquet", str(out))
+    assert sorted(p.name for p in out.iterdir() if p.name.startswith("measure=")) == [
+        "measure=PII", "measure=PO", "measure=Prem", "measure=Ret"]
+    assert back.count() == ranking.branch_weighted_ranking(spark, sf_small).count()
 
 
 def test_manifest(spark, sf_mid):
