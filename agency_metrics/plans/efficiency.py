@@ -126,7 +126,11 @@ def melt_metrics(consolidated: DataFrame) -> DataFrame:
 
 
 def wide_report(report: DataFrame, months: Sequence[str]) -> DataFrame:
-    """One row per RM, columns ``<metric> - <month>`` metric by metric, efficiency last."""
+    """One row per RM, columns ``<metric> - <month>`` metric by metric, efficiency last.
+
+    The month list is given (see :func:`report_months`), so no job runs to
+    discover the pivot values and the columns come out in calendar order.
+    """
     named = [(name, c) for name, c, _ in METRICS] + [("Efficiency", "efficiency")]
     cols = [
         F.first(F.when(F.col("month_period") == m, F.col(c)), ignorenulls=True).alias(f"{name} - {m}")
@@ -146,6 +150,12 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def report_months(report: DataFrame) -> list[str]:
+    """Month labels of a report in calendar order (unparseable labels last, by label)."""
+    months = report.select("month_period", "month_start").distinct().collect()
+    return [m for m, _ in sorted(((r[0], r[1]) for r in months), key=lambda x: (x[1] is None, x[1] or 0, x[0]))]
+
+
 def _input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _materialized(payscale.rm_report_input(spark, tables_dir))
 
@@ -165,6 +175,12 @@ def rm_efficiency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return efficiency_report_of(consolidate(_input(spark, tables_dir)))
 
 
+def rm_efficiency_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The efficiency report laid out wide: one row per RM, one column per metric and month."""
+    report = _materialized(rm_efficiency_report(spark, tables_dir))
+    return wide_report(report, report_months(report))
+
+
 def efficiency_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMs per efficiency band, month by month."""
     return band_counts(rm_efficiency_report(spark, tables_dir))

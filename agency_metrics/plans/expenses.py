@@ -81,8 +81,8 @@ def _sources(columns: list[str], header_map: dict[str, str]) -> dict[str, str]:
     return found
 
 
-def conform(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP) -> DataFrame:
-    """Typed 25-column expense table; unmapped input columns are dropped."""
+def conform(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed 25-column expense table; unmapped input columns are dropped unless listed in ``keep``."""
     src = _sources(raw.columns, header_map)
 
     def col(out: str) -> Column | None:
@@ -99,7 +99,7 @@ def conform(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP) -> DataFram
     for out in AMOUNT_COLUMNS:
         c = col(out)
         cols.append((lenient_amount(c) if c is not None else F.lit(0).cast(MONEY)).alias(out))
-    return raw.select(*cols)
+    return raw.select(*[F.col(k) for k in keep], *cols)
 
 
 def unmapped_headers(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP) -> list[str]:
@@ -194,3 +194,44 @@ i AS (SELECT actual_branch, month_period, total_exp, CAST({" + ".join(ITEM_COLUM
 SELECT actual_branch, month_period, total_exp, items_total, CAST(total_exp - items_total AS DECIMAL(29,2)) AS difference
 FROM i WHERE total_exp <> items_total
 """
+
+
+
+def latest_submissions(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP, file_column: str = "source_file") -> DataFrame:
+    """Conformed expense rows with resubmissions resolved: one row per branch and month.
+
+    Sheets are named so that a later sheet sorts after an earlier one; for a
+    branch (``actual_branch``) and month sent more than once, the row of the
+    latest sheet is kept (ties within a sheet go to the greatest row).  Rows
+    whose month could not be read are kept as they are, since they cannot be
+    matched.  The choice is a ``max`` over a struct, which merges map-side
+    like a sum, so a busy branch does not gather its rows in one task.
+    """
+    typed = conform(raw, header_map, keep=(file_column,))
+    value_cols = [c for c in OUTPUT_COLUMNS if c not in ("actual_branch", "month_period")]
+    dated = typed.where(F.col("month_period").isNotNull())
+    latest = dated.groupBy("actual_branch", "month_period").agg(
+        F.max(F.struct(file_column, *value_cols)).alias("_latest")
+    )
+    picked = latest.select(
+        F.col(f"_latest.{file_column}").alias(file_column),
+        *[F.col(f"_latest.{c}").alias(c) if c in value_cols else F.col(c) for c in OUTPUT_COLUMNS],
+    )
+    undated = typed.where(F.col("month_period").isNull()).select(file_column, *OUTPUT_COLUMNS)
+    return picked.unionByName(undated)
+
+
+def branch_expense_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed ``branch_expense`` keeping the latest sheet's row per branch and month."""
+    return latest_submissions(read_table(spark, tables_dir, "branch_expense"))
+
+
+BRANCH_EXPENSE_LATEST_SQL = _MONTHS_SQL + ", c AS (" + _conform_sql().replace("SELECT ", "SELECT source_file, ", 1) + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY actual_branch, month_period
+                                   ORDER BY source_file DESC, """ + ", ".join(
+    f"{c} DESC" for c in OUTPUT_COLUMNS if c not in ("actual_branch", "month_period")) + """) AS rn
+      FROM c WHERE month_period IS NOT NULL)
+SELECT source_file, """ + ", ".join(OUTPUT_COLUMNS) + """ FROM r WHERE rn = 1
+UNION ALL
+SELECT source_file, """ + ", ".join(OUTPUT_COLUMNS) + """ FROM c WHERE month_period IS NULL
+"""

@@ -3,6 +3,8 @@ from decimal import Decimal
 
 from conftest import assert_same_rows
 
+from pyspark.sql import functions as F
+
 from agency_metrics.plans import efficiency, payscale
 
 
@@ -70,3 +72,16 @@ def test_gap_month_is_a_decline_and_bands(spark):
     assert (rep[("R1", "Apr-25")].efficiency, rep[("R1", "Apr-25")].band) == (0.12, "average")
     assert (rep[("R1", "Jun-25")].efficiency, rep[("R1", "Jun-25")].band) == (0.0, "poor")
     assert (rep[("R2", "May-25")].efficiency, rep[("R2", "May-25")].band) == (1.99, "average")
+
+
+def test_wide_report_matches_long(spark, sf_mid):
+    wide = efficiency.rm_efficiency_wide(spark, sf_mid)
+    long = efficiency.rm_efficiency_report(spark, sf_mid)
+    months = efficiency.report_months(long)
+    assert wide.columns[:5] == ["d_region", "d_branch", "rm_code", "rm_name", "emp_id"]
+    assert wide.columns[5] == f"Active POS - {months[0]}" and wide.columns[-1] == f"Efficiency - {months[-1]}"
+    assert len(wide.columns) == 5 + 8 * len(months)
+    assert wide.count() == long.select("rm_code").distinct().count()
+    payin_wide = wide.select(sum(F.col(f"`Payin - {m}`") for m in months).alias("t")).groupBy().sum("t").first()[0]
+    payin_long = long.groupBy().sum("payin").first()[0]
+    assert payin_wide == payin_long

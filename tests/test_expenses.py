@@ -46,3 +46,20 @@ def test_conform_rules(spark):
     assert [r.rent for r in got[:5]] == [Decimal("12.50"), 0, 0, 0, 0]
     assert got[0].total_exp == 0 and got[2].total_exp == Decimal("7.00")
     assert got[0].actual_branch == "" and got[0].water_charges == 0
+
+
+def test_latest_submission(spark, sf_mid):
+    df = expenses.branch_expense_latest(spark, sf_mid)
+    assert df.columns == ["source_file", *expenses.OUTPUT_COLUMNS]
+    assert_same_rows(df, expenses.BRANCH_EXPENSE_LATEST_SQL, sf_mid)
+    dated = df.where("month_period is not null")
+    assert dated.count() == dated.select("actual_branch", "month_period").distinct().count()
+
+
+def test_latest_submission_rules(spark):
+    rows = [("s_2025_01.xlsx", "A", "Jan-25", "10"), ("s_2025_02.xlsx", "A", "January 2025", "12"),
+            ("s_2025_02.xlsx", "A", "junk", "1"), ("s_2025_03.xlsx", "A", "junk", "2"), ("s_2025_02.xlsx", "B", "Jan-25", "5")]
+    raw = spark.createDataFrame(rows, "source_file string, branch_name string, month string, total string")
+    got = sorted((r.source_file, r.actual_branch, str(r.month_period), int(r.total_exp)) for r in expenses.latest_submissions(raw).collect())
+    assert got == [("s_2025_02.xlsx", "A", "2025-01-01", 12), ("s_2025_02.xlsx", "A", "None", 1),
+                   ("s_2025_02.xlsx", "B", "2025-01-01", 5), ("s_2025_03.xlsx", "A", "None", 2)]
