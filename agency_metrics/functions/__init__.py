@@ -8,10 +8,12 @@ from agency_metrics.functions.numbers import (
     efficiency_ratio,
     lenient_amount,
     lenient_int,
+    reset_policy_count,
 )
 from agency_metrics.functions.text import (
     add_load_marker,
     clean_text,
+    composite_key,
     is_decimal_text,
     missing_to_null,
     normalize_id,
@@ -28,6 +30,7 @@ __all__ = [
     "add_load_marker",
     "bad_amount",
     "clean_text",
+    "composite_key",
     "decimal_or_null",
     "efficiency_band",
     "efficiency_ratio",
@@ -43,6 +46,7 @@ __all__ = [
     "pincode_valid",
     "placeholder_to_null",
     "recode_direct",
+    "reset_policy_count",
     "safe_branch_name",
     "strip_load_marker",
     "strip_space",

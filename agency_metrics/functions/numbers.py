@@ -38,6 +38,12 @@ def lenient_int(c: Column | str) -> Column:
     return F.coalesce(d.try_cast("int"), F.lit(0))
 
 
+def reset_policy_count(c: Column | str) -> Column:
+    """Every non-NULL policy-count marker becomes 0; NULL stays NULL (counted, never summed)."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.lit(0)).cast("int")
+
+
 def efficiency_ratio(retention: Column | str, salary: Column | str) -> Column:
     """Retention per unit of salary as a double, to 2 decimals, 0 when salary is 0.
 

@@ -73,6 +73,15 @@ def normalize_id(c: Column | str) -> Column:
     )
 
 
+def composite_key(c_no: Column | str, inst_no: Column | str, sep: str = "") -> Column:
+    """Policy key: normalised customer number, ``sep``, normalised instalment number.
+
+    With the default empty separator, (12, 3) and (1, 23) give the same key;
+    see the key-collision job.
+    """
+    return F.concat_ws(sep, normalize_id(c_no), normalize_id(inst_no))
+
+
 def add_load_marker(c: Column | str) -> Column:
     """``'~'`` plus the text, or ``''`` when NULL or empty (marks text for bulk loaders)."""
     s = _col(c).cast("string")

@@ -21,6 +21,11 @@ def filter_biz_type(df: DataFrame, column: str = "biz_type", codes: Iterable[str
     return df.where(F.col(column).isin(*codes))
 
 
+def filter_branch(df: DataFrame, branch: str | None, column: str = "d_branch") -> DataFrame:
+    """One branch's rows; ``None`` selects the rows without a branch."""
+    return df.where(F.col(column).eqNullSafe(F.lit(branch)))
+
+
 def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Rows where none of ``keys`` is NULL."""
     return df.na.drop(how="any", subset=list(keys))

@@ -69,13 +69,6 @@ def consolidate(rows: DataFrame) -> DataFrame:
     return joined.select(*ID_COLUMNS, "month_period", *METRIC_COLUMNS)
 
 
-def month_order(months: DataFrame, label: str = "month_period") -> DataFrame:
-    """Labels with their first day and calendar position (unparseable labels last, by label)."""
-    w = Window.orderBy(F.col("month_start").asc_nulls_last(), F.col(label))
-    with_start = months.select(label).distinct().withColumn("month_start", month_label_start(label))
-    return with_start.withColumn("position", F.row_number().over(w))
-
-
 def densify_months(consolidated: DataFrame) -> DataFrame:
     """Every RM gets every month label found in the input, with zero metrics where it had none.
 
@@ -109,6 +102,14 @@ def efficiency_report_of(consolidated: DataFrame) -> DataFrame:
     )
 
 
+def ordered_report(report: DataFrame) -> DataFrame:
+    """The long report sorted for output: region, branch, RM, then calendar month."""
+    return report.orderBy(
+        F.col("d_region").asc_nulls_first(), F.col("d_branch").asc_nulls_first(), "rm_code",
+        F.col("month_start").asc_nulls_last(), "month_period",
+    )
+
+
 def band_counts(report: DataFrame) -> DataFrame:
     """RMs per efficiency band and month."""
     return report.groupBy("month_period", "band").agg(F.count(F.lit(1)).alias("n_rms"))
@@ -203,7 +204,7 @@ def run_efficiency_report(spark: SparkSession, input_path: str, output_path: str
         *[F.col(c).cast("string") for c in ("emp_id", "rm_code", "rm_name", "d_branch", "d_region", "month_period")],
         *[_q(src).cast(t if t == "bigint" else "decimal(28,2)").alias(src) for src, _, t in METRICS],
     )
-    efficiency_report_of(consolidate(typed)).write.mode("overwrite").parquet(output_path)
+    ordered_report(efficiency_report_of(consolidate(typed))).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from agency_metrics.functions.dates import parse_policy_date
-from agency_metrics.functions.numbers import MONEY, bad_amount, decimal_or_null
+from agency_metrics.functions.numbers import MONEY, bad_amount, decimal_or_null, reset_policy_count
 from agency_metrics.functions.text import (
     add_load_marker,
     missing_to_null,
@@ -118,7 +118,7 @@ def prepare(rows: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         **{d: add_load_marker(f"_{d}") for d in DATE_COLUMNS},
         "payin_amount": F.col("_payin"),
         "payout_amount": F.col("_payout"),
-        "nop": F.when(F.col("nop").isNotNull(), F.lit(0)).cast("int"),
+        "nop": reset_policy_count("nop"),
     }
     load_date = F.lit(as_of.isoformat()) if as_of else F.date_format(F.current_date(), "yyyy-MM-dd")
     cols = [replaced[c].alias(c) if c in replaced else F.col(c) for c in rows.columns]

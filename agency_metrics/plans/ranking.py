@@ -95,6 +95,11 @@ def weighted_ranking(
     return _rank(sums, measures, weights)
 
 
+def ordered_ranking(ranking: DataFrame) -> DataFrame:
+    """Ranking rows sorted for output: measure, then rank (highest weighted total first)."""
+    return ranking.orderBy("measure", "Rank")
+
+
 def branch_weighted_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branch ranking over ``policy_transactions``; fails on empty or branch-less input."""
     txn = read_table(spark, tables_dir, "policy_transactions", TXN_COLUMNS)
@@ -105,7 +110,8 @@ def run_branch_ranking(spark: SparkSession, input_path: str, output_path: str) -
     """Rank branches from a Parquet table of transactions; one output folder per measure."""
     txn = spark.read.parquet(input_path)
     require_columns(txn, TXN_COLUMNS)
-    weighted_ranking(branch_measures(txn)).write.mode("overwrite").partitionBy("measure").parquet(output_path)
+    ranked = ordered_ranking(weighted_ranking(branch_measures(txn)))
+    ranked.write.mode("overwrite").partitionBy("measure").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
