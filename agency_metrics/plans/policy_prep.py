@@ -206,7 +206,7 @@ def run_policy_prep(spark: SparkSession, input_path: str, output_path: str, as_o
     return spark.read.parquet(f"{out}/status")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating the results of the jobs above, used by the tests.
 _TOKENS = "('', 'N/A', 'n/a', 'NA', '#N/A', 'NULL', 'null', 'None', 'nan', 'NaN', '<NA>')"
 _TEXT = ("c_no", "inst_no", "policy_no", "start_date", "expiry_date", "tp_expiry_date", "rm_code", "ref_pos_code",
          "d_branch", "segment", "biz_type", "nop", "gross_premium", "payin_amount", "payout_amount", "remarks")

@@ -1,4 +1,4 @@
-"""Jobs over the odd tables (NULLs, repeated rows, repeated keys) equal their reference SQL."""
+"""Jobs over the odd tables (NULLs, repeated rows, repeated keys) equal their DuckDB SQL."""
 
 import os
 
