@@ -45,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     job("expense-conform", "conform branch expense rows into the 25-column table (CSV)")
     job("efficiency-report", "RM efficiency report from report input rows")
     job("branch-ranking", "segment-weighted branch ranking, one output per measure")
-    job("branch-split", "one output per branch of a report, with a manifest")
+    job("branch-split", "one output per branch of a report, with a manifest").add_argument(
+        "--xlsx", action="store_true", help="also write one .xlsx workbook per branch")
     job("dedupe-transactions", "transaction table with repeated loads removed", tables=True)
     rollup = job("monthly-rollup", "monthly RM rollup over the reporting window", tables=True)
     rollup.add_argument("--start", type=_date, default=None)
@@ -80,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "branch-split":
         from agency_metrics.plans.branch_split import run_branch_split
 
-        run_branch_split(spark, args.input, args.output)
+        run_branch_split(spark, args.input, args.output, workbooks=args.xlsx)
     elif args.job == "dedupe-transactions":
         from agency_metrics.plans.profiles import write_deduplicated
 

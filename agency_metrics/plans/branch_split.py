@@ -16,6 +16,7 @@ from agency_metrics.functions.text import safe_branch_name
 from agency_metrics.operators.validation import require_columns
 from agency_metrics.session import new_work_dir
 from agency_metrics.sources.tables import read_table
+from agency_metrics.sources.workbooks import write_workbooks_by
 from agency_metrics.sources.writers import write_partitioned
 
 BRANCH = "d_branch"
@@ -39,23 +40,28 @@ FROM branch_report GROUP BY d_branch
 """
 
 
-def split_by_branch(spark: SparkSession, report: DataFrame, output_path: str, branch: str = BRANCH) -> DataFrame:
+def split_by_branch(
+    spark: SparkSession, report: DataFrame, output_path: str, branch: str = BRANCH, workbooks: bool = False
+) -> DataFrame:
     """Write one output folder per branch value and a ``_manifest``; return the rows read back.
 
     Rows read back carry the branch of the folder they came from, in the
-    input's column order.
+    input's column order.  With ``workbooks``, each branch also gets an
+    ``.xlsx`` file with every column under ``workbooks/``.
     """
     require_columns(report, [branch])
     data_path = output_path.rstrip("/") + "/branches"
     write_partitioned(report, data_path, [branch])
     manifest(report, branch).coalesce(1).write.mode("overwrite").parquet(output_path.rstrip("/") + "/_manifest")
+    if workbooks:
+        write_workbooks_by(report, branch, output_path.rstrip("/") + "/workbooks", keep_key=True).collect()
     back = spark.read.schema(report.schema).parquet(data_path)
     return back.select(*report.columns)
 
 
-def run_branch_split(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_branch_split(spark: SparkSession, input_path: str, output_path: str, workbooks: bool = False) -> DataFrame:
     """Split a Parquet report at ``input_path`` into per-branch outputs under ``output_path``."""
-    return split_by_branch(spark, spark.read.parquet(input_path), output_path)
+    return split_by_branch(spark, spark.read.parquet(input_path), output_path, workbooks=workbooks)
 
 
 def branch_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -193,10 +193,11 @@ def unpivot_report_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_efficiency_report(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> DataFrame:
-    """Read report input rows, check the columns, compute and write the long report.
+    """Read report input rows, check the columns, compute and write the report.
 
-    The report is written as Parquet to ``output_path``; the returned frame
-    reads it back.
+    The long report is written as Parquet to ``<output_path>/long`` and the
+    wide view (one row per RM) to ``<output_path>/wide``; the returned frame
+    reads the long report back.
     """
     rows = spark.read.format(input_format).option("header", "true").load(input_path)
     require_columns(rows, REQUIRED_COLUMNS)
@@ -204,8 +205,11 @@ def run_efficiency_report(spark: SparkSession, input_path: str, output_path: str
         *[F.col(c).cast("string") for c in ("emp_id", "rm_code", "rm_name", "d_branch", "d_region", "month_period")],
         *[_q(src).cast(t if t == "bigint" else "decimal(28,2)").alias(src) for src, _, t in METRICS],
     )
-    ordered_report(efficiency_report_of(consolidate(typed))).write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    out = output_path.rstrip("/")
+    ordered_report(efficiency_report_of(consolidate(typed))).write.mode("overwrite").parquet(f"{out}/long")
+    long = spark.read.parquet(f"{out}/long")
+    wide_report(long, report_months(long)).write.mode("overwrite").parquet(f"{out}/wide")
+    return long
 
 
 def _modal_sql(attr: str) -> str:

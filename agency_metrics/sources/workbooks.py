@@ -272,10 +272,12 @@ def write_workbooks_by(
     order_by: Sequence[str] = (),
     max_rows: int = 100_000,
     suffix: str = ".xlsx",
+    keep_key: bool = False,
 ) -> DataFrame:
     """One workbook per value of ``key`` under ``output_dir`` (a shared folder); returns a manifest.
 
-    Every column is written as text, NULL as an empty cell.  A key with more
+    Every column is written as text, NULL as an empty cell; the key column
+    itself is written only with ``keep_key``.  A key with more
     than ``max_rows`` rows is hashed into parts of about that size, each its
     own workbook (``<key>-part00001.xlsx``).  Rows are ordered by
     ``order_by`` within a workbook.  The manifest has the key, file path and
@@ -284,7 +286,7 @@ def write_workbooks_by(
     if max_rows >= SHEET_MAX_ROWS:
         raise ValueError("max_rows must leave room for the header row")
     order = list(order_by)
-    columns = [c for c in df.columns if c != key]
+    columns = [c for c in df.columns if keep_key or c != key]
     hidden = [f"_o{i}" for i in range(len(order))]
     text = df.select(
         F.col(key).alias("_key"),

@@ -60,3 +60,16 @@ def test_split_keeps_lookalike_and_null_branches(spark, tmp_path):
     back = branch_split.split_by_branch(spark, df, str(tmp_path / "out"))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     assert len([p for p in (tmp_path / "out" / "branches").iterdir() if p.name.startswith("d_branch=")]) == 5
+
+
+def test_split_writes_workbooks_per_branch(spark, sf_small, tmp_path):
+    from agency_metrics.sources.workbooks import read_workbooks, workbook_rows
+
+    report = spark.read.parquet(f"{sf_small}/branch_report.parquet")
+    out = tmp_path / "split"
+    branch_split.run_branch_split(spark, f"{sf_small}/branch_report.parquet", str(out), workbooks=True)
+    files = list((out / "workbooks").iterdir())
+    assert len(files) == report.select("d_branch").distinct().count()
+    rows = workbook_rows(read_workbooks(spark, str(out / "workbooks"), report.columns)).drop("source_file", "sheet_row")
+    assert rows.count() == report.count()
+    assert rows.select("d_branch").distinct().count() == report.select("d_branch").distinct().count()
