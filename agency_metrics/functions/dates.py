@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from agency_metrics import defaults
+from agency_metrics.functions.text import strip_space
 
 # English month abbreviations and full names, January to December.
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -74,7 +75,7 @@ def parse_expense_month(c: Column | str) -> Column:
     ``M/d/yyyy`` (that day).  NULL, ``nan`` and anything else give NULL.
     """
     c = _col(c).cast("string")
-    t = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    t = strip_space(c)
     one_dash = F.size(F.split(t, "-")) == 2
     dashed = month_label_start(t)
     spaced_name = F.lower(F.regexp_extract(t, r"^([A-Za-z]+) ([0-9]{4})$", 1))
