@@ -48,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     job("branch-split", "one output per branch of a report, with a manifest").add_argument(
         "--xlsx", action="store_true", help="also write one .xlsx workbook per branch")
     job("dedupe-transactions", "transaction table with repeated loads removed", tables=True)
+    job("pincode-rollup", "policy count and premium by segment and valid postal code, with rows left out")
+    scan = job("workbook-scan", "decode a folder of .xlsx workbooks into rows and per-file status")
+    scan.add_argument("--columns", required=True, help="comma-separated header names to read")
     rollup = job("monthly-rollup", "monthly RM rollup over the reporting window", tables=True)
     rollup.add_argument("--start", type=_date, default=None)
     rollup.add_argument("--end", type=_date, default=None)
@@ -82,6 +85,14 @@ def main(argv: list[str] | None = None) -> int:
         from agency_metrics.plans.branch_split import run_branch_split
 
         run_branch_split(spark, args.input, args.output, workbooks=args.xlsx)
+    elif args.job == "pincode-rollup":
+        from agency_metrics.plans.profiles import run_pincode_rollup
+
+        result = {"n_left_out": run_pincode_rollup(spark, args.input, args.output)}
+    elif args.job == "workbook-scan":
+        from agency_metrics.sources.workbooks import scan_workbook_folder
+
+        scan_workbook_folder(spark, args.input, args.columns.split(","), args.output)
     elif args.job == "dedupe-transactions":
         from agency_metrics.plans.profiles import write_deduplicated
 

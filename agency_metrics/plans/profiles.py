@@ -153,3 +153,17 @@ SELECT month_period, month_start,
        CAST(row_number() OVER (ORDER BY month_start NULLS LAST, month_period) AS INTEGER) AS position, n_rows
 FROM c
 """
+
+
+def run_pincode_rollup(spark: SparkSession, input_path: str, output_path: str) -> int:
+    """Write the rollup by segment and valid postal code; return the rows left out.
+
+    The rollup goes to ``<output_path>/rollup`` and the count of rows left out
+    for an invalid or missing postal code to ``<output_path>/left_out``.
+    """
+    txn = spark.read.parquet(input_path).select("segment", "pincode", "nop", "gross_premium")
+    rollup, left_out = pincode_segment_rollup(txn)
+    out = output_path.rstrip("/")
+    rollup.write.mode("overwrite").parquet(f"{out}/rollup")
+    left_out.write.mode("overwrite").parquet(f"{out}/left_out")
+    return spark.read.parquet(f"{out}/left_out").first()["n_left_out"]

@@ -196,6 +196,22 @@ def workbook_status(decoded: DataFrame) -> DataFrame:
     ).select("source_file", F.col("error").isNull().alias("ok"), "n_rows", "error")
 
 
+def scan_workbook_folder(spark: SparkSession, path: str, columns: Sequence[str], output_path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Decode every workbook under ``path`` once; write rows and per-file status.
+
+    Rows go to ``<output_path>/rows`` and the status (one row per workbook,
+    with the error of an unreadable one) to ``<output_path>/status``.  Returns
+    the rows read back.
+    """
+    out = output_path.rstrip("/")
+    decoded = read_workbooks(spark, path, columns, glob)
+    decoded.write.mode("overwrite").parquet(f"{out}/decoded")
+    stored = spark.read.schema(workbook_schema(columns)).parquet(f"{out}/decoded")
+    workbook_status(stored).write.mode("overwrite").parquet(f"{out}/status")
+    workbook_rows(stored).write.mode("overwrite").parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows")
+
+
 # ---------------------------------------------------------------- encoding
 
 

@@ -49,3 +49,12 @@ def test_cli_monthly_rollup(spark, sf_small, tmp_path):
     assert cli.main(["monthly-rollup", "--tables", sf_small, "--output", out, "--start", "2025-04-01", "--end", "2025-10-31"]) == 0
     assert os.path.isdir(out)
     assert spark.read.parquet(out).count() > 0
+
+
+def test_run_pincode_rollup_counts_left_out(spark, sf_small, tmp_path):
+    from agency_metrics.plans import profiles
+
+    n = profiles.run_pincode_rollup(spark, f"{sf_small}/policy_transactions.parquet", str(tmp_path / "pin"))
+    txn = spark.read.parquet(f"{sf_small}/policy_transactions.parquet")
+    valid = profiles.pincode_check(spark, sf_small).where("valid").groupBy().sum("n_rows").first()[0]
+    assert n == txn.count() - valid
