@@ -116,3 +116,47 @@ def approx_pos_rollup(
 def active_pos_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate active POS per branch, RM and month over ``policy_transactions``."""
     return approx_pos_rollup(read_table(spark, tables_dir, "policy_transactions", TXN_COLUMNS))
+
+
+def retention_gaps_of(
+    txn: DataFrame,
+    start: dt.date = defaults.ROLLUP_START,
+    end: dt.date = defaults.ROLLUP_END,
+    keys: Sequence[str] = ROLLUP_KEYS,
+) -> DataFrame:
+    """Rollup groups whose two retention figures disagree.
+
+    Cleaned export rows carry a row retention (pay-in minus pay-out, NULL when
+    either is missing); the rollup subtracts the summed pay-out from the
+    summed pay-in.  A pay-out missing on some rows makes the two differ.
+    Returns each such group with both figures and their difference (a group
+    where exactly one figure is NULL is listed with a NULL difference).
+    """
+    counted = counted_sales(txn, start, end)
+    row_ret = F.col("payin_amount") - F.col("payout_amount")
+    sums = counted.groupBy(*keys).agg(
+        (F.sum("payin_amount") - F.sum("payout_amount")).cast("decimal(29,2)").alias("ret_of_sums"),
+        F.sum(row_ret).cast("decimal(29,2)").alias("sum_of_row_ret"),
+    )
+    differ = ~F.col("ret_of_sums").eqNullSafe(F.col("sum_of_row_ret"))
+    return sums.where(differ).withColumn(
+        "difference", (F.col("ret_of_sums") - F.col("sum_of_row_ret")).cast("decimal(30,2)")
+    )
+
+
+def retention_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly rollup groups of ``policy_transactions`` where the two retentions differ."""
+    return retention_gaps_of(read_table(spark, tables_dir, "policy_transactions", TXN_COLUMNS))
+
+
+RETENTION_GAPS_SQL = """
+WITH g AS (
+  SELECT d_branch, rm_code, rm_name, month_period,
+         CAST(SUM(payin_amount) - SUM(payout_amount) AS DECIMAL(29,2)) AS ret_of_sums,
+         CAST(SUM(payin_amount - payout_amount) AS DECIMAL(29,2)) AS sum_of_row_ret
+  FROM policy_transactions
+  WHERE start_date_a BETWEEN DATE '2025-04-01' AND DATE '2025-10-31' AND biz_type IN ('N', 'R')
+  GROUP BY d_branch, rm_code, rm_name, month_period)
+SELECT *, CAST(ret_of_sums - sum_of_row_ret AS DECIMAL(30,2)) AS difference
+FROM g WHERE ret_of_sums IS DISTINCT FROM sum_of_row_ret
+"""

@@ -49,3 +49,21 @@ def test_approx_within_bound(spark, sf_mid):
     assert exact.keys() == est.keys()
     for k, v in exact.items():
         assert abs(est[k] - v) <= max(1, 0.05 * v), (k, v, est[k])
+
+
+def test_retention_gaps(spark, sf_mid):
+    df = rm_monthly.retention_gaps(spark, sf_mid)
+    assert assert_same_rows(df, rm_monthly.RETENTION_GAPS_SQL, sf_mid) > 0
+
+
+def test_retention_gap_rule(spark):
+    schema = ("d_branch string, rm_code string, rm_name string, month_period string, ref_pos_code string, nop int, "
+              "gross_premium decimal(18,2), payin_amount decimal(18,2), payout_amount decimal(18,2), biz_type string, "
+              "start_date_a date")
+    d = dt.date(2025, 5, 1)
+    rows = [("A", "R", "X", "May-25", None, None, None, Decimal(100), Decimal(30), "N", d),
+            ("A", "R", "X", "May-25", None, None, None, Decimal(50), None, "N", d),
+            ("B", "R", "X", "May-25", None, None, None, Decimal(10), Decimal(5), "N", d)]
+    got = rm_monthly.retention_gaps_of(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.d_branch, r.ret_of_sums, r.sum_of_row_ret, r.difference) for r in got] == [
+        ("A", Decimal("120.00"), Decimal("70.00"), Decimal("50.00"))]
