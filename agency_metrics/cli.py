@@ -19,6 +19,8 @@ import datetime as dt
 import json
 import sys
 
+from pyspark.sql import functions as F
+
 from agency_metrics.session import build_session
 
 
@@ -64,7 +66,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "policy-prep":
         from agency_metrics.plans.policy_prep import run_policy_prep
 
-        result = [r.asDict() for r in run_policy_prep(spark, args.input, args.output, args.as_of).collect()]
+        status = run_policy_prep(spark, args.input, args.output, args.as_of)
+        result = status.groupBy("ok").agg(F.count(F.lit(1)).alias("files"), F.sum("n_rows").alias("rows")).collect()
+        result = [r.asDict() for r in result]
     elif args.job == "policy-load":
         from agency_metrics.plans.policy_load import run_policy_load
 

@@ -52,9 +52,10 @@ def split_by_branch(
     require_columns(report, [branch])
     data_path = output_path.rstrip("/") + "/branches"
     write_partitioned(report, data_path, [branch])
-    manifest(report, branch).coalesce(1).write.mode("overwrite").parquet(output_path.rstrip("/") + "/_manifest")
+    manifest(report, branch).write.mode("overwrite").parquet(output_path.rstrip("/") + "/_manifest")
     if workbooks:
-        write_workbooks_by(report, branch, output_path.rstrip("/") + "/workbooks", keep_key=True).collect()
+        written = write_workbooks_by(report, branch, output_path.rstrip("/") + "/workbooks", keep_key=True)
+        written.write.mode("overwrite").parquet(output_path.rstrip("/") + "/_workbooks")
     back = spark.read.schema(report.schema).parquet(data_path)
     return back.select(*report.columns)
 

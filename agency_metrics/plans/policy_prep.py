@@ -198,8 +198,8 @@ def run_policy_prep(spark: SparkSession, input_path: str, output_path: str, as_o
     rows = normalize_missing(raw)
     status = ingest_status(rows)
     out = output_path.rstrip("/")
-    status.coalesce(1).write.mode("overwrite").parquet(f"{out}/status")
-    control_totals_of(rows).coalesce(1).write.mode("overwrite").parquet(f"{out}/control_totals")
+    status.write.mode("overwrite").parquet(f"{out}/status")
+    control_totals_of(rows).write.mode("overwrite").parquet(f"{out}/control_totals")
     prepared = prepare(accepted_rows(rows), as_of or latest_export_date(raw))
     write_partitioned(prepared, f"{out}/prepared", [FILE], fmt="csv", **CSV_WRITE_OPTIONS)
     write_partitioned(clean(prepared), f"{out}/cleaned", [FILE], fmt="csv", **CSV_WRITE_OPTIONS)
