@@ -77,7 +77,8 @@ def densify_months(consolidated: DataFrame) -> DataFrame:
     RM, then the RM's own rows are joined back on (RM, month).
     """
     labels = [r[0] for r in consolidated.select("month_period").distinct().collect()]
-    rms = consolidated.select(*ID_COLUMNS).dropDuplicates(["rm_code"])
+    # Attributes are the same on every row of an RM, so distinct ids give one row per RM.
+    rms = consolidated.select(*ID_COLUMNS).distinct()
     grid = rms.select(*ID_COLUMNS, F.explode(F.array(*[F.lit(m) for m in labels])).alias("month_period"))
     metrics = consolidated.select("rm_code", "month_period", *METRIC_COLUMNS)
     dense = grid.join(metrics, ["rm_code", "month_period"], "left")
