@@ -9,15 +9,18 @@ labels it touched are recomputed from the detail rows of those labels and
 overwritten; every other partition is left as it was.  Exact distinct POS
 counts survive the merge because the detail keeps one row per POS code.
 
-Applied batches are recorded in a log, so a stopped run resumes at the first
+Applied batches are recorded as marker files in a log folder, written after
+the batch's partitions are in place, so a stopped run resumes at the first
 batch not yet applied.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +40,6 @@ ROLLUP_SCHEMA = simple_schema(
     "d_branch string, rm_code string, rm_name string, active_pos bigint, nop bigint, gp decimal(28,2), "
     "pii decimal(28,2), po decimal(28,2), ret decimal(29,2), month_period string"
 )
-LOG_SCHEMA = simple_schema("batch string, applied_at timestamp")
 OUTPUT_COLUMNS = ("d_branch", "rm_code", "rm_name", "month_period", "active_pos", "nop", "gp", "pii", "po", "ret")
 
 
@@ -86,11 +88,25 @@ def _rollup_of(detail: DataFrame) -> DataFrame:
     return out.withColumn("ret", (F.col("pii") - F.col("po")).cast(DIFF_MONEY)).select(*ROLLUP_SCHEMA.fieldNames())
 
 
+def _log_fs(table: RollupTable) -> tuple[pafs.FileSystem, str]:
+    path = table.log
+    return pafs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path.removeprefix("file:")))
+
+
 def applied_batches(spark: SparkSession, table: RollupTable) -> set[str]:
-    """Batches already applied, from the log."""
+    """Batches already applied: one marker file per batch in the log folder."""
     if not path_exists(table.log):
         return set()
-    return {r[0] for r in spark.read.schema(LOG_SCHEMA).parquet(table.log).select("batch").collect()}
+    fs, base = _log_fs(table)
+    infos = fs.get_file_info(pafs.FileSelector(base))
+    return {i.base_name.removesuffix(".done") for i in infos if i.base_name.endswith(".done")}
+
+
+def _mark_applied(table: RollupTable, batch: str) -> None:
+    fs, base = _log_fs(table)
+    fs.create_dir(base, recursive=True)
+    with fs.open_output_stream(f"{base}/{batch}.done") as fh:
+        fh.write(dt.datetime.now(dt.timezone.utc).isoformat().encode())
 
 
 def apply_batch(spark: SparkSession, table: RollupTable, txn_batch: DataFrame, batch: str) -> None:
@@ -104,8 +120,7 @@ def apply_batch(spark: SparkSession, table: RollupTable, txn_batch: DataFrame, b
         write_partitioned(_rollup_of(affected), table.rollup, ["month_period"], partitionOverwriteMode="dynamic")
     finally:
         detail.unpersist()
-    log = spark.createDataFrame([(batch, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
-    log.write.mode("append").parquet(table.log)
+    _mark_applied(table, batch)
 
 
 def apply_batches(
