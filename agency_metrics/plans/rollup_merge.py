@@ -123,18 +123,21 @@ def apply_batch(spark: SparkSession, table: RollupTable, txn_batch: DataFrame, b
     _mark_applied(table, batch)
 
 
-def apply_batches(
-    spark: SparkSession,
-    table: RollupTable,
-    txn: DataFrame,
-    batches: Sequence[str],
-    batch_of: str = "loaded_month",
-) -> None:
-    """Apply ``batches`` in order, skipping those the log shows as applied."""
+def month_batch(txn: DataFrame, month: str, column: str = "loaded_at") -> DataFrame:
+    """Rows loaded in calendar month ``month`` (``yyyy-MM``), as a range the scan can push down."""
+    first = dt.date.fromisoformat(f"{month}-01")
+    following = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    lo = F.to_timestamp(F.lit(first.isoformat()))
+    hi = F.to_timestamp(F.lit(following.isoformat()))
+    return txn.where((F.col(column) >= lo) & (F.col(column) < hi))
+
+
+def apply_batches(spark: SparkSession, table: RollupTable, txn: DataFrame, months: Sequence[str]) -> None:
+    """Apply one batch per load month in order, skipping those the log shows as applied."""
     done = applied_batches(spark, table)
-    for batch in batches:
-        if batch not in done:
-            apply_batch(spark, table, txn.where(F.col(batch_of) == batch), batch)
+    for month in months:
+        if month not in done:
+            apply_batch(spark, table, month_batch(txn, month), month)
 
 
 def read_rollup(spark: SparkSession, table: RollupTable) -> DataFrame:
@@ -142,16 +145,15 @@ def read_rollup(spark: SparkSession, table: RollupTable) -> DataFrame:
     return spark.read.schema(ROLLUP_SCHEMA).parquet(table.rollup).select(*OUTPUT_COLUMNS)
 
 
-def load_months(txn: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Transactions tagged with their load month, and the load months in order."""
-    tagged = txn.withColumn("loaded_month", F.date_format("loaded_at", "yyyy-MM"))
-    months = sorted(r[0] for r in tagged.select("loaded_month").distinct().collect())
-    return tagged, months
+def load_months(txn: DataFrame, column: str = "loaded_at") -> list[str]:
+    """The calendar months (``yyyy-MM``) in which rows were loaded, in order."""
+    months = txn.select(F.date_format(column, "yyyy-MM").alias("m")).distinct().collect()
+    return sorted(r[0] for r in months if r[0] is not None)
 
 
 def rollup_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the rollup table from ``policy_transactions`` one load month at a time."""
     table = RollupTable(new_work_dir(spark, "rollup-merge"))
-    txn, months = load_months(read_table(spark, tables_dir, "policy_transactions", [*TXN_COLUMNS, "loaded_at"]))
-    apply_batches(spark, table, txn, months)
+    txn = read_table(spark, tables_dir, "policy_transactions", [*TXN_COLUMNS, "loaded_at"])
+    apply_batches(spark, table, txn, load_months(txn))
     return read_rollup(spark, table)

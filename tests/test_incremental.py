@@ -11,15 +11,29 @@ def test_rollup_merge_equals_full_rollup(spark, sf_mid):
 
 def test_rollup_merge_reapply_and_resume(spark, sf_small, tmp_path):
     table = rollup_merge.RollupTable(str(tmp_path / "r"))
-    txn, months = rollup_merge.load_months(read_table(spark, sf_small, "policy_transactions"))
+    txn = read_table(spark, sf_small, "policy_transactions")
+    months = rollup_merge.load_months(txn)
     rollup_merge.apply_batches(spark, table, txn, months[:3])
     first = rollup_merge.read_rollup(spark, table).collect()
-    rollup_merge.apply_batch(spark, table, txn.where(txn.loaded_month == months[1]), months[1])
+    rollup_merge.apply_batch(spark, table, rollup_merge.month_batch(txn, months[1]), months[1])
     assert sorted(map(tuple, rollup_merge.read_rollup(spark, table).collect()), key=str) == sorted(map(tuple, first), key=str)
     rollup_merge.apply_batches(spark, table, txn, months)
     assert rollup_merge.applied_batches(spark, table) == set(months)
     assert_same_rows(rollup_merge.read_rollup(spark, table), rm_monthly.TXN_MONTHLY_ROLLUP_SQL, sf_small)
 
 
+def test_month_batch_is_pushed_down(spark, sf_small):
+    import contextlib
+    import io
+
+    txn = read_table(spark, sf_small, "policy_transactions")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        rollup_merge.month_batch(txn, "2025-12").explain("formatted")
+    assert "GreaterThanOrEqual(loaded_at" in buf.getvalue() and "LessThan(loaded_at" in buf.getvalue()
+    months = rollup_merge.load_months(txn)
+    assert sum(rollup_merge.month_batch(txn, m).count() for m in months) == txn.count()
+
+
 def test_batch_form_of_stream_rollup(spark, sf_mid):
     assert_same_rows(txn_rollup_batch(read_table(spark, sf_mid, "policy_transactions")), TXN_STREAM_ROLLUP_SQL, sf_mid)
