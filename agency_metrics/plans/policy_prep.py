@@ -90,8 +90,9 @@ def accepted_rows(rows: DataFrame) -> DataFrame:
 
 
 def latest_export_date(raw: DataFrame) -> dt.date:
-    """Date of the newest export, used as the load date of a run over a fixed set of files."""
-    value = raw.agg(F.max("exported_at").cast("date")).first()[0]
+    """UTC date of the newest export, used as the load date of a run over a fixed set of files."""
+    tz = raw.sparkSession.conf.get("spark.sql.session.timeZone")
+    value = raw.agg(F.to_utc_timestamp(F.max("exported_at"), tz).cast("date")).first()[0]
     return value or dt.date.today()
 
 
@@ -273,7 +274,7 @@ _PREP_SQL = f"""p AS (
          {_dec_sql('payin_amount')} AS payin_amount, {_dec_sql('payout_amount')} AS payout_amount, remarks,
          {_marker_sql(_norm_id_sql('c_no') + ' || ' + _norm_id_sql('inst_no'))} AS pk,
          CAST({_dec_sql('payin_amount')} - {_dec_sql('payout_amount')} AS DECIMAL(19,2)) AS retention,
-         (SELECT strftime(CAST(max(exported_at) AS DATE), '%Y-%m-%d') FROM policy_export) AS entry_date_db
+         (SELECT strftime(CAST(timezone('UTC', max(exported_at)) AS DATE), '%Y-%m-%d') FROM policy_export) AS entry_date_db
   FROM n WHERE source_file IN (SELECT source_file FROM s WHERE n_bad = 0))"""
 
 POLICY_PREP_SQL = f"WITH {_NORMALIZED_SQL}, {_SUMMARY_SQL}, {_PREP_SQL}\nSELECT * FROM p"
