@@ -37,7 +37,9 @@ def main(argv: list[str] | None = None) -> int:
         if tables:
             p.add_argument("--tables", required=True, help="folder of <table>.parquet tables")
         else:
-            p.add_argument("--input", required=True, help="input location (Parquet)")
+            p.add_argument("--input", required=True, help="input location")
+            p.add_argument("--format", default="parquet", choices=["parquet", "csv", "xlsx"],
+                           help="input format: Parquet, CSV files with a header, or a folder of .xlsx workbooks")
         p.add_argument("--output", required=True, help="output location")
         return p
 
@@ -66,29 +68,29 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "policy-prep":
         from agency_metrics.plans.policy_prep import run_policy_prep
 
-        status = run_policy_prep(spark, args.input, args.output, args.as_of)
+        status = run_policy_prep(spark, args.input, args.output, args.as_of, args.format)
         result = status.groupBy("ok").agg(F.count(F.lit(1)).alias("files"), F.sum("n_rows").alias("rows")).collect()
         result = [r.asDict() for r in result]
     elif args.job == "policy-load":
         from agency_metrics.plans.policy_load import run_policy_load
 
-        run_policy_load(spark, args.input, args.output, args.as_of)
+        run_policy_load(spark, args.input, args.output, args.as_of, args.format)
     elif args.job == "expense-conform":
         from agency_metrics.plans.expenses import run_branch_cost_conform
 
-        result = {"unmapped_headers": run_branch_cost_conform(spark, args.input, args.output)}
+        result = {"unmapped_headers": run_branch_cost_conform(spark, args.input, args.output, args.format)}
     elif args.job == "efficiency-report":
         from agency_metrics.plans.efficiency import run_efficiency_report
 
-        run_efficiency_report(spark, args.input, args.output)
+        run_efficiency_report(spark, args.input, args.output, args.format)
     elif args.job == "branch-ranking":
         from agency_metrics.plans.ranking import run_branch_ranking
 
-        run_branch_ranking(spark, args.input, args.output)
+        run_branch_ranking(spark, args.input, args.output, args.format)
     elif args.job == "branch-split":
         from agency_metrics.plans.branch_split import run_branch_split
 
-        run_branch_split(spark, args.input, args.output, workbooks=args.xlsx)
+        run_branch_split(spark, args.input, args.output, workbooks=args.xlsx, input_format=args.format)
     elif args.job == "pincode-rollup":
         from agency_metrics.plans.profiles import run_pincode_rollup
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from agency_metrics.functions.text import safe_branch_name
 from agency_metrics.operators.validation import require_columns
 from agency_metrics.session import new_work_dir
+from agency_metrics.sources.inputs import read_input
 from agency_metrics.sources.tables import read_table
 from agency_metrics.sources.workbooks import write_workbooks_by
 from agency_metrics.sources.writers import write_partitioned
@@ -60,9 +61,12 @@ def split_by_branch(
     return back.select(*report.columns)
 
 
-def run_branch_split(spark: SparkSession, input_path: str, output_path: str, workbooks: bool = False) -> DataFrame:
-    """Split a Parquet report at ``input_path`` into per-branch outputs under ``output_path``."""
-    return split_by_branch(spark, spark.read.parquet(input_path), output_path, workbooks=workbooks)
+def run_branch_split(
+    spark: SparkSession, input_path: str, output_path: str, workbooks: bool = False, input_format: str = "parquet"
+) -> DataFrame:
+    """Split a report (Parquet, CSV or ``.xlsx`` folder) into per-branch outputs under ``output_path``."""
+    report = read_input(spark, input_path, input_format, origin=False)
+    return split_by_branch(spark, report, output_path, workbooks=workbooks)
 
 
 def branch_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from agency_metrics.operators.reshape import unpivot_metrics
 from agency_metrics.operators.validation import require_columns
 from agency_metrics.plans import payscale
 from agency_metrics.session import checkpoint_root
+from agency_metrics.sources.inputs import as_number, read_input
 
 REQUIRED_COLUMNS = (
     "emp_id", "rm_code", "rm_name", "d_branch", "d_region", "month_period",
@@ -196,15 +197,16 @@ def unpivot_report_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_efficiency_report(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> DataFrame:
     """Read report input rows, check the columns, compute and write the report.
 
-    The long report is written as Parquet to ``<output_path>/long`` and the
-    wide view (one row per RM) to ``<output_path>/wide``; the returned frame
-    reads the long report back.
+    The input is Parquet, CSV or a folder of ``.xlsx`` sheets.  The long
+    report is written as Parquet to ``<output_path>/long`` and the wide view
+    (one row per RM) to ``<output_path>/wide``; the returned frame reads the
+    long report back.
     """
-    rows = spark.read.format(input_format).option("header", "true").load(input_path)
+    rows = read_input(spark, input_path, input_format, origin=False)
     require_columns(rows, REQUIRED_COLUMNS)
     typed = rows.select(
         *[F.col(c).cast("string") for c in ("emp_id", "rm_code", "rm_name", "d_branch", "d_region", "month_period")],
-        *[_q(src).cast(t if t == "bigint" else "decimal(28,2)").alias(src) for src, _, t in METRICS],
+        *[as_number(rows, src, t if t == "bigint" else "decimal(28,2)").alias(src) for src, _, t in METRICS],
     )
     out = output_path.rstrip("/")
     ordered_report(efficiency_report_of(consolidate(typed))).write.mode("overwrite").parquet(f"{out}/long")

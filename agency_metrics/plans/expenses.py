@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from agency_metrics.functions.dates import parse_expense_month
 from agency_metrics.functions.numbers import MONEY, lenient_amount, lenient_int
 from agency_metrics.functions.text import clean_text
+from agency_metrics.sources.inputs import read_input
 from agency_metrics.sources.tables import read_table
 from agency_metrics.sources.writers import write_csv
 
@@ -133,12 +134,13 @@ def expense_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_mismatches(branch_cost_conform(spark, tables_dir))
 
 
-def run_branch_cost_conform(spark: SparkSession, input_path: str, output_path: str) -> list[str]:
-    """Conform the expense rows at ``input_path`` (Parquet) and write UTF-8 CSV with a header.
+def run_branch_cost_conform(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> list[str]:
+    """Conform the expense rows at ``input_path`` and write UTF-8 CSV with a header and no index.
 
-    Returns the unmapped headers, which are reported but do not fail the job.
+    The input is Parquet, CSV or a folder of ``.xlsx`` sheets.  Returns the
+    unmapped headers, which are reported but do not fail the job.
     """
-    raw = spark.read.parquet(input_path)
+    raw = read_input(spark, input_path, input_format, origin=False)
     unmapped = unmapped_headers(raw)
     write_csv(conform(raw), output_path)
     return unmapped

@@ -23,8 +23,10 @@ from agency_metrics.plans.policy_prep import (
     clean,
     ingest_status,
     latest_export_date,
+    load_date_of,
     normalize_missing,
     prepare,
+    read_exports,
     typed_policies,
 )
 from agency_metrics.session import new_work_dir
@@ -76,9 +78,11 @@ def policy_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_policy_table(spark, f"{root}/policies")
 
 
-def run_policy_load(spark: SparkSession, input_path: str, output_path: str, as_of: dt.date | None = None) -> DataFrame:
-    """Load the Parquet export rows at ``input_path`` into ``<output_path>/policies``."""
-    raw = spark.read.parquet(input_path)
+def run_policy_load(
+    spark: SparkSession, input_path: str, output_path: str, as_of: dt.date | None = None, input_format: str = "parquet"
+) -> DataFrame:
+    """Load the export rows at ``input_path`` into ``<output_path>/policies``; rejected files go to ``rejected``."""
+    raw = read_exports(spark, input_path, input_format)
     out = output_path.rstrip("/")
-    load_policies(raw, f"{out}/policies", f"{out}/rejected", as_of)
+    load_policies(raw, f"{out}/policies", f"{out}/rejected", load_date_of(raw, as_of))
     return read_policy_table(spark, f"{out}/policies")

@@ -32,6 +32,8 @@ from agency_metrics.functions.text import (
 )
 from agency_metrics.session import new_work_dir
 from agency_metrics.sources.csv_io import round_trip
+from agency_metrics.operators.validation import require_columns
+from agency_metrics.sources.inputs import read_input
 from agency_metrics.sources.tables import read_table
 from agency_metrics.sources.writers import CSV_WRITE_OPTIONS, write_partitioned
 
@@ -188,20 +190,43 @@ def pk_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_collisions(_export(spark, tables_dir).select("c_no", "inst_no"))
 
 
-def run_policy_prep(spark: SparkSession, input_path: str, output_path: str, as_of: dt.date | None = None) -> DataFrame:
-    """Prepare and clean the export rows at ``input_path`` (Parquet) into per-file outputs.
+# Columns an export must have for the cleaning to run.
+REQUIRED_EXPORT_COLUMNS = (
+    "source_file", "c_no", "inst_no", "policy_no", "start_date", "expiry_date", "tp_expiry_date",
+    "nop", "gross_premium", "payin_amount", "payout_amount",
+)
+
+
+def read_exports(spark: SparkSession, input_path: str, input_format: str = "parquet") -> DataFrame:
+    """Export rows from Parquet, CSV files or a folder of ``.xlsx`` exports, checked for required columns."""
+    raw = read_input(spark, input_path, input_format)
+    require_columns(raw, REQUIRED_EXPORT_COLUMNS)
+    return raw
+
+
+def load_date_of(raw: DataFrame, as_of: dt.date | None) -> dt.date | None:
+    """``as_of`` if given, else the newest export date when exports carry ``exported_at``, else None (today)."""
+    if as_of is not None:
+        return as_of
+    return latest_export_date(raw) if "exported_at" in raw.columns else None
+
+
+def run_policy_prep(
+    spark: SparkSession, input_path: str, output_path: str, as_of: dt.date | None = None, input_format: str = "parquet"
+) -> DataFrame:
+    """Prepare and clean the export rows at ``input_path`` into per-file outputs.
 
     Writes ``prepared/`` and ``cleaned/`` (one CSV folder per source file),
     ``control_totals/`` and ``status/``.  Files are checked before anything
     is written; a rejected file gets no output.  Returns the status table.
     """
-    raw = spark.read.parquet(input_path)
+    raw = read_exports(spark, input_path, input_format)
     rows = normalize_missing(raw)
     status = ingest_status(rows)
     out = output_path.rstrip("/")
     status.write.mode("overwrite").parquet(f"{out}/status")
     control_totals_of(rows).write.mode("overwrite").parquet(f"{out}/control_totals")
-    prepared = prepare(accepted_rows(rows), as_of or latest_export_date(raw))
+    prepared = prepare(accepted_rows(rows), load_date_of(raw, as_of))
     write_partitioned(prepared, f"{out}/prepared", [FILE], fmt="csv", **CSV_WRITE_OPTIONS)
     write_partitioned(clean(prepared), f"{out}/cleaned", [FILE], fmt="csv", **CSV_WRITE_OPTIONS)
     return spark.read.parquet(f"{out}/status")

@@ -21,6 +21,7 @@ from agency_metrics.functions.text import normalize_segment
 from agency_metrics.operators.reshape import segment_sums
 from agency_metrics.operators.validation import InputError, require_columns
 from agency_metrics.session import checkpoint_root
+from agency_metrics.sources.inputs import as_number, read_input
 from agency_metrics.sources.tables import read_table
 
 ACTUAL_TYPE = "decimal(29,2)"
@@ -106,11 +107,27 @@ def branch_weighted_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighted_ranking(branch_measures(txn))
 
 
-def run_branch_ranking(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Rank branches from a Parquet table of transactions; one output folder per measure."""
-    txn = spark.read.parquet(input_path)
-    require_columns(txn, TXN_COLUMNS)
-    ranked = ordered_ranking(weighted_ranking(branch_measures(txn)))
+def ranking_rows(df: DataFrame) -> DataFrame:
+    """Branch, segment and the four measures from either input layout.
+
+    A sheet with ``d_branch``, ``segment``, ``Prem``, ``PII``, ``PO`` and
+    ``Ret`` is used as it is (segment upper-cased); otherwise the measures
+    are computed from transaction columns.  Text amounts are parsed.
+    """
+    names = [m for m, _ in MEASURES]
+    if set(names) <= set(df.columns):
+        require_columns(df, ["d_branch", "segment", *names])
+        return df.select("d_branch", normalize_segment("segment").alias("segment"),
+                         *[as_number(df, m, ACTUAL_TYPE).alias(m) for m in names])
+    require_columns(df, TXN_COLUMNS)
+    typed = df.select("d_branch", "segment", *[as_number(df, c, "decimal(18,2)").alias(c) for c in TXN_COLUMNS[2:]])
+    return branch_measures(typed)
+
+
+def run_branch_ranking(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> DataFrame:
+    """Rank branches from transactions or a branch-segment sheet; one output folder per measure."""
+    rows = ranking_rows(read_input(spark, input_path, input_format, origin=False))
+    ranked = ordered_ranking(weighted_ranking(rows))
     ranked.write.mode("overwrite").partitionBy("measure").parquet(output_path)
     return spark.read.parquet(output_path)
 

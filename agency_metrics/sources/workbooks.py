@@ -183,6 +183,35 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str], glob:
     return files.select("path", "content").mapInArrow(lambda it: _decode_batches(cols, it), workbook_schema(cols))
 
 
+def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("source_file", pa.string()), ("position", pa.int32()), ("column_name", pa.string())])
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content")
+        for i, path in enumerate(paths):
+            name = os.path.basename(path)
+            try:
+                header = next(iter(decode_workbook(contents[i].as_py())), (0, []))[1]
+            except Exception:  # an unreadable file has no header; its rows are reported by read_workbooks
+                header = []
+            recs = [{"source_file": name, "position": j, "column_name": h} for j, h in enumerate(header) if h is not None]
+            yield pa.RecordBatch.from_pylist(recs, schema=schema)
+
+
+def workbook_headers(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Header cells (row 1) of every workbook under ``path``: file, position, name."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    schema = StructType([StructField("source_file", StringType()), StructField("position", IntegerType()),
+                         StructField("column_name", StringType())])
+    return files.select("path", "content").mapInArrow(_header_batches, schema)
+
+
+def workbook_header_names(spark: SparkSession, path: str, glob: str = "*.xlsx") -> list[str]:
+    """Distinct header names of the workbooks, in order of first position (a few dozen names)."""
+    names = workbook_headers(spark, path, glob).groupBy("column_name").agg(F.min("position").alias("p")).collect()
+    return [r["column_name"] for r in sorted(names, key=lambda r: (r["p"], r["column_name"]))]
+
+
 def workbook_rows(decoded: DataFrame) -> DataFrame:
     """Data rows of the readable workbooks."""
     return decoded.where(F.col("error").isNull()).drop("error")
@@ -304,16 +333,22 @@ def write_workbooks_by(
     order = list(order_by)
     columns = [c for c in df.columns if keep_key or c != key]
     hidden = [f"_o{i}" for i in range(len(order))]
+    def ref(name: str):
+        return F.col(f"`{name}`")
+
+    # Data columns travel under positional names: grouped pandas functions
+    # resolve column names unquoted, and sheet headers may hold dots.
+    slots = [f"_c{i}" for i in range(len(columns))]
     text = df.select(
-        F.col(key).alias("_key"),
-        *[F.col(c).alias(h) for c, h in zip(order, hidden, strict=True)],
-        *[F.col(c).cast("string").alias(c) for c in columns],
+        ref(key).alias("_key"),
+        *[ref(c).alias(h) for c, h in zip(order, hidden, strict=True)],
+        *[ref(c).cast("string").alias(slot) for c, slot in zip(columns, slots, strict=True)],
     )
     counts = text.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
     # Parts per key: ceil(n / max_rows); each row hashes to one part.
     parts = counts.select(F.col("_key").alias("_pkey"), (F.floor((F.col("_n") - 1) / max_rows) + 1).cast("int").alias("_parts"))
     with_parts = text.join(parts, text["_key"].eqNullSafe(parts["_pkey"]), "inner").drop("_pkey")
-    salted = with_parts.withColumn("_part", F.pmod(F.xxhash64(*columns), F.col("_parts")).cast("int"))
+    salted = with_parts.withColumn("_part", F.pmod(F.xxhash64(*slots), F.col("_parts")).cast("int"))
     out_schema = StructType([StructField(key, StringType()), StructField("path", StringType()), StructField("n_rows", LongType())])
     target = output_dir.rstrip("/")
 
@@ -325,7 +360,7 @@ def write_workbooks_by(
         name = _safe_file_name(value)
         if int(pdf["_parts"].iloc[0]) > 1:
             name += f"-part{int(pdf['_part'].iloc[0]):05d}"
-        body = pdf[columns].astype(object).where(pdf[columns].notna(), None).values.tolist()
+        body = pdf[slots].astype(object).where(pdf[slots].notna(), None).values.tolist()
         data = encode_workbook(columns, body)
         fs, base = pafs.FileSystem.from_uri(target if "://" in target else os.path.abspath(target.removeprefix("file:")))
         fs.create_dir(base, recursive=True)
