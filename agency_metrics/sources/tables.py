@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -39,7 +40,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Iterabl
 def simple_schema(ddl: str) -> StructType:
     """A flat schema from ``"name type, ..."`` text, built without a session.
 
-    Types: string, int, bigint, double, boolean, date, timestamp, decimal(p,s).
+    Types: string, int, bigint, double, boolean, date, timestamp, binary, decimal(p,s).
     """
     fields = []
     for part in ddl.split(", "):
@@ -54,5 +55,5 @@ def _simple_type(text: str) -> DataType:
         return DecimalType(int(match.group(1)), int(match.group(2)))
     return {
         "string": StringType(), "int": IntegerType(), "bigint": LongType(), "double": DoubleType(),
-        "boolean": BooleanType(), "date": DateType(), "timestamp": TimestampType(),
+        "boolean": BooleanType(), "date": DateType(), "timestamp": TimestampType(), "binary": BinaryType(),
     }[text]

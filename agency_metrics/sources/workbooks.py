@@ -170,6 +170,12 @@ def _decode_batches(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -
             yield pa.RecordBatch.from_pylist([{n: r.get(n) for n in names} for r in recs], schema=schema)
 
 
+def decode_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Decode a frame of ``binaryFile`` rows (``path``, ``content``), batch or streaming, into workbook rows."""
+    cols = list(columns)
+    return files.select("path", "content").mapInArrow(lambda it: _decode_batches(cols, it), workbook_schema(cols))
+
+
 def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str], glob: str = "*.xlsx") -> DataFrame:
     """Decoded rows of every workbook under ``path`` plus one error row per unreadable file.
 
@@ -179,8 +185,7 @@ def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str], glob:
     decoded once.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    cols = list(columns)
-    return files.select("path", "content").mapInArrow(lambda it: _decode_batches(cols, it), workbook_schema(cols))
+    return decode_files(files, columns)
 
 
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,11 +16,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agency_metrics.plans.policy_load import policy_rows
 from agency_metrics.plans.policy_prep import FILE
+from agency_metrics.sources.inputs import CSV_TEXT_OPTIONS
 from agency_metrics.sources.tables import simple_schema
+from agency_metrics.sources.workbooks import decode_files
 from agency_metrics.sources.writers import write_partitioned
 
 EXPORT_SCHEMA = simple_schema(
@@ -31,6 +34,28 @@ EXPORT_SCHEMA = simple_schema(
 )
 
 
+BINARY_FILE_SCHEMA = simple_schema("path string, modificationTime timestamp, length bigint, content binary")
+EXPORT_TEXT_COLUMNS = tuple(f.name for f in EXPORT_SCHEMA.fields if f.name != FILE)
+
+
+def workbook_batch_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Export rows typed like the export table, and unreadable workbooks, from decoded workbook rows.
+
+    ``row_no`` comes from the sheet's ``row_no`` column, else the sheet row;
+    ``exported_at`` text is read as UTC.
+    """
+    rows = decoded.where(F.col("error").isNull())
+    exported = F.to_timestamp(F.concat(F.col("exported_at"), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
+    typed = rows.select(
+        FILE,
+        F.coalesce(F.col("row_no").try_cast("int"), F.col("sheet_row")).alias("row_no"),
+        exported.alias("exported_at"),
+        *[c for c in EXPORT_TEXT_COLUMNS if c not in ("row_no", "exported_at")],
+    )
+    unreadable = decoded.where(F.col("error").isNotNull()).select(FILE, "error")
+    return typed, unreadable
+
+
 def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, as_of: dt.date | None) -> None:
     """Apply one micro-batch: accepted files to the table, rejected files to quarantine."""
     batch = batch.persist()
@@ -42,6 +67,19 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, as_of:
         batch.unpersist()
 
 
+def ingest_workbook_batch(
+    decoded: DataFrame, table_path: str, quarantine_path: str, unreadable_path: str, as_of: dt.date | None
+) -> None:
+    """Apply one micro-batch of decoded workbooks; unreadable workbooks are recorded with their error."""
+    decoded = decoded.persist()
+    try:
+        rows, unreadable = workbook_batch_rows(decoded)
+        ingest_batch(rows, table_path, quarantine_path, as_of)
+        write_partitioned(unreadable, unreadable_path, [FILE], partitionOverwriteMode="dynamic")
+    finally:
+        decoded.unpersist()
+
+
 def start_policy_ingest(
     spark: SparkSession,
     landing_path: str,
@@ -52,17 +90,37 @@ def start_policy_ingest(
     files_per_batch: int = 8,
     available_now: bool = True,
     file_format: str = "parquet",
+    unreadable_path: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops once the landed files are done."""
-    stream = (
-        spark.readStream.schema(EXPORT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .format(file_format)
-        .load(landing_path)
-    )
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: ingest_batch(df, table_path, quarantine_path, as_of))
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Start the ingest stream; with ``available_now`` it stops once the landed files are done.
+
+    ``file_format`` is ``parquet`` or ``csv`` for landed tables of export rows,
+    or ``xlsx`` for landed export workbooks (one export file each), which are
+    decoded inside the micro-batch; unreadable workbooks go to
+    ``unreadable_path`` (default: ``<quarantine_path>_unreadable``).
+    """
+    if file_format == "xlsx":
+        files = (
+            spark.readStream.format("binaryFile")
+            .schema(BINARY_FILE_SCHEMA)
+            .option("pathGlobFilter", "*.xlsx")
+            .option("maxFilesPerTrigger", files_per_batch)
+            .load(landing_path)
+        )
+        stream = decode_files(files, EXPORT_TEXT_COLUMNS)
+        bad_path = unreadable_path or quarantine_path.rstrip("/") + "_unreadable"
+
+        def apply(df: DataFrame, _batch_id: int) -> None:
+            ingest_workbook_batch(df, table_path, quarantine_path, bad_path, as_of)
+    else:
+        reader = spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        if file_format == "csv":
+            reader = reader.options(**CSV_TEXT_OPTIONS)
+        stream = reader.format(file_format).load(landing_path)
+
+        def apply(df: DataFrame, _batch_id: int) -> None:
+            ingest_batch(df, table_path, quarantine_path, as_of)
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
