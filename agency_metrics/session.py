@@ -41,10 +41,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, also made the context's checkpoint folder.
 
     On a cluster it must be set (to a folder every executor can reach).  In
-    local mode an unset value falls back to a fresh local folder.
+    local mode an unset value falls back to a fresh local folder.  Sessions
+    without a local SparkContext (Spark Connect) must set it.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no local context
+        sc = None
+    if sc is None:
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        return root
+    root = root or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
