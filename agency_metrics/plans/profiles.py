@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from agency_metrics.functions.dates import month_label_start
 from agency_metrics.functions.text import normalize_segment, pincode_valid
-from agency_metrics.operators.aggregates import SUM_MONEY, dedupe_keys, duplicate_keys
+from agency_metrics.operators.aggregates import SUM_MONEY, duplicate_keys
 from agency_metrics.sources.tables import read_table
 
 
@@ -49,9 +49,20 @@ FROM policy_transactions GROUP BY txn_id HAVING COUNT(*) > 1
 """
 
 
+def drop_repeated_loads(txn: DataFrame) -> DataFrame:
+    """One row per transaction id, for a table whose repeated loads are identical copies.
+
+    Identical copies collapse under ``distinct``, which de-duplicates with hash
+    aggregation on both sides of the shuffle.  Keeping the first row per key
+    instead (``dedupe_keys``) plans sort-based aggregation over every column,
+    which sorts the whole table; use it when copies may differ.
+    """
+    return txn.distinct()
+
+
 def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per transaction id; repeated loads are identical copies."""
-    return dedupe_keys(read_table(spark, tables_dir, "policy_transactions"), ["txn_id"])
+    return drop_repeated_loads(read_table(spark, tables_dir, "policy_transactions"))
 
 
 def write_deduplicated(spark: SparkSession, tables_dir: str, output_path: str) -> None:

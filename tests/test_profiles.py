@@ -37,3 +37,10 @@ def test_pincode_rules(spark):
                    "110001\n": False, "11000a": False, "١١٠٠٠١": False, None: False}
     rollup, left_out = profiles.pincode_segment_rollup(df)
     assert rollup.count() == 1 and left_out.first().n_left_out == 8
+
+
+def test_dedupe_is_hash_based_and_one_row_per_id(spark, sf_mid):
+    df = profiles.dedupe_transactions(spark, sf_mid)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert df.count() == df.select("txn_id").distinct().count()
