@@ -134,25 +134,29 @@ FROM s FULL JOIN f ON s.Employee_Code = f.emp_id AND s.month_period = f.month_pe
 
 
 def unmatched_groups(salary: DataFrame, sales: DataFrame) -> DataFrame:
-    """Salary groups without sales (side ``salary``) and sales groups without salary (``sales``)."""
+    """Salary groups without sales (side ``salary``) and sales groups without salary (``sales``).
+
+    One pass over the join: each unmatched row yields its side's fields.
+    """
     joined = _payscale_join(salary, sales)
-    only_salary = joined.where(F.col("f_present").isNull()).select(
-        F.lit("salary").alias("side"),
-        F.col("s_Employee_Code").alias("employee_code"),
-        F.col("s_month_period").alias("month_period"),
-        F.col("s_Cost_Centre").alias("branch"),
-        F.col("s_RM_code").alias("rm_code"),
-        F.col("s_Total_salary").cast(DIFF_MONEY).alias("amount"),
-    )
-    only_sales = joined.where(F.col("s_present").isNull()).select(
-        F.lit("sales").alias("side"),
-        F.col("f_emp_id").alias("employee_code"),
-        F.col("f_month_period").alias("month_period"),
-        F.col("f_d_branch").alias("branch"),
-        F.col("f_rm_code").alias("rm_code"),
-        F.col("f_Retentions").cast(DIFF_MONEY).alias("amount"),
+
+    def side(name: str, present: str, code: str, month: str, branch: str, rm: str, amount: str) -> Column:
+        fields = F.struct(
+            F.lit(name).alias("side"),
+            F.col(code).alias("employee_code"),
+            F.col(month).alias("month_period"),
+            F.col(branch).alias("branch"),
+            F.col(rm).alias("rm_code"),
+            F.col(amount).cast(DIFF_MONEY).alias("amount"),
+        )
+        return F.when(F.col(present).isNull(), fields)
+
+    sides = F.array(
+        side("salary", "f_present", "s_Employee_Code", "s_month_period", "s_Cost_Centre", "s_RM_code", "s_Total_salary"),
+        side("sales", "s_present", "f_emp_id", "f_month_period", "f_d_branch", "f_rm_code", "f_Retentions"),
     )
-    return only_salary.unionByName(only_sales)
+    exploded = joined.select(F.explode(sides).alias("_u")).where(F.col("_u").isNotNull())
+    return exploded.select("_u.*")
 
 
 def payscale_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:

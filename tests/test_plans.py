@@ -62,3 +62,8 @@ def test_conform_is_one_stage(spark, sf_small):
 def test_file_status_is_one_aggregate(spark, sf_small):
     plan = _plan(policy_prep.batch_ingest_status(spark, sf_small))
     assert plan.count("Exchange") == 1 and plan.count("FileScan parquet") == 1
+
+
+def test_unmatched_groups_join_once(spark, sf_small):
+    plan = _plan(payscale.payscale_unmatched(spark, sf_small))
+    assert plan.count("FileScan parquet") == 2 and "Union" not in plan
