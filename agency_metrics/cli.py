@@ -58,6 +58,19 @@ def main(argv: list[str] | None = None) -> int:
     rollup = job("monthly-rollup", "monthly RM rollup over the reporting window", tables=True)
     rollup.add_argument("--start", type=_date, default=None)
     rollup.add_argument("--end", type=_date, default=None)
+    table = job("rollup-table", "keep the monthly RM rollup table current, one load month at a time (resumable)",
+                tables=True)
+    table.add_argument("--months", default=None, help="comma-separated load months yyyy-MM (default: all)")
+    ingest = sub.add_parser("ingest-stream", help="ingest export files landing in a folder into the policy table")
+    ingest.add_argument("--landing", required=True)
+    ingest.add_argument("--output", required=True, help="root for policies/, quarantine/ and checkpoint/")
+    ingest.add_argument("--format", default="parquet", choices=["parquet", "csv", "xlsx"])
+    ingest.add_argument("--as-of", type=_date, default=None)
+    ingest.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    feed = sub.add_parser("txn-stream", help="running per-RM monthly totals from transaction files landing in a folder")
+    feed.add_argument("--landing", required=True)
+    feed.add_argument("--output", required=True, help="root for deltas/, totals/ and checkpoint/")
+    feed.add_argument("--continuous", action="store_true")
     pay = job("payscale", "monthly RM performance beside salary", tables=True)
     pay.add_argument("--start", type=_date, default=None)
     pay.add_argument("--end", type=_date, default=None)
@@ -111,6 +124,28 @@ def main(argv: list[str] | None = None) -> int:
         txn = read_table(spark, args.tables, "policy_transactions")
         out = monthly_rm_rollup(txn, args.start or defaults.ROLLUP_START, args.end or defaults.ROLLUP_END)
         out.write.mode("overwrite").parquet(args.output)
+    elif args.job == "rollup-table":
+        from agency_metrics.plans.rollup_merge import RollupTable, apply_batches, load_months
+        from agency_metrics.sources.tables import read_table
+
+        txn = read_table(spark, args.tables, "policy_transactions")
+        months = args.months.split(",") if args.months else load_months(txn)
+        apply_batches(spark, RollupTable(args.output), txn, months)
+    elif args.job == "ingest-stream":
+        from agency_metrics.streaming.policy_ingest import start_policy_ingest
+
+        out = args.output.rstrip("/")
+        query = start_policy_ingest(spark, args.landing, f"{out}/policies", f"{out}/quarantine", f"{out}/checkpoint",
+                                    args.as_of, available_now=not args.continuous, file_format=args.format)
+        query.awaitTermination()
+    elif args.job == "txn-stream":
+        from agency_metrics.streaming.txn_rollup import current_totals, start_txn_rollup
+
+        out = args.output.rstrip("/")
+        query = start_txn_rollup(spark, args.landing, f"{out}/deltas", f"{out}/checkpoint",
+                                 available_now=not args.continuous)
+        query.awaitTermination()
+        current_totals(spark, f"{out}/deltas").write.mode("overwrite").parquet(f"{out}/totals")
     elif args.job == "payscale":
         from agency_metrics import defaults
         from agency_metrics.plans.payscale import rm_payscale

@@ -58,3 +58,15 @@ def test_run_pincode_rollup_counts_left_out(spark, sf_small, tmp_path):
     txn = spark.read.parquet(f"{sf_small}/policy_transactions.parquet")
     valid = profiles.pincode_check(spark, sf_small).where("valid").groupBy().sum("n_rows").first()[0]
     assert n == txn.count() - valid
+
+
+def test_cli_rollup_table_resumes(spark, sf_small, tmp_path):
+    from agency_metrics.plans import rollup_merge, rm_monthly
+
+    out = str(tmp_path / "table")
+    months = rollup_merge.load_months(spark.read.parquet(f"{sf_small}/policy_transactions.parquet"))
+    assert cli.main(["rollup-table", "--tables", sf_small, "--output", out, "--months", ",".join(months[:2])]) == 0
+    assert cli.main(["rollup-table", "--tables", sf_small, "--output", out]) == 0
+    got = rollup_merge.read_rollup(spark, rollup_merge.RollupTable(out))
+    want = rm_monthly.txn_monthly_rollup(spark, sf_small)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
