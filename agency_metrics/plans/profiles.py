@@ -7,7 +7,9 @@ use.  Each is one aggregate over one scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agency_metrics.functions.dates import month_label_start
@@ -98,15 +100,22 @@ FROM policy_transactions GROUP BY pincode
 """
 
 
-def pincode_segment_rollup(txn: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pincode_segment_rollup(
+    txn: DataFrame, rules: Mapping[str, Column] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Policy count and premium by segment and valid postal code, and the rows left out.
 
-    Returns the rollup and a one-row count of rows dropped for an invalid or
-    missing postal code.
+    ``rules`` maps an upper-cased segment to an extra condition its rows must
+    meet to be counted (for instance only new business for one line); other
+    segments are counted without one.  Returns the rollup and a one-row
+    count of rows dropped for an invalid or missing postal code.
     """
     flagged = txn.withColumn("_valid", pincode_valid("pincode"))
+    kept = flagged.where("_valid")
+    for segment, condition in (rules or {}).items():
+        kept = kept.where((normalize_segment("segment") != F.lit(segment)) | normalize_segment("segment").isNull() | condition)
     rollup = (
-        flagged.where("_valid")
+        kept
         .groupBy(normalize_segment("segment").alias("segment"), "pincode")
         .agg(F.count("nop").alias("nop"), F.sum("gross_premium").cast(SUM_MONEY).alias("gross_premium"))
     )

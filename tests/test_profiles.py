@@ -44,3 +44,14 @@ def test_dedupe_is_hash_based_and_one_row_per_id(spark, sf_mid):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
     assert df.count() == df.select("txn_id").distinct().count()
+
+
+def test_pincode_rollup_segment_rule(spark):
+    from pyspark.sql import functions as F
+
+    rows = [("Life", "110001", 1, "N"), ("LIFE", "110001", 1, "R"), ("Motor", "110001", 1, "R"), (None, "110001", 1, "R")]
+    df = spark.createDataFrame(rows, "segment string, pincode string, nop int, biz_type string").withColumn(
+        "gross_premium", F.lit(1).cast("decimal(18,2)"))
+    rollup, _ = profiles.pincode_segment_rollup(df, {"LIFE": F.col("biz_type") == "N"})
+    got = {(r.segment, r.nop) for r in rollup.collect()}
+    assert got == {("LIFE", 1), ("MOTOR", 1), (None, 1)}
