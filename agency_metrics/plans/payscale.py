@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from agency_metrics import defaults
 from agency_metrics.operators.aggregates import DIFF_MONEY, SUM_MONEY, sales_rollup
 from agency_metrics.operators.filters import counted_sales, filter_date_window
-from agency_metrics.operators.joins import full_join_nulls_apart
+from agency_metrics.operators.joins import full_join_nulls_apart, join_on_keys, with_join_keys
 from agency_metrics.sources.tables import read_table
 
 SALARY_KEYS = ("Cost_Centre", "Employee_Code", "RM_code", "Employee_Name", "month_period")
@@ -212,15 +212,6 @@ WHERE n_salary_groups * n_sales_groups > 1
 """
 
 
-def _rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Rank 1..n of each row among rows sharing ``keys``; NULL when a key is NULL."""
-    has_keys = F.lit(True)
-    for k in keys:
-        has_keys = has_keys & F.col(k).isNotNull()
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.withColumn(name, F.when(has_keys, F.row_number().over(w)))
-
-
 def report_input(salary: DataFrame, sales: DataFrame) -> DataFrame:
     """Rows for the RM efficiency report, built from the payroll join.
 
@@ -228,10 +219,16 @@ def report_input(salary: DataFrame, sales: DataFrame) -> DataFrame:
     salary group's amount stays on one joined row (its pairing with the first
     sales group) and each sales group's metrics on one joined row (its pairing
     with the first salary group), so summing the report counts each once.
+    The ranks are windows over the join keys, so the windows and the join
+    share one shuffle per side.
     """
-    s = _rank_within(salary, ["Employee_Code", "month_period"], list(SALARY_KEYS), "rank")
-    f = _rank_within(sales, ["emp_id", "month_period"], list(SALES_KEYS) + ["d_region"], "rank")
-    j = _payscale_join(s, f)
+    s = with_join_keys(_prefixed(salary, "s_"), ["s_Employee_Code", "s_month_period"], "_sk", "S")
+    f = with_join_keys(_prefixed(sales, "f_"), ["f_emp_id", "f_month_period"], "_fk", "F")
+    s_order = [F.col("s_" + c).asc_nulls_first() for c in SALARY_KEYS]
+    f_order = [F.col("f_" + c).asc_nulls_first() for c in (*SALES_KEYS, "d_region")]
+    s = s.withColumn("s_rank", F.row_number().over(Window.partitionBy("_sk0", "_sk1").orderBy(*s_order)))
+    f = f.withColumn("f_rank", F.row_number().over(Window.partitionBy("_fk0", "_fk1").orderBy(*f_order)))
+    j = join_on_keys(s, f, "_sk", "_fk", 2, "full")
     keep_salary = F.coalesce(F.col("f_rank"), F.lit(1)) == 1
     keep_sales = F.coalesce(F.col("s_rank"), F.lit(1)) == 1
 

@@ -67,3 +67,8 @@ def test_file_status_is_one_aggregate(spark, sf_small):
 def test_unmatched_groups_join_once(spark, sf_small):
     plan = _plan(payscale.payscale_unmatched(spark, sf_small))
     assert plan.count("FileScan parquet") == 2 and "Union" not in plan
+
+
+def test_report_input_windows_share_the_join_shuffle(spark, sf_small):
+    plan = _plan(payscale.rm_report_input(spark, sf_small))
+    assert plan.count("Exchange") == 5 and plan.count("FileScan parquet") == 2
