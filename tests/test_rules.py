@@ -42,3 +42,14 @@ def test_input_checks(spark):
     with pytest.raises(InputError, match="empty"):
         require_data(df.limit(0), ["segment"])
     assert require_data(df, ["segment"])["segment"] == 1
+
+
+def test_null_keys_never_match_and_all_rows_stay(spark):
+    from agency_metrics.operators.joins import full_join_nulls_apart
+
+    left = spark.createDataFrame([("E1", "m1", 1), (None, "m1", 2), ("E2", None, 3), (None, "m1", 4)], "lk string, lm string, lv int")
+    right = spark.createDataFrame([("E1", "m1", 10), (None, "m1", 2), ("E1", "m1", 11)], "rk string, rm string, rv int")
+    rows = full_join_nulls_apart(left, right, ["lk", "lm"], ["rk", "rm"]).collect()
+    pairs = sorted(((r.lv, r.rv) for r in rows), key=str)
+    assert pairs == sorted([(1, 10), (1, 11), (2, None), (3, None), (4, None), (None, 2)], key=str)
+    assert set(rows[0].asDict()) == {"lk", "lm", "lv", "rk", "rm", "rv"}
