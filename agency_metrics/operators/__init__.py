@@ -1,0 +1 @@
+"""``DataFrame -> DataFrame`` steps: filters, input checks, rollups, reshapes and joins."""

@@ -1,0 +1 @@
+"""Readers and writers: tables, CSV, spreadsheet workbooks and partitioned outputs."""

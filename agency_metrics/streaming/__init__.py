@@ -1,0 +1 @@
+"""Structured Streaming jobs: export ingest and the running transaction rollup."""
