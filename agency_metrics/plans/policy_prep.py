@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from agency_metrics import defaults
 from agency_metrics.functions.dates import parse_policy_date
 from agency_metrics.functions.numbers import MONEY, bad_amount, decimal_or_null, reset_policy_count
 from agency_metrics.functions.text import (
@@ -43,10 +44,13 @@ MARKED_COLUMNS = ("c_no", "inst_no", "pk", "policy_no") + DATE_COLUMNS
 DIRECT_COLUMNS = ("rm_code", "ref_pos_code")
 
 
-def normalize_missing(raw: DataFrame, keep: tuple[str, ...] = (FILE,)) -> DataFrame:
-    """Every text column except ``keep``: missing-value tokens become NULL."""
+def normalize_missing(
+    raw: DataFrame, keep: tuple[str, ...] = (FILE,), tokens: tuple[str, ...] = defaults.MISSING_TOKENS
+) -> DataFrame:
+    """Every text column except ``keep``: values that are wholly one of ``tokens`` become NULL."""
     cols = [
-        missing_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) and f.name not in keep else F.col(f.name)
+        missing_to_null(F.col(f.name), tokens).alias(f.name)
+        if isinstance(f.dataType, StringType) and f.name not in keep else F.col(f.name)
         for f in raw.schema.fields
     ]
     return raw.select(*cols)

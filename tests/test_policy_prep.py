@@ -77,3 +77,10 @@ def test_prep_and_clean_rules(spark):
     assert typed[0].start_date == dt.date(2025, 4, 5) and typed[1].start_date is None
     assert typed[0].gross_premium == Decimal("10.00") and typed[1].gross_premium is None
     assert typed[0].entry_date_db == dt.date(2025, 6, 1)
+
+
+def test_missing_tokens_are_a_parameter(spark):
+    df = spark.createDataFrame([("a.xlsx", "N/A", "-")], "source_file string, x string, y string")
+    default = pp.normalize_missing(df).first()
+    custom = pp.normalize_missing(df, tokens=("-",)).first()
+    assert (default.x, default.y) == (None, "-") and (custom.x, custom.y) == ("N/A", None)
