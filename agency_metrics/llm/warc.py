@@ -83,7 +83,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         },
         F.when(again, "").otherwise(http),
     )
-    joined.select(record.alias("value")).write.option("lineSep", END_OF_RECORD).text(path)
+    joined.select(record.alias("value")).write.option("lineSep", END_OF_RECORD).text(path, compression="gzip")
 
 
 @dataclass
