@@ -3,20 +3,24 @@
 Every byte covered by a string of ``length`` bytes (200) that also starts
 anywhere else, in the same document or another, is removed.
 
-Whether two positions start the same long string is decided by prefix
-doubling.  Prefixes of half the length get names (64-bit hashes, computed from
-running sums); a position whose half-length names are unique drops out, and
-for the rest the pair of names at the position and half a length further on
-names the full string.  Spark groups the names; positions whose full name
-occurs again are repeated.  That passes the length after one doubling.
-
-Names are first compared only at chosen positions: of the half-length names in
-every string of full length the smallest is chosen, so equal strings choose
-the same one and a string whose choice is unique is unique itself.  The chosen
-names that repeat are kept as a bitmap of fixed size, and only positions that
-may repeat are shuffled.  They travel packed, a few arrays for each block of
-text, with a name sent once (or twice, if it repeats in the block), so a string
-that fills a third of the corpus does not fill one task.
+Whether two positions start the same string is decided on names, 64-bit hashes
+of strings, at growing lengths.  First come prefixes of three quarters of the
+length, and only at chosen positions: in every full string the smallest of
+these names is chosen, so equal strings choose the same one.  The neighbouring
+full strings with one choice form a run.  Spark groups the runs by their
+choice, which leaves three cases:
+
+* the choice occurs once: no string of the run repeats;
+* all runs with the choice have the same bytes: all their strings repeat;
+* the runs differ: their strings are named one by one, each by the pair of
+  names of its halves (the step of prefix doubling, which ends here because
+  the threshold is passed), and Spark groups these names.
+
+Which case holds is told to the texts by two bitmaps of fixed size; a bit set
+for another choice only causes more names to be compared.  Names travel
+packed, a few arrays for each block of text, and a name that repeats in its
+block is sent once, so a string that fills a third of the corpus does not fill
+one task.
 
 NULL texts count as empty.  Documents with equal texts of at least ``length``
 bytes lose all of it.  Rows are kept apart, so repeated ids or NULL ids change
@@ -26,6 +30,7 @@ nothing.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,13 +41,12 @@ from pyspark.sql import functions as F
 from agency_metrics.sources.tables import read_table
 
 LENGTH = 200
-#: Text bytes worked on at a time, and log2 of the bits in the bitmap of repeated choices (8 MB).
+#: Text bytes worked on at a time, and log2 of the bits in each bitmap (8 MB).
 BLOCK_BYTES = 2 << 20
 BITMAP_BITS = 26
 
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
-SETTLED = np.uint32(0xFFFFFFFF)  # in place of a position that needs no answer
 
 
 class Block:
@@ -59,46 +63,71 @@ class Block:
         self.ends = np.cumsum(sizes)
         octets = np.frombuffer(b"".join(p for _, _, p in pieces), dtype=np.uint8)
         self.starts = np.arange(len(octets)) + length <= np.repeat(self.ends, sizes)  # where a full string starts
-        self.names = self._names(octets)
-
-    def _names(self, octets: np.ndarray) -> np.ndarray:
-        """A name for the half-length string at each byte, from sums of bytes times powers of BASE."""
+        # Sums of bytes times powers of BASE, and what takes a string's sum back to power 0.
         n = len(octets)
         up, down = np.full(n, BASE, dtype=np.uint64), np.full(n, pow(BASE, -1, 1 << 64), dtype=np.uint64)
-        if n:
-            up[0] = down[0] = 1
-        sums = np.append(np.uint64(0), np.cumsum((octets.astype(np.uint64) + np.uint64(1)) * np.multiply.accumulate(up)))
-        ends = np.minimum(np.arange(n) + self.half, n)
-        names = (sums[ends] - sums[:n]) * np.multiply.accumulate(down)
+        up[:1] = down[:1] = 1
+        self.sums = np.append(np.uint64(0), np.cumsum((octets.astype(np.uint64) + np.uint64(1)) * np.multiply.accumulate(up)))
+        self.down = np.multiply.accumulate(down)
+
+    def names(self, size: int) -> np.ndarray:
+        """A name for the string of ``size`` bytes at each byte."""
+        n = len(self.down)
+        ends = self.sums[size:]
+        names = (np.append(ends, np.full(n - len(ends), self.sums[-1])) if n > len(ends) else ends[:n]) - self.sums[:n]
+        names *= self.down
         names = (names ^ names >> np.uint64(32)) * MIX
         return names ^ names >> np.uint64(32)
 
-    def choices(self) -> np.ndarray:
-        """For each start of a full string the smallest name of the half-length strings inside it."""
-        width = self.length - self.half + 1
-        least, size = self.names, 1
-        while size < width:
-            step = min(size, width - size)
-            least = np.minimum(least, np.append(least[step:], np.full(min(step, len(least)), ~np.uint64(0))))
-            size += step
-        return least
-
-    def chosen(self) -> tuple[np.ndarray, np.ndarray]:
-        """The chosen names, once for each place, and the number of the piece each lies in."""
-        width = self.length - self.half + 1
-        most, size = np.where(self.starts, self.choices(), np.uint64(0)), 1
-        while size < width:
-            step = min(size, width - size)
-            most = np.maximum(most, np.append(np.zeros(min(step, len(most)), dtype=np.uint64), most[:-step]))
-            size += step
-        places = np.flatnonzero((most == self.names) & (most > 0))
-        return self.names[places], np.searchsorted(self.ends, places, side="right")
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of full strings with one choice: first and last start, the chosen name, and a name of all their bytes."""
+        size = self.length * 3 // 4
+        names = self.names(size)
+        starts = np.flatnonzero(self.starts)
+        place = _least_place(names, self.length - size + 1)[starts]
+        first = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
+        last = np.append(first[1:], len(starts))[:len(first)] - 1
+        low, high = starts[first], starts[last]
+        whole = (self.sums[high + self.length] - self.sums[low]) * self.down[low] + (high - low).astype(np.uint64)
+        whole = (whole ^ whole >> np.uint64(32)) * MIX
+        return low, high, names[place[first]], whole ^ whole >> np.uint64(29)
 
     def full_names(self, places: np.ndarray) -> np.ndarray:
-        """Names of the full strings at places: the pair of names there and half a length further on."""
-        rest = self.names[places + self.length - self.half]
-        names = (self.names[places] * np.uint64(BASE) + rest) * MIX
-        return names ^ names >> np.uint64(32)
+        """Names of the full strings at places: the pair of names of their halves."""
+        names = self.names(self.half)
+        pair = (names[places] * np.uint64(BASE) + names[places + self.length - self.half]) * MIX
+        return pair ^ pair >> np.uint64(32)
+
+
+def _least_place(values: np.ndarray, width: int) -> np.ndarray:
+    """The place of the least of each value and the ``width - 1`` after it, the first among equals."""
+    place, size = np.arange(len(values), dtype=np.int32), 1
+    while size < width:
+        step = min(size, width - size)
+        later = np.append(place[step:], place[len(place) - min(step, len(place)):])
+        place = np.where(values[later] < values[place], later, place)
+        size += step
+    return place
+
+
+def is_set(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    at = names >> np.uint64(64 - BITMAP_BITS)
+    return (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+
+
+def _spread(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All whole numbers from each ``low`` to its ``high``."""
+    sizes = high - low + 1
+    return np.repeat(low - np.append(0, np.cumsum(sizes))[:len(low)], sizes) + np.arange(sizes.sum())
+
+
+def packed(places: np.ndarray) -> bytes:
+    """Rising places in a few bits each."""
+    return zlib.compress(np.diff(places, prepend=0).astype(np.uint32).tobytes(), 1)
+
+
+def unpacked(places: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(places), dtype=np.uint32), dtype=np.int64)
 
 
 def blocks(batches: Iterator[pd.DataFrame], length: int) -> Iterator[Block]:
@@ -126,36 +155,43 @@ def _dealt(names: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(numbers.tolist(), np.split(order, first[1:]))
 
 
-def repeated_choices(texts: DataFrame, length: int, buckets: int) -> np.ndarray:
-    """A bitmap of the chosen names that occur in two texts, or twice in one."""
+def compared_choices(texts: DataFrame, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps of the chosen names that occur more than once, and of those whose runs differ."""
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches, length):
-            names, piece = block.chosen()
-            text = np.array([int(d[:16], 16) for d in block.texts], dtype=np.uint64)[piece]
-            pairs, times = np.unique(np.column_stack([names, text]), axis=0, return_counts=True) if len(names) else (np.zeros((0, 2), np.uint64), [])
-            # A name that occurs twice in one text repeats whatever the others say: it is sent with text 0 as well.
-            pairs = np.concatenate([pairs, np.column_stack([pairs[:, 0], np.zeros_like(pairs[:, 0])])[np.asarray(times, dtype=int) > 1]])
-            rows = [(b, pairs[at].tobytes()) for b, at in _dealt(pairs[:, 0], buckets)]
-            yield pd.DataFrame(rows, columns=["bucket", "pairs"])
-
-    def repeated(group: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.unique(np.frombuffer(b"".join(group["pairs"]), dtype=np.uint64).reshape(-1, 2), axis=0)
-        names, texts = np.unique(pairs[:, 0], return_counts=True)
-        return pd.DataFrame({"names": [names[texts > 1].tobytes()]})
+            _, _, choice, whole = block.runs()
+            pairs, times = _distinct_pairs(choice, whole)
+            pairs = np.concatenate([pairs, pairs[times > 1]])  # twice is all there is to know
+            yield pd.DataFrame([(b, pairs[at].tobytes()) for b, at in _dealt(pairs[:, 0], buckets)], columns=["bucket", "pairs"])
+
+    def compared(group: pd.DataFrame) -> pd.DataFrame:
+        pairs = np.frombuffer(b"".join(group["pairs"]), dtype=np.uint64).reshape(-1, 2)
+        pairs, times = _distinct_pairs(pairs[:, 0], pairs[:, 1])
+        names, first, wholes = np.unique(pairs[:, 0], return_index=True, return_counts=True)
+        return pd.DataFrame({"repeated": [names[(wholes > 1) | (times[first] > 1)].tobytes()], "differing": [names[wholes > 1].tobytes()]})
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(1 << BITMAP_BITS, dtype=bool)
+        bits = np.zeros((2, 1 << BITMAP_BITS), dtype=bool)
         for batch in batches:
-            for names in batch["names"]:
-                bits[np.frombuffer(names, dtype=np.uint64) >> np.uint64(64 - BITMAP_BITS)] = True
-        yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
+            for i, column in enumerate(("repeated", "differing")):
+                for names in batch[column]:
+                    bits[i, np.frombuffer(names, dtype=np.uint64) >> np.uint64(64 - BITMAP_BITS)] = True
+        yield pd.DataFrame({"bits": [np.packbits(bits, axis=1).tobytes()]})
+
+    found = texts.mapInPandas(sent, "bucket bigint, pairs binary").groupBy("bucket").applyInPandas(compared, "repeated binary, differing binary")
+    total = np.zeros((2, 1 << BITMAP_BITS - 3), dtype=np.uint8)
+    for part in found.repartition(4).mapInPandas(marked, "bits binary").toLocalIterator():
+        total |= np.frombuffer(part.bits, dtype=np.uint8).reshape(2, -1)
+    return total[0], total[1]
+
 
-    found = texts.mapInPandas(sent, "bucket bigint, pairs binary").groupBy("bucket").applyInPandas(repeated, "names binary")
-    total = np.zeros(1 << BITMAP_BITS - 3, dtype=np.uint8)
-    for part in found.repartition(4).mapInPandas(marked, "bits binary").collect():
-        total |= np.frombuffer(part.bits, dtype=np.uint8)
-    return total
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays in order, and how often each occurs."""
+    order = np.lexsort((b, a))
+    pairs = np.column_stack([a[order], b[order]])
+    new = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[:len(pairs)])
+    return pairs[new], np.diff(np.append(new, len(pairs)))
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -165,49 +201,65 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     integers, in pieces that may touch; ``copies`` counts the rows with the text.
     """
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = repeated_choices(texts, length, buckets)
+    repeated, differing = compared_choices(texts, length, buckets)
+    told_columns = ["places", "run_starts", "run_sizes", "texts", "bases", "ends"]
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches, length):
-            choice = block.choices() >> np.uint64(64 - BITMAP_BITS)
-            set_bits = bits[choice >> np.uint64(3)] >> (7 - (choice & np.uint64(7))).astype(np.uint8) & 1
-            places = np.flatnonzero(block.starts & set_bits.astype(bool))
-            names, first, times = np.unique(block.full_names(places), return_index=True, return_counts=True)
-            inside = np.isin(block.full_names(places), names[times > 1])
+            low, high, choice, whole = block.runs()
+            single = is_set(differing, choice)
+            alike = is_set(repeated, choice) & ~single
+            apart = _spread(low[single], high[single])
+            places = np.concatenate([low[alike], apart])
+            names = np.concatenate([whole[alike], block.full_names(apart)])
+            order = np.argsort(places)
+            places, names = places[order], names[order]
+            distinct, first, which, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+            inside = times[which] > 1
+            # Names that repeat in the block come without a place, once; the others in the order of their places.
+            once = np.sort(first[times == 1])
+            asked, told = names[once], distinct[times > 1]
             # Blocks with the same name hold the same texts, so their answers may be mixed.
             own = hashlib.sha256(repr((block.texts, block.bases.tolist())).encode()).hexdigest()
-            at = np.where(times > 1, SETTLED, places[first].astype(np.uint32))
-            rows = [(b, own, names[i].tobytes(), at[i].tobytes(), None, None, None) for b, i in _dealt(names, buckets)]
-            rows.append((int(own[:8], 16) % buckets, own, b"", places[inside].astype(np.uint32).tobytes(),
+            rows = [(b, own, asked[i].tobytes(), packed(places[once[i]]), *[None] * 5) for b, i in _dealt(asked, buckets)]
+            rows += [(b, own, told[i].tobytes(), *[None] * 6) for b, i in _dealt(told, buckets)]
+            rows.append((int(own[:8], 16) % buckets, own, b"", packed(places[inside]),
+                         packed(low[alike]), packed(np.cumsum(high[alike] - low[alike])),
                          block.texts, block.bases.tolist(), block.ends.tolist()))
-            yield pd.DataFrame(rows, columns=["bucket", "block", "names", "places", "texts", "bases", "ends"])
+            yield pd.DataFrame(rows, columns=["bucket", "block", "names", *told_columns])
 
     def answered(group: pd.DataFrame) -> pd.DataFrame:
         """For each block the places whose names occur in another one."""
-        asked = group[group["texts"].isna()]
-        names = np.frombuffer(b"".join(asked["names"]), dtype=np.uint64)
-        places = np.frombuffer(b"".join(asked["places"]), dtype=np.uint32)
-        _, which, times = np.unique(names, return_inverse=True, return_counts=True)
-        again = (times[which] > 1) & (places != SETTLED)
-        cuts = np.cumsum([len(p) // 4 for p in asked["places"]])[:-1] if len(asked) else []
-        answers = [p[a].tobytes() for p, a in zip(np.split(places, cuts), np.split(again, cuts))] if len(asked) else []
-        return pd.concat([asked.assign(places=answers), group[group["texts"].notna()]])[["block", "places", "texts", "bases", "ends"]]
+        names = [np.frombuffer(n, dtype=np.uint64) for n in group["names"]]
+        _, which, times = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+        again = np.split(times[which] > 1, np.cumsum([len(n) for n in names])[:-1])
+        asked = (group["texts"].isna() & group["places"].notna()).to_numpy()
+        places = [packed(unpacked(p)[a]) if ask else p for ask, p, a in zip(asked, group["places"], again)]
+        return group.assign(places=places)[group["places"].notna()][["block", *told_columns]]
 
     def joined(group: pd.DataFrame) -> pd.DataFrame:
         """The spans of each text of one block."""
         told = group[group["texts"].notna()].iloc[0]
-        places = np.sort(np.frombuffer(b"".join(group["places"]), dtype=np.uint32).astype(np.int64))
-        ends = np.asarray(told["ends"], dtype=np.int64)
-        begins = np.append(0, ends[:-1])
-        rows = []
-        for digest, base, a, b in zip(told["texts"], told["bases"], begins.tolist(), ends.tolist()):
-            own = places[np.searchsorted(places, a):np.searchsorted(places, b)] - a + base
-            new = np.flatnonzero(np.diff(own, prepend=-length - 1) > length)
-            spans = np.column_stack([own[new], np.append(own[new[1:] - 1], own[-1:])[:len(new)] + length]) if len(own) else np.zeros((0, 2))
+        places = np.sort(np.concatenate([unpacked(p) for p in group["places"]]))
+        # A place stands for one string, or for a run of strings.
+        stops = places + length
+        runs, sizes = unpacked(told["run_starts"]), np.diff(unpacked(told["run_sizes"]), prepend=0)
+        at = np.searchsorted(places, runs)
+        hit = at < len(places)
+        hit[hit] = places[at[hit]] == runs[hit]
+        stops[at[hit]] += sizes[hit]
+        rows, begin = [], 0
+        for digest, base, end in zip(told["texts"], told["bases"], told["ends"]):
+            own = slice(*np.searchsorted(places, [begin, end]))
+            starts, ends = places[own] - begin + base, stops[own] - begin + base
+            new = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])[:len(starts)])
+            spans = np.column_stack([starts[new], ends[np.append(new[1:], len(ends))[:len(new)] - 1]])
             rows.append((digest, base, spans.astype(np.int64).tobytes()))
+            begin = end
         return pd.DataFrame(rows, columns=["digest", "base", "spans"])
 
-    columns = "block string, places binary, texts array<string>, bases array<bigint>, ends array<bigint>"
+    columns = ("block string, places binary, run_starts binary, run_sizes binary, texts array<string>, bases array<bigint>, "
+               "ends array<bigint>")
     return (
         texts.mapInPandas(sent, f"bucket bigint, names binary, {columns}").groupBy("bucket").applyInPandas(answered, columns)
         .groupBy("block").applyInPandas(joined, "digest string, base bigint, spans binary")
