@@ -12,11 +12,13 @@ choice, which leaves three cases:
 
 * the choice occurs once: no string of the run repeats;
 * all runs with the choice have the same bytes: all their strings repeat;
-* the runs differ: their strings are named one by one, each by the pair of
-  names of its halves (the step of prefix doubling, which ends here because
-  the threshold is passed), and Spark groups these names.
+* the runs differ: their strings are looked at more closely, at last one by
+  one, each named by the pair of names of its halves (the step of prefix
+  doubling, which ends here because the threshold is passed).
 
-Which case holds is told to the texts by two bitmaps of fixed size; a bit set
+Strings left after three quarters go through the same comparison with seven
+eighths of the length, whose runs are shorter, before they are named one by one.
+Which case holds is told to the texts by bitmaps of fixed size; a bit set
 for another choice only causes more names to be compared.  Names travel
 packed, a few arrays for each block of text, and a name that repeats in its
 block is sent once, so a string that fills a third of the corpus does not fill
@@ -32,6 +34,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -49,6 +52,26 @@ BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
+class Runs(NamedTuple):
+    """First and last starts of runs of strings, their choices, and names of all their bytes."""
+
+    low: np.ndarray
+    high: np.ndarray
+    choice: np.ndarray
+    whole: np.ndarray
+
+    def only(self, rows: np.ndarray) -> Runs:
+        return Runs(*(column[rows] for column in self))
+
+
+class Level(NamedTuple):
+    """Of the chosen names of ``size`` bytes, bitmaps of those that repeat and those whose runs differ."""
+
+    size: int
+    repeated: np.ndarray
+    differing: np.ndarray
+
+
 class Block:
     """Pieces of texts, side by side, with the names of their strings.
 
@@ -79,18 +102,26 @@ class Block:
         names = (names ^ names >> np.uint64(32)) * MIX
         return names ^ names >> np.uint64(32)
 
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of full strings with one choice: first and last start, the chosen name, and a name of all their bytes."""
-        size = self.length * 3 // 4
+    def runs(self, size: int, starts: np.ndarray) -> Runs:
+        """Runs of neighbouring full strings at ``starts`` with one choice among names of ``size`` bytes."""
         names = self.names(size)
-        starts = np.flatnonzero(self.starts)
         place = _least_place(names, self.length - size + 1)[starts]
         first = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
         last = np.append(first[1:], len(starts))[:len(first)] - 1
         low, high = starts[first], starts[last]
         whole = (self.sums[high + self.length] - self.sums[low]) * self.down[low] + (high - low).astype(np.uint64)
         whole = (whole ^ whole >> np.uint64(32)) * MIX
-        return low, high, names[place[first]], whole ^ whole >> np.uint64(29)
+        return Runs(low, high, names[place[first]], whole ^ whole >> np.uint64(29))
+
+    def compared(self, levels: list[Level]) -> tuple[Runs, np.ndarray]:
+        """Runs that repeat as a whole, and the starts of strings that no level has settled."""
+        starts, found = np.flatnonzero(self.starts), []
+        for level in levels:
+            runs = self.runs(level.size, starts)
+            differ = is_set(level.differing, runs.choice)
+            found.append(runs.only(is_set(level.repeated, runs.choice) & ~differ))
+            starts = _spread(runs.low[differ], runs.high[differ])
+        return Runs(*map(np.concatenate, zip(*found))), starts
 
     def full_names(self, places: np.ndarray) -> np.ndarray:
         """Names of the full strings at places: the pair of names of their halves."""
@@ -155,13 +186,13 @@ def _dealt(names: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(numbers.tolist(), np.split(order, first[1:]))
 
 
-def compared_choices(texts: DataFrame, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmaps of the chosen names that occur more than once, and of those whose runs differ."""
+def next_level(texts: DataFrame, length: int, size: int, levels: list[Level], buckets: int) -> Level:
+    """Compare the choices among names of ``size`` bytes of all strings that earlier levels have not settled."""
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches, length):
-            _, _, choice, whole = block.runs()
-            pairs, times = _distinct_pairs(choice, whole)
+            runs = block.runs(size, block.compared(levels)[1] if levels else np.flatnonzero(block.starts))
+            pairs, times = _distinct_pairs(runs.choice, runs.whole)
             pairs = np.concatenate([pairs, pairs[times > 1]])  # twice is all there is to know
             yield pd.DataFrame([(b, pairs[at].tobytes()) for b, at in _dealt(pairs[:, 0], buckets)], columns=["bucket", "pairs"])
 
@@ -183,7 +214,7 @@ def compared_choices(texts: DataFrame, length: int, buckets: int) -> tuple[np.nd
     total = np.zeros((2, 1 << BITMAP_BITS - 3), dtype=np.uint8)
     for part in found.repartition(4).mapInPandas(marked, "bits binary").toLocalIterator():
         total |= np.frombuffer(part.bits, dtype=np.uint8).reshape(2, -1)
-    return total[0], total[1]
+    return Level(size, total[0], total[1])
 
 
 def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,17 +232,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     integers, in pieces that may touch; ``copies`` counts the rows with the text.
     """
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated, differing = compared_choices(texts, length, buckets)
+    levels: list[Level] = []
+    for size in (length * 3 // 4, length * 7 // 8):
+        levels.append(next_level(texts, length, size, levels, buckets))
     told_columns = ["places", "run_starts", "run_sizes", "texts", "bases", "ends"]
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in blocks(batches, length):
-            low, high, choice, whole = block.runs()
-            single = is_set(differing, choice)
-            alike = is_set(repeated, choice) & ~single
-            apart = _spread(low[single], high[single])
-            places = np.concatenate([low[alike], apart])
-            names = np.concatenate([whole[alike], block.full_names(apart)])
+            alike, apart = block.compared(levels)
+            places = np.concatenate([alike.low, apart])
+            names = np.concatenate([alike.whole, block.full_names(apart)])
             order = np.argsort(places)
             places, names = places[order], names[order]
             distinct, first, which, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
@@ -219,12 +249,13 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             # Names that repeat in the block come without a place, once; the others in the order of their places.
             once = np.sort(first[times == 1])
             asked, told = names[once], distinct[times > 1]
+            by_place = np.argsort(alike.low)
             # Blocks with the same name hold the same texts, so their answers may be mixed.
             own = hashlib.sha256(repr((block.texts, block.bases.tolist())).encode()).hexdigest()
             rows = [(b, own, asked[i].tobytes(), packed(places[once[i]]), *[None] * 5) for b, i in _dealt(asked, buckets)]
             rows += [(b, own, told[i].tobytes(), *[None] * 6) for b, i in _dealt(told, buckets)]
             rows.append((int(own[:8], 16) % buckets, own, b"", packed(places[inside]),
-                         packed(low[alike]), packed(np.cumsum(high[alike] - low[alike])),
+                         packed(alike.low[by_place]), packed(np.cumsum((alike.high - alike.low)[by_place])),
                          block.texts, block.bases.tolist(), block.ends.tolist()))
             yield pd.DataFrame(rows, columns=["bucket", "block", "names", *told_columns])
 
