@@ -47,12 +47,9 @@ def main(argv: list[str] | None = None) -> int:
         ).add_argument("--as-of", type=_date, default=None)
     job("policy-load", "load export rows into the policy table (rerunnable)").add_argument("--as-of", type=_date, default=None)
     job("expense-conform", "conform branch expense rows into the 25-column table (CSV)")
-    job("efficiency-report", "RM efficiency report from report input rows").add_argument(
-        "--xlsx", action="store_true", help="also write the wide report as a workbook")
-    job("branch-ranking", "segment-weighted branch ranking, one output per measure").add_argument(
-        "--xlsx", action="store_true", help="also write one workbook per measure")
-    job("branch-split", "one output per branch of a report, with a manifest").add_argument(
-        "--xlsx", action="store_true", help="also write one .xlsx workbook per branch")
+    job("efficiency-report", "RM efficiency report from report input rows")
+    job("branch-ranking", "segment-weighted branch ranking, one output per measure")
+    job("branch-split", "one output per branch of a report, with a manifest")
     job("dedupe-transactions", "transaction table with repeated loads removed", tables=True)
     job("pincode-rollup", "policy count and premium by segment and valid postal code, with rows left out")
     scan = job("workbook-scan", "decode a folder of .xlsx workbooks into rows and per-file status")
@@ -97,15 +94,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "efficiency-report":
         from agency_metrics.plans.efficiency import run_efficiency_report
 
-        run_efficiency_report(spark, args.input, args.output, args.format, workbook=args.xlsx)
+        run_efficiency_report(spark, args.input, args.output, args.format)
     elif args.job == "branch-ranking":
         from agency_metrics.plans.ranking import run_branch_ranking
 
-        run_branch_ranking(spark, args.input, args.output, args.format, workbooks=args.xlsx)
+        run_branch_ranking(spark, args.input, args.output, args.format)
     elif args.job == "branch-split":
         from agency_metrics.plans.branch_split import run_branch_split
 
-        run_branch_split(spark, args.input, args.output, workbooks=args.xlsx, input_format=args.format)
+        run_branch_split(spark, args.input, args.output, input_format=args.format)
     elif args.job == "pincode-rollup":
         from agency_metrics.plans.profiles import run_pincode_rollup
 

@@ -38,8 +38,8 @@ def _first_of_month(year: Column, month: Column) -> Column:
 def month_label_start(c: Column | str) -> Column:
     """First day of the month for labels ``MMM-yy`` or ``MMM-yyyy`` (any case, yy is 20yy), else NULL."""
     c = _col(c)
-    m = F.regexp_extract(c, r"^([A-Za-z]{3})-([0-9]{2}|[0-9]{4})$", 1)
-    y = F.regexp_extract(c, r"^([A-Za-z]{3})-([0-9]{2}|[0-9]{4})$", 2)
+    m = F.regexp_extract(c, r"^([A-Za-z]{3})-([0-9]{2}|[0-9]{4})\z", 1)
+    y = F.regexp_extract(c, r"^([A-Za-z]{3})-([0-9]{2}|[0-9]{4})\z", 2)
     year = F.when(F.length(y) == 2, F.lit(2000) + y.cast("int")).otherwise(y.try_cast("int"))
     return F.when(m != "", _first_of_month(year, _month_number(F.lower(m), MONTH_ABBREVIATIONS)))
 
@@ -47,9 +47,9 @@ def month_label_start(c: Column | str) -> Column:
 # Text shapes of known date formats.  Parsing is only tried on text of the
 # right shape, since a failed parse costs far more than a pattern test.
 _FORMAT_SHAPES = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
-    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
-    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
 }
 
 
@@ -78,8 +78,8 @@ def parse_expense_month(c: Column | str) -> Column:
     t = strip_space(c)
     one_dash = F.size(F.split(t, "-")) == 2
     dashed = month_label_start(t)
-    spaced_name = F.lower(F.regexp_extract(t, r"^([A-Za-z]+) ([0-9]{4})$", 1))
-    spaced_year = F.regexp_extract(t, r"^([A-Za-z]+) ([0-9]{4})$", 2).try_cast("int")
+    spaced_name = F.lower(F.regexp_extract(t, r"^([A-Za-z]+) ([0-9]{4})\z", 1))
+    spaced_year = F.regexp_extract(t, r"^([A-Za-z]+) ([0-9]{4})\z", 2).try_cast("int")
     spaced_month = F.coalesce(_month_number(spaced_name, MONTH_NAMES), _month_number(spaced_name, MONTH_ABBREVIATIONS))
     spaced = F.when(spaced_name != "", _first_of_month(spaced_year, spaced_month))
     full_date = parse_policy_date(t)

@@ -43,32 +43,44 @@ def is_decimal_text(c: Column | str) -> Column:
 _PLAIN_PARTS = r"^([+-]?)0*([0-9]*?)(?:\.([0-9]*?)0*)?$"
 
 
-def normalize_id(c: Column | str) -> Column:
-    """Shortest plain form of a numeric id; other text kept; NULL or ``nan`` gives ''.
+# Sign, integer digits, fraction digits and exponent of a number in exponent form.
+_EXPONENT_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]{1,3})$"
 
-    ``100234.0`` -> ``100234``, ``007`` -> ``7``, ``12.50`` -> ``12.5``,
-    ``1e3`` -> ``1000``.  Plain numbers are rewritten as text, so long ids stay
-    exact; exponent forms go through a wide decimal.
-    """
-    c = _col(c)
-    t = strip_space(c)
-    sign = F.regexp_extract(t, _PLAIN_PARTS, 1)
-    int_part = F.regexp_extract(t, _PLAIN_PARTS, 2)
-    frac_part = F.regexp_extract(t, _PLAIN_PARTS, 3)
-    is_zero = (int_part == "") & (frac_part == "")
-    plain = F.when(is_zero, F.lit("0")).otherwise(
+
+def _without_exponent(t: Column) -> Column:
+    """A number in exponent form written out, by moving its decimal point as text."""
+    part = lambda i: F.regexp_extract(t, _EXPONENT_PARTS, i)
+    digits, point = F.concat(part(2), part(3)), F.length(part(2)) + part(4).try_cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), -point), digits, F.repeat(F.lit("0"), point - F.length(digits)))
+    whole = F.greatest(point, F.lit(0))
+    return F.concat(part(1), F.substring(padded, F.lit(1), whole), F.lit("."), F.substring(padded, whole + 1, F.length(padded)))
+
+
+def _shortest(t: Column) -> Column:
+    """A plain decimal number without needless zeros, point or plus sign."""
+    sign, int_part, frac_part = (F.regexp_extract(t, _PLAIN_PARTS, i) for i in (1, 2, 3))
+    return F.when((int_part == "") & (frac_part == ""), F.lit("0")).otherwise(
         F.concat(
             F.when(sign == "-", F.lit("-")).otherwise(F.lit("")),
             F.when(int_part == "", F.lit("0")).otherwise(int_part),
             F.when(frac_part != "", F.concat(F.lit("."), frac_part)).otherwise(F.lit("")),
         )
     )
-    wide = F.regexp_replace(t.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-    wide = F.when(wide.isin("-0", "", "-"), F.lit("0")).otherwise(wide)
+
+
+def normalize_id(c: Column | str) -> Column:
+    """Shortest plain form of a numeric id; other text kept; NULL, ``nan`` or ``NaN`` gives ''.
+
+    ``100234.0`` -> ``100234``, ``007`` -> ``7``, ``12.50`` -> ``12.5``,
+    ``1e3`` -> ``1000``.  Numbers are rewritten as text, so ids of any length
+    stay exact; exponents of more than three digits are kept as they are.
+    """
+    c = _col(c)
+    t = strip_space(c)
     return (
-        F.when(c.isNull() | (F.lower(c) == "nan"), F.lit(""))
-        .when(c.rlike(_PLAIN_DECIMAL), plain)
-        .when(c.rlike(DECIMAL_TEXT) & t.try_cast("decimal(38,18)").isNotNull(), wide)
+        F.when(c.isNull() | c.isin("nan", "NaN"), F.lit(""))
+        .when(c.rlike(_PLAIN_DECIMAL), _shortest(t))
+        .when(c.rlike(DECIMAL_TEXT) & t.rlike(_EXPONENT_PARTS), _shortest(_without_exponent(t)))
         .otherwise(c)
     )
 

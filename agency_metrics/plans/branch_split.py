@@ -1,8 +1,8 @@
 """Split the branch achievement report into one output per branch.
 
-The report is written once, partitioned on the raw ``d_branch`` value, so
-each branch (a NULL branch too) gets its own folder and every column stays
-in its files.  Spark escapes characters that are unsafe in paths, so
+The report is written once, partitioned on a marked copy of ``d_branch``, so
+each branch gets its own folder, NULL and '' apart, and every column stays in
+its files.  Spark escapes characters that are unsafe in paths, so
 ``Kelmar East`` and ``Kelmar/East`` stay apart.  The manifest lists each
 branch with its row count and the file-safe label.
 """
@@ -17,7 +17,6 @@ from agency_metrics.operators.validation import require_columns
 from agency_metrics.session import new_work_dir
 from agency_metrics.sources.inputs import read_input
 from agency_metrics.sources.tables import read_table
-from agency_metrics.sources.workbooks import write_workbooks_by
 from agency_metrics.sources.writers import write_partitioned
 
 BRANCH = "d_branch"
@@ -42,31 +41,30 @@ FROM branch_report GROUP BY d_branch
 
 
 def split_by_branch(
-    spark: SparkSession, report: DataFrame, output_path: str, branch: str = BRANCH, workbooks: bool = False
+    spark: SparkSession, report: DataFrame, output_path: str, branch: str = BRANCH
 ) -> DataFrame:
     """Write one output folder per branch value and a ``_manifest``; return the rows read back.
 
-    Rows read back carry the branch of the folder they came from, in the
-    input's column order.  With ``workbooks``, each branch also gets an
-    ``.xlsx`` file with every column under ``workbooks/``.
+    A folder is named ``=`` and the branch, or ``none`` for a NULL branch.
+    Outputs of an earlier run are replaced, also those of branches that have
+    gone.
     """
     require_columns(report, [branch])
     data_path = output_path.rstrip("/") + "/branches"
-    write_partitioned(report, data_path, [branch])
+    folder = f"{branch}_folder"
+    marked = report.withColumn(folder, F.coalesce(F.concat(F.lit("="), F.col(branch)), F.lit("none")))
+    write_partitioned(marked, data_path, [folder])
     manifest(report, branch).write.mode("overwrite").parquet(output_path.rstrip("/") + "/_manifest")
-    if workbooks:
-        written = write_workbooks_by(report, branch, output_path.rstrip("/") + "/workbooks", keep_key=True)
-        written.write.mode("overwrite").parquet(output_path.rstrip("/") + "/_workbooks")
     back = spark.read.schema(report.schema).parquet(data_path)
     return back.select(*report.columns)
 
 
 def run_branch_split(
-    spark: SparkSession, input_path: str, output_path: str, workbooks: bool = False, input_format: str = "parquet"
+    spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet"
 ) -> DataFrame:
     """Split a report (Parquet, CSV or ``.xlsx`` folder) into per-branch outputs under ``output_path``."""
     report = read_input(spark, input_path, input_format, origin=False)
-    return split_by_branch(spark, report, output_path, workbooks=workbooks)
+    return split_by_branch(spark, report, output_path)
 
 
 def branch_split(spark: SparkSession, tables_dir: str) -> DataFrame:

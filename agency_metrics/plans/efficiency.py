@@ -23,7 +23,6 @@ from agency_metrics.operators.validation import require_columns
 from agency_metrics.plans import payscale
 from agency_metrics.session import checkpoint_root
 from agency_metrics.sources.inputs import as_number, read_input
-from agency_metrics.sources.workbooks import write_workbooks_by
 
 REQUIRED_COLUMNS = (
     "emp_id", "rm_code", "rm_name", "d_branch", "d_region", "month_period",
@@ -81,7 +80,7 @@ def densify_months(consolidated: DataFrame) -> DataFrame:
     labels = [r[0] for r in consolidated.select("month_period").distinct().collect()]
     # Attributes are the same on every row of an RM, so distinct ids give one row per RM.
     rms = consolidated.select(*ID_COLUMNS).distinct()
-    grid = rms.select(*ID_COLUMNS, F.explode(F.array(*[F.lit(m) for m in labels])).alias("month_period"))
+    grid = rms.select(*ID_COLUMNS, F.explode(F.array(*[F.lit(m) for m in labels]).cast("array<string>")).alias("month_period"))
     metrics = consolidated.select("rm_code", "month_period", *METRIC_COLUMNS)
     dense = grid.join(metrics, ["rm_code", "month_period"], "left")
     filled = [F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for _, c, t in METRICS]
@@ -196,16 +195,14 @@ def unpivot_report_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_efficiency_report(
-    spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet", workbook: bool = False
+    spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet"
 ) -> DataFrame:
     """Read report input rows, check the columns, compute and write the report.
 
     The input is Parquet, CSV or a folder of ``.xlsx`` sheets.  The long
     report is written as Parquet to ``<output_path>/long`` and the wide view
-    (one row per RM) to ``<output_path>/wide``; with ``workbook`` the wide
-    view is also written as ``<output_path>/xlsx/rm_efficiency_report.xlsx``
-    (split into parts beyond 100,000 RMs).  The returned frame reads the long
-    report back.
+    (one row per RM) to ``<output_path>/wide``.  The returned frame reads the
+    long report back.
     """
     rows = read_input(spark, input_path, input_format, origin=False)
     require_columns(rows, REQUIRED_COLUMNS)
@@ -217,11 +214,6 @@ def run_efficiency_report(
     ordered_report(efficiency_report_of(consolidate(typed))).write.mode("overwrite").parquet(f"{out}/long")
     long = spark.read.parquet(f"{out}/long")
     wide_report(long, report_months(long)).write.mode("overwrite").parquet(f"{out}/wide")
-    if workbook:
-        named = spark.read.parquet(f"{out}/wide").withColumn("_book", F.lit("rm_efficiency_report"))
-        order = ["d_region", "d_branch", "rm_code"]
-        written = write_workbooks_by(named, "_book", f"{out}/xlsx", order_by=order)
-        written.write.mode("overwrite").parquet(f"{out}/_xlsx_manifest")
     return long
 
 

@@ -103,9 +103,13 @@ def conform(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP, keep: tuple
     return raw.select(*[F.col(k) for k in keep], *cols)
 
 
-def unmapped_headers(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP) -> list[str]:
-    """Input columns that the header map does not cover (exact, case-sensitive)."""
-    known = set(header_map) | set(table_header_map(header_map))
+def unmapped_headers(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP, stored: bool = False) -> list[str]:
+    """Input columns that the header map does not cover (exact, case-sensitive).
+
+    A stored table spells headers one way only; other inputs may also use the
+    sheets' own spelling.
+    """
+    known = set(table_header_map(header_map)) | (set() if stored else set(header_map))
     return [c for c in raw.columns if c not in known]
 
 
@@ -116,7 +120,7 @@ def branch_cost_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expense_unmapped_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of ``branch_expense`` outside the header map, one row each."""
-    names = unmapped_headers(read_table(spark, tables_dir, "branch_expense"))
+    names = unmapped_headers(read_table(spark, tables_dir, "branch_expense"), stored=True)
     return spark.createDataFrame([(n,) for n in names], "column_name string")
 
 
@@ -205,13 +209,14 @@ def latest_submissions(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP,
     Sheets are named so that a later sheet sorts after an earlier one; for a
     branch (``actual_branch``) and month sent more than once, the row of the
     latest sheet is kept (ties within a sheet go to the greatest row).  Rows
-    whose month could not be read are kept as they are, since they cannot be
-    matched.  The choice is a ``max`` over a struct, which merges map-side
+    without a branch name or a readable month are kept as they are, since they
+    cannot be matched.  The choice is a ``max`` over a struct, which merges map-side
     like a sum, so a busy branch does not gather its rows in one task.
     """
     typed = conform(raw, header_map, keep=(file_column,))
     value_cols = [c for c in OUTPUT_COLUMNS if c not in ("actual_branch", "month_period")]
-    dated = typed.where(F.col("month_period").isNotNull())
+    matched = F.col("month_period").isNotNull() & (F.col("actual_branch") != "")
+    dated = typed.where(matched)
     latest = dated.groupBy("actual_branch", "month_period").agg(
         F.max(F.struct(file_column, *value_cols)).alias("_latest")
     )
@@ -219,7 +224,7 @@ def latest_submissions(raw: DataFrame, header_map: dict[str, str] = HEADER_MAP,
         F.col(f"_latest.{file_column}").alias(file_column),
         *[F.col(f"_latest.{c}").alias(c) if c in value_cols else F.col(c) for c in OUTPUT_COLUMNS],
     )
-    undated = typed.where(F.col("month_period").isNull()).select(file_column, *OUTPUT_COLUMNS)
+    undated = typed.where(~matched).select(file_column, *OUTPUT_COLUMNS)
     return picked.unionByName(undated)
 
 
@@ -232,8 +237,8 @@ BRANCH_EXPENSE_LATEST_SQL = _MONTHS_SQL + ", c AS (" + _conform_sql().replace("S
 r AS (SELECT *, row_number() OVER (PARTITION BY actual_branch, month_period
                                    ORDER BY source_file DESC, """ + ", ".join(
     f"{c} DESC" for c in OUTPUT_COLUMNS if c not in ("actual_branch", "month_period")) + """) AS rn
-      FROM c WHERE month_period IS NOT NULL)
+      FROM c WHERE month_period IS NOT NULL AND actual_branch <> '')
 SELECT source_file, """ + ", ".join(OUTPUT_COLUMNS) + """ FROM r WHERE rn = 1
 UNION ALL
-SELECT source_file, """ + ", ".join(OUTPUT_COLUMNS) + """ FROM c WHERE month_period IS NULL
+SELECT source_file, """ + ", ".join(OUTPUT_COLUMNS) + """ FROM c WHERE month_period IS NULL OR actual_branch = ''
 """

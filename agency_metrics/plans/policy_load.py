@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from agency_metrics.plans.policy_prep import (
     FILE,
@@ -51,23 +52,29 @@ def policy_rows(raw: DataFrame, as_of: dt.date | None) -> tuple[DataFrame, DataF
 
 
 def load_policies(raw: DataFrame, table_path: str, rejected_path: str, as_of: dt.date | None = None) -> None:
-    """Write the accepted files' rows into the policy table and record rejected files.
+    """Write the accepted files' rows into the policy table and record every file's status.
 
-    Only partitions of files present in ``raw`` are replaced.
+    Only partitions of files present in ``raw`` are replaced, in both tables:
+    a rejected file leaves one marker row in the policy table and an accepted
+    one a status without bad rows, so a file that is sent again in another
+    state is never in both.
     """
     typed, rejected = policy_rows(raw, as_of)
-    write_partitioned(typed, table_path, [FILE], partitionOverwriteMode="dynamic")
-    write_partitioned(rejected, rejected_path, [FILE], partitionOverwriteMode="dynamic")
+    markers = rejected.select(FILE, F.lit(True).alias("rejected"))
+    write_partitioned(typed.unionByName(markers, allowMissingColumns=True), table_path, [FILE], partitionOverwriteMode="dynamic")
+    status = ingest_status(normalize_missing(raw)).select(FILE, "n_rows", "n_bad")
+    write_partitioned(status, rejected_path, [FILE], partitionOverwriteMode="dynamic")
 
 
 def read_policy_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The policy table with its columns in load order."""
-    return spark.read.schema(POLICY_SCHEMA).parquet(table_path).select(*POLICY_SCHEMA.fieldNames())
+    stored = spark.read.schema(StructType([*POLICY_SCHEMA.fields, StructField("rejected", BooleanType())])).parquet(table_path)
+    return stored.where(F.col("rejected").isNull()).select(*POLICY_SCHEMA.fieldNames())
 
 
 def read_rejected(spark: SparkSession, rejected_path: str) -> DataFrame:
     """Rejected export files with their row and bad-row counts."""
-    return spark.read.schema(REJECTED_SCHEMA).parquet(rejected_path).select(*REJECTED_SCHEMA.fieldNames())
+    return spark.read.schema(REJECTED_SCHEMA).parquet(rejected_path).where("n_bad > 0").select(*REJECTED_SCHEMA.fieldNames())
 
 
 def policy_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from agency_metrics.operators.reshape import segment_sums
 from agency_metrics.operators.validation import InputError, require_columns
 from agency_metrics.session import checkpoint_root
 from agency_metrics.sources.inputs import as_number, read_input
-from agency_metrics.sources.workbooks import write_workbooks_by
 from agency_metrics.sources.tables import read_table
 
 ACTUAL_TYPE = "decimal(29,2)"
@@ -126,22 +125,13 @@ def ranking_rows(df: DataFrame) -> DataFrame:
 
 
 def run_branch_ranking(
-    spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet", workbooks: bool = False
+    spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet"
 ) -> DataFrame:
-    """Rank branches from transactions or a branch-segment sheet; one output folder per measure.
-
-    With ``workbooks``, each measure is also written as ``<measure>.xlsx``
-    under ``<output_path>_xlsx``, branches in rank order.
-    """
+    """Rank branches from transactions or a branch-segment sheet; one output folder per measure."""
     rows = ranking_rows(read_input(spark, input_path, input_format, origin=False))
     ranked = ordered_ranking(weighted_ranking(rows))
     ranked.write.mode("overwrite").partitionBy("measure").parquet(output_path)
-    back = spark.read.parquet(output_path)
-    if workbooks:
-        books = output_path.rstrip("/") + "_xlsx"
-        written = write_workbooks_by(back, "measure", books, order_by=["Rank"], keep_key=True)
-        written.write.mode("overwrite").parquet(books + "/_manifest")
-    return back
+    return spark.read.parquet(output_path)
 
 
 def _ranking_sql() -> str:

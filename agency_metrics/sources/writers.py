@@ -27,11 +27,16 @@ CSV_WRITE_OPTIONS = {
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet", **options: str) -> None:
     """Write one folder per key value (NULL included) and replace what was there.
 
+    Everything under ``path`` is replaced, whatever the session's overwrite
+    mode; pass ``partitionOverwriteMode="dynamic"`` to replace only the
+    folders of the keys in ``df``.
+
     The rebalance hint groups rows by key before the write so each folder
     gets few files, while AQE splits a hot key's rows over several tasks
     instead of one.
     """
     balanced = df.hint("rebalance", *keys)
+    options = {"partitionOverwriteMode": "static", **options}
     balanced.write.mode("overwrite").options(**options).partitionBy(*keys).format(fmt).save(path)
 
 

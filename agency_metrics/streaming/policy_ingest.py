@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from agency_metrics.plans.policy_load import policy_rows
+from agency_metrics.plans.policy_load import load_policies
 from agency_metrics.plans.policy_prep import FILE
 from agency_metrics.sources.inputs import CSV_TEXT_OPTIONS
 from agency_metrics.sources.tables import simple_schema
@@ -60,9 +60,7 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, as_of:
     """Apply one micro-batch: accepted files to the table, rejected files to quarantine."""
     batch = batch.persist()
     try:
-        typed, rejected = policy_rows(batch, as_of)
-        write_partitioned(typed, table_path, [FILE], partitionOverwriteMode="dynamic")
-        write_partitioned(rejected, quarantine_path, [FILE], partitionOverwriteMode="dynamic")
+        load_policies(batch, table_path, quarantine_path, as_of)
     finally:
         batch.unpersist()
 

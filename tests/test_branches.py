@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from agency_metrics.operators.validation import InputError
 from agency_metrics.plans import branch_split, ranking
@@ -59,17 +59,15 @@ def test_split_keeps_lookalike_and_null_branches(spark, tmp_path):
     df = spark.createDataFrame(rows, "d_branch string, lob string")
     back = branch_split.split_by_branch(spark, df, str(tmp_path / "out"))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
-    assert len([p for p in (tmp_path / "out" / "branches").iterdir() if p.name.startswith("d_branch=")]) == 5
+    assert len([p for p in (tmp_path / "out" / "branches").iterdir() if p.name.startswith("d_branch_folder=")]) == 5
 
 
-def test_split_writes_workbooks_per_branch(spark, sf_small, tmp_path):
-    from agency_metrics.sources.workbooks import read_workbooks, workbook_rows
+def test_split_keeps_branches_apart_and_leaves_nothing_old(spark, tmp_path):
+    from agency_metrics.plans.branch_split import split_by_branch
 
-    report = spark.read.parquet(f"{sf_small}/branch_report.parquet")
-    out = tmp_path / "split"
-    branch_split.run_branch_split(spark, f"{sf_small}/branch_report.parquet", str(out), workbooks=True)
-    files = list((out / "workbooks").iterdir())
-    assert len(files) == report.select("d_branch").distinct().count()
-    rows = workbook_rows(read_workbooks(spark, str(out / "workbooks"), report.columns)).drop("source_file", "sheet_row")
-    assert rows.count() == report.count()
-    assert rows.select("d_branch").distinct().count() == report.select("d_branch").distinct().count()
+    out = str(tmp_path / "split")
+    rows = [("", 1), (None, 2), ("A B", 3), ("A/B", 4), ("none", 5)]
+    report = spark.createDataFrame(rows, "d_branch string, target int")
+    assert set(map(tuple, split_by_branch(spark, report, out).collect())) == set(rows)
+    assert "d_branch" in spark.read.parquet(*[str(next((tmp_path / "split" / "branches").glob("*=none")))]).columns
+    assert [tuple(r) for r in split_by_branch(spark, report.where("target = 3"), out).collect()] == [("A B", 3)]

@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from pyspark.sql import functions as F
 

@@ -70,22 +70,3 @@ def test_cli_rollup_table_resumes(spark, sf_small, tmp_path):
     got = rollup_merge.read_rollup(spark, rollup_merge.RollupTable(out))
     want = rm_monthly.txn_monthly_rollup(spark, sf_small)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-
-
-def test_report_and_ranking_workbooks(spark, sf_small, tmp_path):
-    from agency_metrics.plans import ranking
-    from agency_metrics.sources.workbooks import read_workbooks, workbook_rows
-
-    rows = payscale.rm_report_input(spark, sf_small)
-    rows.write.parquet(str(tmp_path / "input"))
-    efficiency.run_efficiency_report(spark, str(tmp_path / "input"), str(tmp_path / "report"), workbook=True)
-    wide = spark.read.parquet(str(tmp_path / "report" / "wide"))
-    books = list((tmp_path / "report" / "xlsx").iterdir())
-    assert [b.name for b in books] == ["rm_efficiency_report.xlsx"]
-    back = workbook_rows(read_workbooks(spark, str(tmp_path / "report" / "xlsx"), wide.columns))
-    assert back.count() == wide.count()
-    ranking.run_branch_ranking(spark, f"{sf_small}/policy_transactions.parquet", str(tmp_path / "rank"), workbooks=True)
-    names = sorted(p.name for p in (tmp_path / "rank_xlsx").iterdir() if p.suffix == ".xlsx")
-    assert names == ["PII.xlsx", "PO.xlsx", "Prem.xlsx", "Ret.xlsx"]
-    prem = workbook_rows(read_workbooks(spark, str(tmp_path / "rank_xlsx" / "Prem.xlsx"), ["Rank", "d_branch"])).collect()
-    assert [int(r.Rank) for r in sorted(prem, key=lambda r: r.sheet_row)] == list(range(1, len(prem) + 1))

@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from agency_metrics.plans import expenses
 
@@ -63,3 +63,9 @@ def test_latest_submission_rules(spark):
     got = sorted((r.source_file, r.actual_branch, str(r.month_period), int(r.total_exp)) for r in expenses.latest_submissions(raw).collect())
     assert got == [("s_2025_02.xlsx", "A", "2025-01-01", 12), ("s_2025_02.xlsx", "A", "None", 1),
                    ("s_2025_02.xlsx", "B", "2025-01-01", 5), ("s_2025_03.xlsx", "A", "None", 2)]
+
+
+def test_rows_without_a_branch_name_are_not_resubmissions(spark):
+    df = spark.createDataFrame([("s1", None, "Jan-25", "10"), ("s2", "nan", "Jan-25", "12")], "source_file string, branch_name string, month string, total string")
+    assert expenses.latest_submissions(df).count() == 2
+    assert expenses.unmapped_headers(spark.createDataFrame([(1, 2, 3)], "Month int, month_x int, Rent int"), stored=True) == ["Month", "month_x", "Rent"]

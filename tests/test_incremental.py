@@ -1,4 +1,4 @@
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from agency_metrics.plans import rm_monthly, rollup_merge
 from agency_metrics.sources.tables import read_table

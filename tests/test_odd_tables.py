@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from agency_metrics.plans import branch_split, efficiency, expenses, payscale, policy_prep, profiles, ranking, rm_monthly
 

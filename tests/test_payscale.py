@@ -1,6 +1,6 @@
 from decimal import Decimal
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from agency_metrics.plans import payscale
 

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from agency_metrics.plans import policy_load, policy_prep
 from agency_metrics.sources.csv_io import round_trip
@@ -47,3 +47,21 @@ def test_policy_load_rerun_and_growth(spark, sf_small, tmp_path):
     assert full.exceptAll(expected.select(*full.columns)).count() == 0
     bad = {r.source_file for r in policy_load.read_rejected(spark, rejected).collect()}
     assert bad == {r.source_file for r in policy_prep.ingest_status(policy_prep.normalize_missing(raw)).collect() if not r.ok}
+
+
+def test_a_file_sent_again_is_in_one_table_only(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from agency_metrics.plans import policy_load
+    from agency_metrics.sources.tables import read_table
+
+    raw = read_table(spark, sf_small, "policy_export")
+    names = [r.source_file for r in policy_load.ingest_status(policy_load.normalize_missing(raw)).where("ok").orderBy("source_file").limit(2).collect()]
+    good = raw.where(F.col("source_file").isin(names))
+    spoil = lambda name: good.withColumn("payin_amount", F.when(F.col("source_file") == name, "pending").otherwise(F.col("payin_amount")))
+    table, rejected = str(tmp_path / "policies"), str(tmp_path / "rejected")
+    for name in names:
+        policy_load.load_policies(spoil(name), table, rejected)
+        assert {r.source_file for r in policy_load.read_rejected(spark, rejected).collect()} == {name}
+        loaded = {r.source_file for r in policy_load.read_policy_table(spark, table).select("source_file").distinct().collect()}
+        assert loaded == set(names) - {name}

@@ -53,3 +53,19 @@ def test_null_keys_never_match_and_all_rows_stay(spark):
     pairs = sorted(((r.lv, r.rv) for r in rows), key=str)
     assert pairs == sorted([(1, 10), (1, 11), (2, None), (3, None), (4, None), (None, 2)], key=str)
     assert set(rows[0].asDict()) == {"lk", "lm", "lv", "rk", "rm", "rv"}
+
+
+def test_ids_in_exponent_form_stay_exact(spark):
+    from agency_metrics.functions.text import normalize_id
+
+    ids = {"1e3": "1000", "1.25E1": "12.5", "1e-20": "0." + "0" * 19 + "1", "1e25": "1" + "0" * 25, "-0e5": "0", "12.5e-1": "1.25",
+           "NAN": "NAN", "nan": "", " 007 ": "7", "1e99999": "1e99999", "+.5e1": "5"}
+    df = spark.createDataFrame([(k,) for k in ids], "c string")
+    assert {r.c: r.n for r in df.select("c", normalize_id("c").alias("n")).collect()} == ids
+
+
+def test_month_labels_end_where_the_text_ends(spark):
+    from agency_metrics.functions.dates import month_label_start
+
+    df = spark.createDataFrame([("Apr-25",), ("Apr-25\n",)], "m string")
+    assert [str(r[0]) for r in df.select(month_label_start("m")).collect()] == ["2025-04-01", "None"]
