@@ -80,7 +80,9 @@ def normalize_id(c: Column | str) -> Column:
     return (
         F.when(c.isNull() | c.isin("nan", "NaN"), F.lit(""))
         .when(c.rlike(_PLAIN_DECIMAL), _shortest(t))
-        .when(c.rlike(DECIMAL_TEXT) & t.rlike(_EXPONENT_PARTS), _shortest(_without_exponent(t)))
+        # The rare exponent form is worked out in a lambda, which keeps it out of the generated code of all rows.
+        .when(c.rlike(DECIMAL_TEXT) & t.rlike(_EXPONENT_PARTS),
+              F.transform(F.array(t), lambda x: _shortest(_without_exponent(x)))[0])
         .otherwise(c)
     )
 
