@@ -45,8 +45,8 @@ POLICY_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy")
 # Valid postal code: six ASCII digits, the first not zero.
 PINCODE_PATTERN = r"^[1-9][0-9]{5}\z"
 
-# Allowed relative error of the approximate distinct POS count.
-APPROX_POS_RSD = 0.01
+# Log2 of the registers in the sketch of the approximate distinct POS count: a standard error below 1%.
+APPROX_POS_LOG_REGISTERS = 14
 
 # Lateness bound of the transaction feed in days: a row arrives at most this
 # long after its start date.  The stream keeps its duplicate state this long.

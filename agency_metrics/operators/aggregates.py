@@ -41,15 +41,16 @@ def sales_rollup(
     txn: DataFrame,
     keys: Iterable[str],
     names: tuple[str, str, str, str, str, str] = ("active_pos", "nop", "gp", "pii", "po", "ret"),
+    more: Iterable[Column] = (),
 ) -> DataFrame:
     """Sales metrics per group; retention is the difference of the summed pay-in and pay-out.
 
-    NULL keys form groups of their own.
+    NULL keys form groups of their own; ``more`` are further aggregates.
     """
     keys = list(keys)
     *metric_names, ret = names
     pii, po = metric_names[3], metric_names[4]
-    out = txn.groupBy(*keys).agg(*sales_metrics(names=tuple(metric_names)))
+    out = txn.groupBy(*keys).agg(*sales_metrics(names=tuple(metric_names)), *more)
     return out.withColumn(ret, (F.col(pii) - F.col(po)).cast(DIFF_MONEY))
 
 

@@ -233,7 +233,9 @@ def branch_expense_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_submissions(read_table(spark, tables_dir, "branch_expense"))
 
 
-BRANCH_EXPENSE_LATEST_SQL = _MONTHS_SQL + ", c AS (" + _conform_sql().replace("SELECT ", "SELECT source_file, ", 1) + """),
+CONFORMED_BY_FILE_SQL = _MONTHS_SQL + ", c AS (" + _conform_sql().replace("SELECT ", "SELECT source_file, ", 1) + ")"
+
+BRANCH_EXPENSE_LATEST_SQL = CONFORMED_BY_FILE_SQL + """,
 r AS (SELECT *, row_number() OVER (PARTITION BY actual_branch, month_period
                                    ORDER BY source_file DESC, """ + ", ".join(
     f"{c} DESC" for c in OUTPUT_COLUMNS if c not in ("actual_branch", "month_period")) + """) AS rn

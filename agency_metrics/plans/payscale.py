@@ -45,10 +45,10 @@ def sales_groups(
     txn: DataFrame,
     start: dt.date = defaults.PAYROLL_START,
     end: dt.date = defaults.PAYROLL_END,
-    extra_keys: Sequence[str] = (),
+    more: Sequence[Column] = (),
 ) -> DataFrame:
     """Sales metrics per branch, employee, RM code, RM name and month label in the window."""
-    return sales_rollup(counted_sales(txn, start, end), list(SALES_KEYS) + list(extra_keys), SALES_NAMES)
+    return sales_rollup(counted_sales(txn, start, end), SALES_KEYS, SALES_NAMES, more)
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -225,7 +225,7 @@ def report_input(salary: DataFrame, sales: DataFrame) -> DataFrame:
     s = with_join_keys(_prefixed(salary, "s_"), ["s_Employee_Code", "s_month_period"], "_sk", "S")
     f = with_join_keys(_prefixed(sales, "f_"), ["f_emp_id", "f_month_period"], "_fk", "F")
     s_order = [F.col("s_" + c).asc_nulls_first() for c in SALARY_KEYS]
-    f_order = [F.col("f_" + c).asc_nulls_first() for c in (*SALES_KEYS, "d_region")]
+    f_order = [F.col("f_" + c).asc_nulls_first() for c in SALES_KEYS]
     s = s.withColumn("s_rank", F.row_number().over(Window.partitionBy("_sk0", "_sk1").orderBy(*s_order)))
     f = f.withColumn("f_rank", F.row_number().over(Window.partitionBy("_fk0", "_fk1").orderBy(*f_order)))
     j = join_on_keys(s, f, "_sk", "_fk", 2, "full")
@@ -260,16 +260,23 @@ def rm_report_input(
 ) -> DataFrame:
     """Report input from ``payroll`` and ``policy_transactions`` over the payroll window.
 
-    Sales groups also carry the selling region (``d_region``) as a key.
+    Each sales group carries the region (``d_region``) of most of its transactions.
     """
     payroll = read_table(spark, tables_dir, "payroll", PAYROLL_COLUMNS)
     txn = read_table(spark, tables_dir, "policy_transactions", TXN_COLUMNS)
-    return report_input(salary_groups(payroll, start, end), sales_groups(txn, start, end, ["d_region"]))
-
-
-_SALES_GROUPS_WITH_REGION_SQL = _SALES_GROUPS_SQL.replace(
-    "SELECT d_branch, emp_id, rm_code, rm_name, month_period,", "SELECT d_branch, emp_id, rm_code, rm_name, month_period, d_region,"
-).replace("GROUP BY d_branch, emp_id, rm_code, rm_name, month_period", "GROUP BY d_branch, emp_id, rm_code, rm_name, month_period, d_region")
+    return report_input(salary_groups(payroll, start, end), sales_groups(txn, start, end, [F.mode("d_region", True).alias("d_region")]))
+
+
+_SALES_KEYS = ", ".join(SALES_KEYS)
+_SALES_GROUPS_WITH_REGION_SQL = f"""
+SELECT g.*, r.d_region FROM ({_SALES_GROUPS_SQL}) g JOIN (
+  SELECT {_SALES_KEYS}, d_region,
+         row_number() OVER (PARTITION BY {_SALES_KEYS} ORDER BY d_region IS NULL, COUNT(*) DESC, d_region) AS place
+  FROM policy_transactions
+  WHERE start_date_a BETWEEN DATE '2025-04-01' AND DATE '2025-08-31' AND biz_type IN ('N', 'R')
+  GROUP BY {_SALES_KEYS}, d_region) r
+ON r.place = 1 AND {" AND ".join(f"g.{k} IS NOT DISTINCT FROM r.{k}" for k in SALES_KEYS)}
+"""
 
 RM_REPORT_INPUT_SQL = f"""
 WITH s AS ({SALARY_ROLLUP_SQL}), f AS ({_SALES_GROUPS_WITH_REGION_SQL}),
@@ -280,7 +287,7 @@ sr AS (SELECT *, CASE WHEN Employee_Code IS NOT NULL AND month_period IS NOT NUL
 fr AS (SELECT *, CASE WHEN emp_id IS NOT NULL AND month_period IS NOT NULL THEN row_number() OVER (
          PARTITION BY emp_id, month_period
          ORDER BY d_branch NULLS FIRST, emp_id NULLS FIRST, rm_code NULLS FIRST, rm_name NULLS FIRST,
-                  month_period NULLS FIRST, d_region NULLS FIRST) END AS rk FROM f)
+                  month_period NULLS FIRST) END AS rk FROM f)
 SELECT COALESCE(sr.Employee_Code, fr.emp_id) AS emp_id,
        COALESCE(sr.RM_code, fr.rm_code) AS rm_code,
        COALESCE(fr.rm_name, sr.Employee_Name) AS rm_name,

@@ -99,18 +99,18 @@ def approx_pos_rollup(
     txn: DataFrame,
     start: dt.date = defaults.ROLLUP_START,
     end: dt.date = defaults.ROLLUP_END,
-    rsd: float = defaults.APPROX_POS_RSD,
+    log_registers: int = defaults.APPROX_POS_LOG_REGISTERS,
     keys: Sequence[str] = ROLLUP_KEYS,
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct POS codes per branch, RM and month.
+    """HyperLogLog estimate of distinct POS codes per branch, RM and month.
 
-    The sketch is a fixed-size buffer per group that merges map-side, so the
-    estimate costs one shuffle of sketches regardless of how many codes or
-    rows a group holds.  ``rsd`` 0.01 keeps a 5% error about five standard
-    errors away; small groups are counted almost exactly.
+    Sketches merge map-side, so the estimate costs one shuffle of sketches
+    regardless of how many codes or rows a group holds.  A sketch starts as a
+    short list of codes and grows to its full size only in large groups, so
+    small groups are cheap and counted almost exactly.
     """
     counted = counted_sales(txn, start, end)
-    return counted.groupBy(*keys).agg(F.approx_count_distinct("ref_pos_code", rsd).cast("bigint").alias("active_pos_est"))
+    return counted.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg("ref_pos_code", log_registers)).alias("active_pos_est"))
 
 
 def active_pos_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

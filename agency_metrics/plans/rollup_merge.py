@@ -1,45 +1,46 @@
 """The monthly RM rollup kept as a table that is updated in place as transactions load.
 
-Transactions arrive in batches (one per calendar month of ``loaded_at``).  Each
-batch is reduced to partial totals per rollup key and POS code and written to
-a detail table, partitioned by month label and batch; writing a batch
-replaces only its own partitions, so applying it twice leaves the same rows.
-The rollup table is partitioned by month label.  After a batch, only the
-labels it touched are recomputed from the detail rows of those labels and
-overwritten; every other partition is left as it was.  Exact distinct POS
-counts survive the merge because the detail keeps one row per POS code.
-
-Applied batches are recorded as marker files in a log folder, written after
-the batch's partitions are in place, so a stopped run resumes at the first
-batch not yet applied.
+Transactions arrive in batches (one per calendar month of ``loaded_at``).  One
+pass over the transactions reduces all pending batches to partial totals per
+rollup key and POS code in a detail table, partitioned by month label and
+batch; writing a batch replaces only its own partitions, so applying it twice
+leaves the same rows.  The batches are then merged in order: only the labels a
+batch touched are recomputed, from the detail partitions of those labels and of
+the batches applied so far, and overwritten in the rollup table, which is
+partitioned by month label.  Exact distinct POS counts survive the merge
+because the detail keeps one row per POS code.
+
+Partitions carry a marked copy of the label, so a NULL and an empty label stay
+apart.  Applied batches are recorded in a log table after the batch's
+partitions are in place, so a stopped run resumes at the first batch not yet
+applied.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agency_metrics import defaults
 from agency_metrics.operators.aggregates import DIFF_MONEY, SUM_MONEY
 from agency_metrics.operators.filters import counted_sales
 from agency_metrics.plans.rm_monthly import ROLLUP_KEYS, TXN_COLUMNS
-from agency_metrics.session import new_work_dir, path_exists
+from agency_metrics.session import new_work_dir
 from agency_metrics.sources.tables import read_table, simple_schema
 from agency_metrics.sources.writers import write_partitioned
 
 DETAIL_SCHEMA = simple_schema(
     "d_branch string, rm_code string, rm_name string, ref_pos_code string, nop bigint, gp decimal(28,2), "
-    "pii decimal(28,2), po decimal(28,2), month_period string, batch string"
+    "pii decimal(28,2), po decimal(28,2), month_period string, label string, batch string"
 )
 ROLLUP_SCHEMA = simple_schema(
     "d_branch string, rm_code string, rm_name string, active_pos bigint, nop bigint, gp decimal(28,2), "
-    "pii decimal(28,2), po decimal(28,2), ret decimal(29,2), month_period string"
+    "pii decimal(28,2), po decimal(28,2), ret decimal(29,2), month_period string, label string"
 )
+LOG_SCHEMA = simple_schema("batch string")
 OUTPUT_COLUMNS = ("d_branch", "rm_code", "rm_name", "month_period", "active_pos", "nop", "gp", "pii", "po", "ret")
 
 
@@ -53,23 +54,28 @@ class RollupTable:
         self.log = f"{root}/applied"
 
 
+def _label() -> Column:
+    """The month label as a partition value: marked, or ``none`` for NULL."""
+    return F.coalesce(F.concat(F.lit("="), F.col("month_period")), F.lit("none")).alias("label")
+
+
 def batch_detail(
     txn: DataFrame,
-    batch: str,
+    batch: Column,
     start: dt.date = defaults.ROLLUP_START,
     end: dt.date = defaults.ROLLUP_END,
 ) -> DataFrame:
-    """Partial totals of one batch per rollup key and POS code."""
+    """Partial totals per batch, rollup key and POS code."""
     return (
         counted_sales(txn, start, end)
-        .groupBy(*ROLLUP_KEYS, "ref_pos_code")
+        .groupBy(*ROLLUP_KEYS, "ref_pos_code", batch.alias("batch"))
         .agg(
             F.count("nop").alias("nop"),
             F.sum("gross_premium").cast(SUM_MONEY).alias("gp"),
             F.sum("payin_amount").cast(SUM_MONEY).alias("pii"),
             F.sum("payout_amount").cast(SUM_MONEY).alias("po"),
         )
-        .withColumn("batch", F.lit(batch))
+        .withColumn("label", _label())
         .select(*DETAIL_SCHEMA.fieldNames())
     )
 
@@ -85,59 +91,54 @@ def _rollup_of(detail: DataFrame) -> DataFrame:
         F.sum("pii").cast(SUM_MONEY).alias("pii"),
         F.sum("po").cast(SUM_MONEY).alias("po"),
     )
-    return out.withColumn("ret", (F.col("pii") - F.col("po")).cast(DIFF_MONEY)).select(*ROLLUP_SCHEMA.fieldNames())
+    return out.withColumn("ret", (F.col("pii") - F.col("po")).cast(DIFF_MONEY)).withColumn("label", _label()).select(*ROLLUP_SCHEMA.fieldNames())
 
 
-def _log_fs(table: RollupTable) -> tuple[pafs.FileSystem, str]:
-    path = table.log
-    return pafs.FileSystem.from_uri(path if "://" in path else os.path.abspath(path.removeprefix("file:")))
+def applied_batches(spark: SparkSession, table: RollupTable) -> set[str]:
+    """Batches already applied."""
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(table.log)
+    return {r.batch for r in spark.read.schema(LOG_SCHEMA).parquet(table.log).collect()}
 
 
-def applied_batches(spark: SparkSession, table: RollupTable) -> set[str]:
-    """Batches already applied: one marker file per batch in the log folder."""
-    if not path_exists(table.log):
-        return set()
-    fs, base = _log_fs(table)
-    infos = fs.get_file_info(pafs.FileSelector(base))
-    return {i.base_name.removesuffix(".done") for i in infos if i.base_name.endswith(".done")}
+def touched_details(spark: SparkSession, table: RollupTable, labels: Iterable[str], batches: Iterable[str]) -> DataFrame:
+    """Detail rows of some labels and batches; the scan reads no other partitions."""
+    detail = spark.read.schema(DETAIL_SCHEMA).parquet(table.detail)
+    return detail.where(F.col("label").isin(*labels) & F.col("batch").isin(*batches))
 
 
-def _mark_applied(table: RollupTable, batch: str) -> None:
-    fs, base = _log_fs(table)
-    fs.create_dir(base, recursive=True)
-    with fs.open_output_stream(f"{base}/{batch}.done") as fh:
-        fh.write(dt.datetime.now(dt.timezone.utc).isoformat().encode())
+def _merge(spark: SparkSession, table: RollupTable, txn: DataFrame, batches: Sequence[str], batch: Column) -> None:
+    """Write the details of ``txn``, then update the rollup table batch by batch."""
+    done = applied_batches(spark, table)
+    write_partitioned(batch_detail(txn, batch), table.detail, ["label", "batch"], partitionOverwriteMode="dynamic")
+    # Folder names of the detail table, which Spark lists on the driver anyway.
+    folders = spark.read.schema(DETAIL_SCHEMA).parquet(table.detail).where(F.col("batch").isin(*batches)).select("label", "batch").distinct().collect()
+    for name in batches:
+        done.add(name)
+        rollup = _rollup_of(touched_details(spark, table, [f.label for f in folders if f.batch == name], done))
+        write_partitioned(rollup, table.rollup, ["label"], partitionOverwriteMode="dynamic")
+        spark.range(1).select(F.lit(name).alias("batch")).write.mode("append").parquet(table.log)
 
 
 def apply_batch(spark: SparkSession, table: RollupTable, txn_batch: DataFrame, batch: str) -> None:
     """Merge one batch of transactions into the rollup table; safe to repeat."""
-    detail = batch_detail(txn_batch, batch).persist()
-    try:
-        write_partitioned(detail, table.detail, ["month_period", "batch"], partitionOverwriteMode="dynamic")
-        touched = detail.select(F.col("month_period").alias("_label")).distinct()
-        all_detail = spark.read.schema(DETAIL_SCHEMA).parquet(table.detail)
-        affected = all_detail.join(touched, all_detail["month_period"].eqNullSafe(touched["_label"]), "left_semi")
-        write_partitioned(_rollup_of(affected), table.rollup, ["month_period"], partitionOverwriteMode="dynamic")
-    finally:
-        detail.unpersist()
-    _mark_applied(table, batch)
-
-
-def month_batch(txn: DataFrame, month: str, column: str = "loaded_at") -> DataFrame:
-    """Rows loaded in calendar month ``month`` (``yyyy-MM``), as a range the scan can push down."""
-    first = dt.date.fromisoformat(f"{month}-01")
-    following = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    _merge(spark, table, txn_batch, [batch], F.lit(batch))
+
+
+def loaded_in(txn: DataFrame, months: Sequence[str], column: str = "loaded_at") -> DataFrame:
+    """Rows loaded in the calendar months ``months`` (``yyyy-MM``); the scan skips what lies outside their range."""
+    first = dt.date.fromisoformat(f"{min(months)}-01")
+    last = dt.date.fromisoformat(f"{max(months)}-01")
+    following = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     lo = F.to_timestamp(F.lit(first.isoformat()))
     hi = F.to_timestamp(F.lit(following.isoformat()))
-    return txn.where((F.col(column) >= lo) & (F.col(column) < hi))
+    return txn.where((F.col(column) >= lo) & (F.col(column) < hi) & F.date_format(column, "yyyy-MM").isin(*months))
 
 
 def apply_batches(spark: SparkSession, table: RollupTable, txn: DataFrame, months: Sequence[str]) -> None:
     """Apply one batch per load month in order, skipping those the log shows as applied."""
     done = applied_batches(spark, table)
-    for month in months:
-        if month not in done:
-            apply_batch(spark, table, month_batch(txn, month), month)
+    if pending := sorted(set(months) - done):
+        _merge(spark, table, loaded_in(txn, pending), pending, F.date_format("loaded_at", "yyyy-MM"))
 
 
 def read_rollup(spark: SparkSession, table: RollupTable) -> DataFrame:

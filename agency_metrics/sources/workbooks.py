@@ -7,11 +7,14 @@ row 1 being the header.  A file that fails to decode yields one status row
 with its error instead of failing the job.
 
 Cell text follows the Office Open XML conventions: strings are inline or
-shared strings, and characters XML cannot carry are written ``_xHHHH_``.
+shared strings, and characters XML cannot carry are written ``_xHHHH_``.  A
+date is stored as a number of days whose cell style shows it as a date; it is
+read as ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` text.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
 import re
@@ -37,6 +40,16 @@ _NOT_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 SHEET_MAX_ROWS = 1_048_576
 
 
+# Number formats that show dates or times, by their fixed numbers (46 is a duration).
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), 45, 47, *range(50, 59)}
+# Parts of a number format that are shown as they are, or give a colour or language.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+_DURATION = re.compile(r"\[(h+|m+|s+)\]", re.IGNORECASE)
+
+# Decoded rows that travel together.
+ROWS_PER_BATCH = 10_000
+
+
 def _unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
 
@@ -78,6 +91,42 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
+def _date_styles(zf: zipfile.ZipFile) -> list[bool]:
+    """For each cell style whether it shows numbers as dates."""
+    if "xl/styles.xml" not in zf.namelist():
+        return []
+    root = ET.fromstring(zf.read("xl/styles.xml"))
+    own = {f.get("numFmtId"): f.get("formatCode") or "" for f in root.iter(f"{{{_NS}}}numFmt")}
+
+    def shows_date(number: str) -> bool:
+        if number not in own:
+            return int(number) in _DATE_FORMATS
+        return not _DURATION.search(own[number]) and bool(re.search("[ymdhs]", _FORMAT_TEXT.sub("", own[number]), re.IGNORECASE))
+
+    return [shows_date(xf.get("numFmtId", "0")) for xf in root.iterfind(f"{{{_NS}}}cellXfs/{{{_NS}}}xf")]
+
+
+def _counts_from_1904(zf: zipfile.ZipFile) -> bool:
+    if "xl/workbook.xml" not in zf.namelist():
+        return False
+    settings = ET.fromstring(zf.read("xl/workbook.xml")).find(f"{{{_NS}}}workbookPr")
+    return settings is not None and settings.get("date1904") in ("1", "true")
+
+
+def date_text(days: str, from_1904: bool = False) -> str:
+    """The date or time that a number of days stands for; a number outside the calendar stays as it is."""
+    whole, seconds = divmod(round(float(days) * 86400), 86400)
+    if not whole and seconds:
+        return str(dt.timedelta(seconds=seconds)).zfill(8)
+    if not from_1904 and whole < 60:
+        whole += 1  # this calendar has a 29 February 1900
+    try:
+        moment = (dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)) + dt.timedelta(whole, seconds)
+    except OverflowError:
+        return days
+    return moment.isoformat(" ").removesuffix(" 00:00:00")
+
+
 def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """Rows of the first sheet as (sheet row number, cell texts); empty cells are None."""
     zf = zipfile.ZipFile(io.BytesIO(content))
@@ -85,6 +134,7 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     if "xl/sharedStrings.xml" in zf.namelist():
         root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
         shared = [_text_of(si) for si in root.iter(f"{{{_NS}}}si")]
+    dates, from_1904 = _date_styles(zf), _counts_from_1904(zf)
     with zf.open(_first_sheet_path(zf)) as sheet:
         row_no, cells = 0, {}
         for event, node in ET.iterparse(sheet, events=("start", "end")):
@@ -107,6 +157,10 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
                         value = shared[int(raw)]
                     elif kind == "b":
                         value = "TRUE" if raw == "1" else "FALSE"
+                    elif kind == "d":
+                        value = raw.replace("T", " ").removesuffix(" 00:00:00")
+                    elif kind == "n" and dates and dates[int(node.get("s", 0))]:
+                        value = date_text(raw, from_1904)
                     else:
                         value = _unescape(raw)
                 if value is not None:
@@ -128,36 +182,36 @@ def workbook_schema(columns: Sequence[str]) -> StructType:
     )
 
 
-def _decode_file(name: str, content: bytes, columns: Sequence[str]) -> list[dict]:
-    out: list[dict] = []
+def _decode_file(name: str, content: bytes, columns: Sequence[str], schema: pa.Schema) -> list[pa.RecordBatch]:
+    """The rows of one workbook, or one row with the error if any part of it cannot be read."""
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+    done: list[pa.RecordBatch] = []
+    rows: list[tuple] = []
+    places: list[int | None] | None = None
     try:
-        header: list[str | None] = []
-        positions: dict[str, int] = {}
         for sheet_row, cells in decode_workbook(content):
-            if not header:
-                header = cells
-                positions = {h: i for i, h in enumerate(header) if h is not None}
+            if places is None:
+                positions = {h: i for i, h in enumerate(cells)}
+                places = [positions.get(c) for c in columns]
                 continue
-            rec = {"source_file": name, "sheet_row": sheet_row, "error": None}
-            for c in columns:
-                i = positions.get(c)
-                rec[c] = cells[i] if i is not None and i < len(cells) else None
-            out.append(rec)
+            rows.append((name, sheet_row, *[cells[i] if i is not None and i < len(cells) else None for i in places], None))
+            if len(rows) == ROWS_PER_BATCH:
+                done.append(batch(rows))
+                rows = []
+        return [*done, batch(rows)] if rows else done
     except Exception as exc:  # a bad file fails alone and is reported
-        out = [{"source_file": name, "sheet_row": None, "error": f"{type(exc).__name__}: {exc}"[:1000]}]
-    return out
+        return [batch([(name, None, *[None] * len(columns), f"{type(exc).__name__}: {exc}")])]
 
 
 def _decode_batches(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["source_file", "sheet_row", *columns, "error"]
     schema = pa.schema([("source_file", pa.string()), ("sheet_row", pa.int32())]
                        + [(c, pa.string()) for c in columns] + [("error", pa.string())])
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            recs = _decode_file(os.path.basename(path), contents[i].as_py(), columns)
-            yield pa.RecordBatch.from_pylist([{n: r.get(n) for n in names} for r in recs], schema=schema)
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            yield from _decode_file(os.path.basename(path), content.as_py(), columns, schema)
 
 
 def decode_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -20,47 +20,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agency_metrics.plans.policy_load import load_policies
-from agency_metrics.plans.policy_prep import FILE
+from agency_metrics.plans.policy_prep import FILE, load_date_of
+from agency_metrics.plans.workbook_prep import EXPORT_SCHEMA, EXPORT_TEXT_COLUMNS, workbook_batch_rows
 from agency_metrics.sources.inputs import CSV_TEXT_OPTIONS
 from agency_metrics.sources.tables import simple_schema
 from agency_metrics.sources.workbooks import decode_files
 from agency_metrics.sources.writers import write_partitioned
 
-EXPORT_SCHEMA = simple_schema(
-    "source_file string, row_no int, exported_at timestamp, c_no string, inst_no string, policy_no string, "
-    "start_date string, expiry_date string, tp_expiry_date string, rm_code string, ref_pos_code string, "
-    "d_branch string, segment string, biz_type string, nop string, gross_premium string, payin_amount string, "
-    "payout_amount string, remarks string"
-)
-
-
 BINARY_FILE_SCHEMA = simple_schema("path string, modificationTime timestamp, length bigint, content binary")
-EXPORT_TEXT_COLUMNS = tuple(f.name for f in EXPORT_SCHEMA.fields if f.name != FILE)
 
 
-def workbook_batch_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Export rows typed like the export table, and unreadable workbooks, from decoded workbook rows.
+def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, as_of: dt.date | None) -> None:
+    """Apply one micro-batch: accepted files to the table, rejected files to quarantine.
 
-    ``row_no`` comes from the sheet's ``row_no`` column, else the sheet row;
-    ``exported_at`` text is read as UTC.
+    Without ``as_of`` rows get the date of the batch's newest export, as in
+    the batch load, so a batch that is replayed later gives the same rows.
     """
-    rows = decoded.where(F.col("error").isNull())
-    exported = F.to_timestamp(F.concat(F.col("exported_at"), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
-    typed = rows.select(
-        FILE,
-        F.coalesce(F.col("row_no").try_cast("int"), F.col("sheet_row")).alias("row_no"),
-        exported.alias("exported_at"),
-        *[c for c in EXPORT_TEXT_COLUMNS if c not in ("row_no", "exported_at")],
-    )
-    unreadable = decoded.where(F.col("error").isNotNull()).select(FILE, "error")
-    return typed, unreadable
-
-
-def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, as_of: dt.date | None) -> None:
-    """Apply one micro-batch: accepted files to the table, rejected files to quarantine."""
     batch = batch.persist()
     try:
-        load_policies(batch, table_path, quarantine_path, as_of)
+        load_policies(batch, table_path, quarantine_path, load_date_of(batch, as_of))
     finally:
         batch.unpersist()
 
