@@ -47,6 +47,8 @@ LENGTH = 200
 #: Text bytes worked on at a time, and log2 of the bits in each bitmap (8 MB).
 BLOCK_BYTES = 2 << 20
 BITMAP_BITS = 26
+#: Bits that number the bytes of a block, which is less than twice ``BLOCK_BYTES`` and a string.
+PLACE_BITS = 23
 
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -131,14 +133,18 @@ class Block:
 
 
 def _least_place(values: np.ndarray, width: int) -> np.ndarray:
-    """The place of the least of each value and the ``width - 1`` after it, the first among equals."""
-    place, size = np.arange(len(values), dtype=np.int32), 1
+    """The place of the least of each value and the ``width - 1`` after it, the first among equals.
+
+    Values are compared without their last bits, which hold the places, so the
+    minimum of two arrays is all the work.
+    """
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    least, size = values & ~low | np.arange(len(values), dtype=np.uint64), 1
     while size < width:
         step = min(size, width - size)
-        later = np.append(place[step:], place[len(place) - min(step, len(place)):])
-        place = np.where(values[later] < values[place], later, place)
+        np.minimum(least[:-step], least[step:], out=least[:-step])
         size += step
-    return place
+    return (least & low).astype(np.int32)
 
 
 def is_set(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
