@@ -73,6 +73,22 @@ def main(argv: list[str] | None = None) -> int:
     pay = job("payscale", "monthly RM performance beside salary", tables=True)
     pay.add_argument("--start", type=_date, default=None)
     pay.add_argument("--end", type=_date, default=None)
+    for name, help_text in (
+        ("report-input", "input rows of the efficiency report, from payroll and transactions"),
+        ("monthly-pivot", "wide monthly report, one column per metric and month"),
+        ("branch-achievement", "branch achievement report brought up to date, ready for branch-split"),
+    ):
+        dated = job(name, help_text, tables=True)
+        dated.add_argument("--start", type=_date, default=None)
+        dated.add_argument("--end", type=_date, default=None)
+        if name == "monthly-pivot":
+            dated.add_argument("--months", default=None, help="comma-separated month labels (default: April to October 2025)")
+    job("branch-profit", "monthly profit per branch", tables=True)
+    job("policy-current", "keep one current row per customer and instalment number").add_argument("--as-of", type=_date, default=None)
+    books = sub.add_parser("workbook-prep", help="prepare a folder of export workbooks for loading, one output per workbook")
+    books.add_argument("--input", required=True)
+    books.add_argument("--output", required=True, help="root for prepared/ and failed/")
+    books.add_argument("--as-of", type=_date, default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"agency_metrics {args.job}")
@@ -151,6 +167,37 @@ def main(argv: list[str] | None = None) -> int:
 
         out = rm_payscale(spark, args.tables, args.start or defaults.PAYROLL_START, args.end or defaults.PAYROLL_END)
         out.write.mode("overwrite").parquet(args.output)
+    elif args.job == "report-input":
+        from agency_metrics import defaults
+        from agency_metrics.plans.payscale import rm_report_input
+
+        out = rm_report_input(spark, args.tables, args.start or defaults.PAYROLL_START, args.end or defaults.PAYROLL_END)
+        out.write.mode("overwrite").parquet(args.output)
+    elif args.job == "monthly-pivot":
+        from agency_metrics import defaults
+        from agency_metrics.plans.rm_monthly import monthly_rm_rollup, rm_monthly_pivot_of
+        from agency_metrics.sources.tables import read_table
+
+        rollup = monthly_rm_rollup(read_table(spark, args.tables, "policy_transactions"),
+                                   args.start or defaults.ROLLUP_START, args.end or defaults.ROLLUP_END)
+        months = args.months.split(",") if args.months else defaults.PIVOT_MONTHS
+        rm_monthly_pivot_of(rollup, months).write.mode("overwrite").parquet(args.output)
+    elif args.job == "branch-achievement":
+        from agency_metrics.plans.achievement import run_branch_achievement
+
+        run_branch_achievement(spark, args.tables, args.output, args.start, args.end)
+    elif args.job == "branch-profit":
+        from agency_metrics.plans.profit import run_branch_profit
+
+        run_branch_profit(spark, args.tables, args.output)
+    elif args.job == "policy-current":
+        from agency_metrics.plans.policy_current import run_policy_current
+
+        run_policy_current(spark, args.input, args.output, args.as_of, args.format)
+    elif args.job == "workbook-prep":
+        from agency_metrics.plans.workbook_prep import prepare_workbooks
+
+        prepare_workbooks(spark, args.input, args.output, args.as_of)
     print(json.dumps(result, default=str))
     return 0
 

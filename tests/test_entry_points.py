@@ -70,3 +70,22 @@ def test_cli_rollup_table_resumes(spark, sf_small, tmp_path):
     got = rollup_merge.read_rollup(spark, rollup_merge.RollupTable(out))
     want = rm_monthly.txn_monthly_rollup(spark, sf_small)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_cli_goes_from_tables_to_the_efficiency_report(spark, sf_small, tmp_path):
+    rows, report = str(tmp_path / "rows"), str(tmp_path / "report")
+    assert cli.main(["report-input", "--tables", sf_small, "--output", rows]) == 0
+    assert cli.main(["efficiency-report", "--input", rows, "--output", report]) == 0
+    assert os.path.isdir(report)
+
+
+def test_cli_branch_and_policy_jobs(spark, sf_small, tmp_path):
+    achieved, split = str(tmp_path / "achieved"), str(tmp_path / "split")
+    assert cli.main(["branch-achievement", "--tables", sf_small, "--output", achieved]) == 0
+    assert cli.main(["branch-split", "--input", achieved, "--output", split]) == 0
+    assert spark.read.parquet(f"{split}/branches").count() == spark.read.parquet(achieved).count()
+    assert cli.main(["branch-profit", "--tables", sf_small, "--output", str(tmp_path / "profit")]) == 0
+    assert cli.main(["policy-current", "--input", f"{sf_small}/policy_export.parquet", "--output", str(tmp_path / "current")]) == 0
+    wide = str(tmp_path / "wide")
+    assert cli.main(["monthly-pivot", "--tables", sf_small, "--output", wide, "--months", "May-25,Jun-25"]) == 0
+    assert "GP_Jun-25" in spark.read.parquet(wide).columns and "GP_Jul-25" not in spark.read.parquet(wide).columns
