@@ -6,7 +6,9 @@ at most the other half away from the other.  So every fingerprint emits all
 its variants within half the largest distance, the variants are shuffled, and
 all fingerprints that meet at one are linked to one that is closest to it;
 each link is then verified.  That gives one link per meeting fingerprint, not
-one per pair, and still connects every pair within the distance.
+one per pair, and still connects every pair within the distance.  Variants
+are joined by sorting: Spark does not foresee how many there are, and might
+broadcast them.
 
 Emitting the variants of all fingerprints would dwarf the corpus, so a screen
 goes first: fingerprints cut into eight blocks that differ in at most three
@@ -79,6 +81,11 @@ def _mask(bits: range) -> int:
     return sum(1 << b for b in bits)
 
 
+def _over_all_tasks(prints: DataFrame) -> DataFrame:
+    """The same rows, dealt over all shuffle partitions, since each is about to become many."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
+
+
 def _shared_blocks(prints: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     """The fingerprints that agree with another one on all but ``max_bits`` of the blocks."""
     cuts = [64 * i // blocks for i in range(blocks + 1)]
@@ -87,7 +94,7 @@ def _shared_blocks(prints: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     keys = prints.select("bits", F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(m)) for m in keep]))
                          .alias("which", "value"))
     shared = keys.groupBy("which", "value").agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low <> high")
-    return keys.join(shared.select("which", "value"), ["which", "value"], "left_semi").select("bits").distinct()
+    return keys.join(shared.select("which", "value").hint("merge"), ["which", "value"], "left_semi").select("bits").distinct()
 
 
 def _variants(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -106,12 +113,12 @@ def differing_bits(a: str, b: str) -> Column:
 def links(prints: DataFrame, max_bits: int = MAX_BITS, screen_blocks: int = SCREEN_BLOCKS) -> DataFrame:
     """Verified links ``a, b`` that connect all distinct fingerprints within ``max_bits`` of each other."""
     checkpoint_root(prints.sparkSession)
-    close = _shared_blocks(prints, max_bits, screen_blocks).checkpoint()
-    met = _variants(close, max_bits)
+    close = _shared_blocks(_over_all_tasks(prints), max_bits, screen_blocks).checkpoint()
+    met = _variants(_over_all_tasks(close), max_bits)
     hubs = met.groupBy("variant").agg(
         F.min(F.when(F.col("near"), F.col("bits"))).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1 and hub is not null")
     return (
-        met.join(hubs, "variant").where("bits <> hub")
+        met.join(hubs.hint("merge"), "variant").where("bits <> hub")
         .select(F.greatest("bits", "hub").alias("a"), F.least("bits", "hub").alias("b")).distinct()
         .where(differing_bits("a", "b") <= max_bits)
     )
