@@ -1,7 +1,8 @@
 """Find documents that hold benchmark questions, also with changed figures.
 
-Texts become templates: numbers, names (capitalised words inside a sentence)
-and units after a number turn into typed placeholders.  Windows of template
+Texts become templates: numbers, names (capitalised words) and units after a
+number turn into typed placeholders.  A capital at the start of a sentence may
+belong to a name or not, so each text is read both ways.  Windows of template
 words are hash-joined between documents and benchmark items, so a question
 whose figures or names were replaced still matches.  To tell a
 re-parameterised question from a text that only has the same shape, the slots
@@ -21,7 +22,7 @@ left out.  An item shorter than a window is one window, if it has at least
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,85 +43,130 @@ UNITS = frozenset(
     "gallon gallons s sec min h hr second seconds minute minutes hour hours day days week weeks month months year years "
     "percent dollar dollars euro euros cent cents mph kmh degrees watts volts".split())
 
+#: Words that are no names, also where they have a capital.
+COMMON = frozenset(
+    "a an the this that these those there here who whom whose what which when where why how i you he she it we they "
+    "my your his her its our their me him us them and or but nor so yet if then than as while because since until unless "
+    "although though after before during in on at by for from of off to into onto over under with without within between "
+    "about against among through is are was were be been am do does did has have had can could will would shall should may "
+    "might must not no yes all any both each every either neither some many much more most few several one two three four "
+    "five six seven eight nine ten let given suppose assume find calculate compute determine name explain describe choose "
+    "write solve show prove".split())
+
 #: Log2 of the bits in the bitmap of benchmark windows: 2 MB.
 BITMAP_BITS = 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
 REMEMBERED_TOKENS = 500_000
 
 EDGES = re.compile(r"^\W+|\W+$")
-NUMBER = re.compile(r"[+-]?\d[\d.,:/]*")
+POSSESSIVE = re.compile(r"['’]s$", re.IGNORECASE)
+NUMBER = re.compile(r"\d(?:[\d.,:/]*\d)?")
+NO_WORD = np.uint64(xxhash.xxh64_intdigest(b"", 1))
 WORD, NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = range(4)
+#: Readings of a text: names have their capital inside a sentence, or anywhere.
+INSIDE_CAPITALS, ALL_CAPITALS = range(2)
 
 
 class Templates:
-    """Turns texts into arrays of word codes, remembering the tokens it has seen."""
+    """Turns texts into arrays of word codes, remembering the tokens it has seen.
+
+    A text has a row of codes for each reading: capitals at the start of a
+    sentence belong to plain words, or to names like all others.
+    """
 
     def __init__(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place: dict[str, tuple[int, ...]] = {}
         self.words: list[str] = []
         self.codes = np.zeros(1024, dtype=np.uint64)
         self.kinds = np.zeros(1024, dtype=np.uint8)
+        self.titled = np.zeros(1024, dtype=bool)
         self.ends = np.zeros(1024, dtype=bool)
 
-    def _add(self, token: str) -> int:
-        i = self.place[token] = len(self.words)
+    def _add(self, token: str) -> tuple[int, ...]:
+        """Places of a token's words: a number and what is joined to it, as in 5kg, are words of their own."""
+        rest, words = POSSESSIVE.sub("", EDGES.sub("", token)), []
+        while (number := NUMBER.match(rest)) and number.end() < len(rest):
+            words.append(number[0])
+            rest = EDGES.sub("", rest[number.end():])
+        first = len(self.words)
+        for word in [*words, rest]:
+            self._add_word(word)
+        self.ends[len(self.words) - 1] = token[-1] in ".!?:;\"”)"
+        self.place[token] = places = tuple(range(first, len(self.words)))
+        return places
+
+    def _add_word(self, word: str) -> None:
+        i, lower = len(self.words), word.lower()
         if i == len(self.codes):
-            self.codes, self.kinds, self.ends = (np.concatenate([a, np.zeros_like(a)]) for a in (self.codes, self.kinds, self.ends))
-        word = EDGES.sub("", token)
-        self.words.append(word.lower())
-        self.codes[i] = xxhash.xxh64_intdigest(word.lower().encode(), 1)
-        self.kinds[i] = (NUMBER_SLOT if NUMBER.fullmatch(word) else UNIT_SLOT if word.lower() in UNITS
-                         else NAME_SLOT if word.istitle() else WORD)
-        self.ends[i] = token[-1] in ".!?:;\"”)"
-        return i
+            self.codes, self.kinds, self.titled, self.ends = (
+                np.concatenate([a, np.zeros_like(a)]) for a in (self.codes, self.kinds, self.titled, self.ends))
+        self.words.append(lower)
+        self.codes[i] = xxhash.xxh64_intdigest(lower.encode(), 1)
+        self.kinds[i] = (NUMBER_SLOT if NUMBER.fullmatch(word) else UNIT_SLOT if lower in UNITS
+                         else NAME_SLOT if word != lower and lower not in COMMON else WORD)
+        self.titled[i] = word.istitle()
 
     def template(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes, kinds and remembered words of a text; tokens without letters or digits are left out."""
+        """Codes and kinds for each reading, and remembered words of a text; tokens without letters or digits are left out."""
         if len(self.words) > REMEMBERED_TOKENS:
             self.__init__()
         get = self.place.get
-        at = np.array([self._add(t) if (i := get(t)) is None else i for t in (text or "").split()], dtype=np.int64)
+        at = np.array([i for t in (text or "").split() for i in get(t) or self._add(t)], dtype=np.int64)
         kinds = self.kinds[at]
         starts = np.append(True, self.ends[at][:-1])[:len(at)]
         after_number = np.append(False, kinds[:-1] == NUMBER_SLOT)[:len(at)]
-        kinds[(kinds == NAME_SLOT) & starts | (kinds == UNIT_SLOT) & ~after_number] = WORD
-        codes = np.where(kinds == WORD, self.codes[at], kinds)
-        full = np.array([self.words[i] != "" for i in at.tolist()], dtype=bool)
-        return codes[full], kinds[full], at[full]
-
-    def windows(self, text: str | None, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A hash for each window of ``size`` words, and the kinds and words of the text."""
-        codes, kinds, at = self.template(text)
-        n = len(codes) - size + 1
-        hashes = np.zeros(max(n, 0), dtype=np.uint64)
-        for i in range(size if n > 0 else 0):
-            hashes = hashes * BASE + codes[i:i + n]
-        return (hashes ^ hashes >> np.uint64(29)) * BASE, kinds, at
+        kinds[(kinds == UNIT_SLOT) & ~after_number] = WORD
+        inside = np.where((kinds == NAME_SLOT) & (starts | ~self.titled[at]), WORD, kinds)
+        kinds = np.stack([inside, kinds])
+        full = self.codes[at] != NO_WORD
+        return np.where(kinds == WORD, self.codes[at], kinds)[:, full], kinds[:, full], at[full]
 
     def slots(self, kinds: np.ndarray, at: np.ndarray) -> list[str]:
         return [self.words[i] for i in at[kinds != WORD].tolist()]
 
 
+def window_hashes(codes: np.ndarray, sizes: Iterable[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each size a hash of every window and reading, and whether no earlier reading has the same."""
+    found, hashes = {}, np.zeros((len(codes), codes.shape[1] + 1), dtype=np.uint64)
+    for i in range(max(sizes, default=0)):
+        hashes = hashes[:, :-1] * BASE + codes[:, i:]
+        if i + 1 in sizes:
+            mixed = (hashes ^ hashes >> np.uint64(29)) * BASE
+            new = np.ones(mixed.shape, dtype=bool)
+            for k in range(1, len(mixed)):
+                new[k] = (mixed[:k] != mixed[k]).all(axis=0)
+            found[i + 1] = mixed, new
+    return found
+
+
 def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """``item_id, window, size, slots, windows`` (how many the item has) for each window of every item."""
+    """``item_id, part, window, size, slots, windows`` (how many the item has) for each window and reading of every item.
+
+    Readings of one window share ``part``.  Where most words would be names,
+    as in a title, only capitals inside a sentence count as names: such a
+    template would fit any other title.
+    """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         templates = Templates()
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"], batch["text"]):
-                size = min(window, len(templates.template(text)[0]))
+                codes, kinds, at = templates.template(text)
+                size = min(window, len(at))
                 if size < min(MIN_WORDS, window):
                     continue
-                hashes, kinds, at = templates.windows(text, size)
-                n = len(set(hashes.tolist()))
-                rows += [(item, h, size, templates.slots(kinds[i:i + size], at[i:i + size]), n)
-                         for i, h in enumerate(hashes.view(np.int64).tolist())]
-            yield pd.DataFrame(rows, columns=["item_id", "window", "size", "slots", "windows"])
+                hashes, new = window_hashes(codes, [size])[size]
+                parts = hashes[0].view(np.int64).tolist()
+                n = len(set(parts))
+                rows += [(item, parts[i], int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]), n)
+                         for k, i in np.argwhere(new).tolist()
+                         if k != ALL_CAPITALS or 2 * np.count_nonzero(kinds[k, i:i + size] == WORD) >= size]
+            yield pd.DataFrame(rows, columns=["item_id", "part", "window", "size", "slots", "windows"])
 
     items = benchmark.select(F.col(id_col).cast("bigint").alias("item_id"), F.col(text_col).alias("text")).where(
         "item_id is not null and text is not null")
-    return items.mapInPandas(split, "item_id bigint, window bigint, size int, slots array<string>, windows int").distinct()
+    return items.mapInPandas(split, "item_id bigint, part bigint, window bigint, size int, slots array<string>, windows int").distinct()
 
 
 def _bitmap(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
@@ -148,10 +194,10 @@ def possible_windows(docs: DataFrame, bits: np.ndarray, sizes: list[int], id_col
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                for size in sizes:
-                    hashes, kinds, at = templates.windows(text, size)
-                    rows += [(doc, int(hashes[i].view(np.int64)), size, templates.slots(kinds[i:i + size], at[i:i + size]))
-                             for i in np.flatnonzero(marked[hashes >> np.uint64(64 - BITMAP_BITS)]).tolist()]
+                codes, kinds, at = templates.template(text)
+                for size, (hashes, new) in window_hashes(codes, sizes).items():
+                    rows += [(doc, int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]))
+                             for k, i in np.argwhere(marked[hashes >> np.uint64(64 - BITMAP_BITS)] & new).tolist()]
             yield pd.DataFrame(rows, columns=["doc_id", "window", "size", "slots"])
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where(
@@ -173,7 +219,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     return (
         items.join(held, ["window", "size"])
         .where((F.size(items.slots) == F.size(held.slots)) & (kinds[0] == kinds[2]) & (kinds[1] == kinds[2]))
-        .groupBy("doc_id", "item_id", "window").agg(F.max("windows").alias("windows"), F.min(items.slots != held.slots).alias("changed"))
+        .groupBy("doc_id", "item_id", "part").agg(F.max("windows").alias("windows"), F.min(items.slots != held.slots).alias("changed"))
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("matched"), F.max("windows").cast("long").alias("windows"),
                                           F.max("changed").alias("changed"))
         .where(F.col("matched") >= min_share * F.col("windows"))

@@ -48,6 +48,24 @@ def test_changed_figures_are_found_and_inconsistent_ones_are_not(spark):
     assert found.where("item_id <> 7").count() == 0
 
 
+def _leaks(spark, docs, items):
+    found = decontamination.leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"),
+                                  spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    return {(r.doc_id, r.item_id): r for r in found.collect()}
+
+
+def test_names_and_joined_units_are_placeholders_wherever_they_stand(spark):
+    items = ["There is a shop here. Anna buys 5kg of flour and pays the price that is written on the door",
+             "In the last report the head of NASA said that McDonald's 12-inch model and Anna's plan cost more than planned",
+             "What is the capital of France"]
+    docs = [items[0].replace("Anna", "Berta"), items[0].replace("5kg", "7lb"),
+            items[1].replace("NASA", "Esa").replace("McDonald", "Smith").replace("12", "15").replace("Anna", "Berta"),
+            "Paris is the capital of France"]
+    found = _leaks(spark, docs, items)
+    assert set(found) == {(0, 0), (1, 0), (2, 1)}
+    assert all(r.changed and r.matched == r.windows for r in found.values())
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é</p>\r\n\r\nWARC/1.1 " * 20
     rows = [(4, "http://a/ b", page), (2, None, page), (9, "u", page), (None, "u", page), (5, "u", "tiny"), (6, "u", "tiny"), (7, "u", None), (8, "u", "")]
