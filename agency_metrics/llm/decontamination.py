@@ -2,7 +2,9 @@
 
 Texts become templates: numbers, names (capitalised words) and units after a
 number turn into typed placeholders.  A capital at the start of a sentence may
-belong to a name or not, so each text is read both ways.  Windows of template
+belong to a name or not, so each text is read both ways, and a third time
+without names, so that exact copies match under headings and in capitals or
+small letters.  Windows of template
 words are hash-joined between documents and benchmark items, so a question
 whose figures or names were replaced still matches.  To tell a
 re-parameterised question from a text that only has the same shape, the slots
@@ -63,15 +65,16 @@ POSSESSIVE = re.compile(r"['’]s$", re.IGNORECASE)
 NUMBER = re.compile(r"\d(?:[\d.,:/]*\d)?")
 NO_WORD = np.uint64(xxhash.xxh64_intdigest(b"", 1))
 WORD, NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = range(4)
-#: Readings of a text: names have their capital inside a sentence, or anywhere.
-INSIDE_CAPITALS, ALL_CAPITALS = range(2)
+#: Readings of a text: names have their capital inside a sentence, or anywhere, or names are plain words.
+INSIDE_CAPITALS, ALL_CAPITALS, NO_NAMES = range(3)
 
 
 class Templates:
     """Turns texts into arrays of word codes, remembering the tokens it has seen.
 
     A text has a row of codes for each reading: capitals at the start of a
-    sentence belong to plain words, or to names like all others.
+    sentence belong to plain words, or to names like all others, or no word is
+    a name at all.
     """
 
     def __init__(self) -> None:
@@ -117,7 +120,7 @@ class Templates:
         after_number = np.append(False, kinds[:-1] == NUMBER_SLOT)[:len(at)]
         kinds[(kinds == UNIT_SLOT) & ~after_number] = WORD
         inside = np.where((kinds == NAME_SLOT) & (starts | ~self.titled[at]), WORD, kinds)
-        kinds = np.stack([inside, kinds])
+        kinds = np.stack([inside, kinds, np.where(kinds == NAME_SLOT, WORD, kinds)])
         full = self.codes[at] != NO_WORD
         return np.where(kinds == WORD, self.codes[at], kinds)[:, full], kinds[:, full], at[full]
 

@@ -66,6 +66,13 @@ def test_names_and_joined_units_are_placeholders_wherever_they_stand(spark):
     assert all(r.changed and r.matched == r.windows for r in found.values())
 
 
+def test_copies_match_whatever_their_capitals(spark):
+    items = ["Name Anna Karenina Author Leo Tolstoy", "Which river flows past the old town of Berta"]
+    docs = [f"Question 3\n{items[0]}", f"Question 4\n{items[1]}", items[1].lower(), items[1].upper()]
+    found = _leaks(spark, docs, items)
+    assert set(found) == {(0, 0), (1, 1), (2, 1), (3, 1)} and not any(r.changed for r in found.values())
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é</p>\r\n\r\nWARC/1.1 " * 20
     rows = [(4, "http://a/ b", page), (2, None, page), (9, "u", page), (None, "u", page), (5, "u", "tiny"), (6, "u", "tiny"), (7, "u", None), (8, "u", "")]
