@@ -10,7 +10,9 @@ whose figures or names were replaced still matches.  To tell a
 re-parameterised question from a text that only has the same shape, the slots
 must be consistent: within a window, equal values of the item stand for equal
 values of the document, and different ones for different ones.  An item
-counts as leaked into a document when enough of its windows match.
+counts as leaked into a document when enough of its windows match, or when the
+document repeats a passage of two windows' length word for word, however long
+the item is.
 
 A bitmap of fixed size holds the benchmark's window hashes, so documents emit
 only windows that may match, whatever the number of items.
@@ -142,10 +144,18 @@ def window_hashes(codes: np.ndarray, sizes: Iterable[int]) -> dict[int, tuple[np
     return found
 
 
+def passage_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
+    """A hash of every passage of two windows' length, from those of the windows."""
+    plain = hashes[NO_NAMES]
+    joined = plain[:-window] * BASE + plain[window:]
+    return (joined ^ joined >> np.uint64(29)) * BASE
+
+
 def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """``item_id, part, window, size, slots, windows`` (how many the item has) for each window and reading of every item.
 
-    Readings of one window share ``part``.  Where most words would be names,
+    Readings of one window share ``part``; passages of two windows' length have
+    none.  Where most words would be names,
     as in a title, only capitals inside a sentence count as names: such a
     template would fit any other title.
     """
@@ -165,7 +175,9 @@ def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str =
                 rows += [(item, parts[i], int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]), n)
                          for k, i in np.argwhere(new).tolist()
                          if k != ALL_CAPITALS or 2 * np.count_nonzero(kinds[k, i:i + size] == WORD) >= size]
-            yield pd.DataFrame(rows, columns=["item_id", "part", "window", "size", "slots", "windows"])
+                rows += [(item, None, h, 2 * window, templates.slots(kinds[NO_NAMES, i:i + 2 * window], at[i:i + 2 * window]), n)
+                         for i, h in enumerate(passage_hashes(hashes, window).view(np.int64).tolist())]
+            yield pd.DataFrame(rows, columns=["item_id", "part", "window", "size", "slots", "windows"]).astype({"part": "Int64"})
 
     items = benchmark.select(F.col(id_col).cast("bigint").alias("item_id"), F.col(text_col).alias("text")).where(
         "item_id is not null and text is not null")
@@ -189,23 +201,30 @@ def _bitmap(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
     return bits, sorted({s for part in parts for s in part.sizes})
 
 
-def possible_windows(docs: DataFrame, bits: np.ndarray, sizes: list[int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, window, size, slots`` of document windows whose bit is set."""
+def possible_windows(docs: DataFrame, bits: np.ndarray, sizes: list[int], id_col: str = "doc_id", text_col: str = "text",
+                     window: int = WINDOW) -> DataFrame:
+    """``doc_id, window, size, slots`` of document windows and passages whose bit is set."""
+    passage = 2 * window
 
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def matching(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         templates, marked = Templates(), np.unpackbits(bits).view(bool)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 codes, kinds, at = templates.template(text)
-                for size, (hashes, new) in window_hashes(codes, sizes).items():
+                found = window_hashes(codes, [s for s in sizes if s <= window])
+                if passage in sizes:
+                    hashes = passage_hashes(found[window][0], window)
+                    rows += [(doc, int(hashes[i].view(np.int64)), passage, templates.slots(kinds[NO_NAMES, i:i + passage], at[i:i + passage]))
+                             for i in np.flatnonzero(marked[hashes >> np.uint64(64 - BITMAP_BITS)]).tolist()]
+                for size, (hashes, new) in found.items():
                     rows += [(doc, int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]))
                              for k, i in np.argwhere(marked[hashes >> np.uint64(64 - BITMAP_BITS)] & new).tolist()]
             yield pd.DataFrame(rows, columns=["doc_id", "window", "size", "slots"])
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where(
         "doc_id is not null and text is not null")
-    return texts.mapInPandas(found, "doc_id bigint, window bigint, size int, slots array<string>").distinct()
+    return texts.mapInPandas(matching, "doc_id bigint, window bigint, size int, slots array<string>").distinct()
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -216,16 +235,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     ``changed`` tells whether a number, name or unit differs from the item's.
     """
     items = item_windows(benchmark, item_id_col, item_text_col, window)
-    held = possible_windows(docs, *_bitmap(items), id_col, text_col)
+    held = possible_windows(docs, *_bitmap(items), id_col, text_col, window)
     pairs = F.arrays_zip(items.slots.alias("x"), held.slots.alias("y"))
     kinds = [F.size(F.array_distinct(x)) for x in (items.slots, held.slots, pairs)]
     return (
         items.join(held, ["window", "size"])
         .where((F.size(items.slots) == F.size(held.slots)) & (kinds[0] == kinds[2]) & (kinds[1] == kinds[2]))
+        .where(F.col("part").isNotNull() | (items.slots == held.slots))
         .groupBy("doc_id", "item_id", "part").agg(F.max("windows").alias("windows"), F.min(items.slots != held.slots).alias("changed"))
-        .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("matched"), F.max("windows").cast("long").alias("windows"),
-                                          F.max("changed").alias("changed"))
-        .where(F.col("matched") >= min_share * F.col("windows"))
+        .groupBy("doc_id", "item_id").agg(F.count("part").alias("matched"), F.max("windows").cast("long").alias("windows"),
+                                          F.max("changed").alias("changed"), F.max(F.col("part").isNull()).alias("passage"))
+        .where((F.col("matched") >= min_share * F.col("windows")) | F.col("passage")).drop("passage")
     )
 
 

@@ -73,6 +73,14 @@ def test_copies_match_whatever_their_capitals(spark):
     assert set(found) == {(0, 0), (1, 1), (2, 1), (3, 1)} and not any(r.changed for r in found.values())
 
 
+def test_long_passages_of_long_items_are_found(spark):
+    words = [f"word{'abcdefghij'[i // 10]}{'klmnopqrst'[i % 10]}" for i in range(59)]
+    words[36] = "12"
+    item, part = " ".join(words), " ".join(words[20:53])
+    found = _leaks(spark, [f"before {part} after", part.replace("12", "13"), " ".join(words[20:35])], [item])
+    assert set(found) == {(0, 0)} and found[0, 0].matched == 24 and found[0, 0].windows == 50
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é</p>\r\n\r\nWARC/1.1 " * 20
     rows = [(4, "http://a/ b", page), (2, None, page), (9, "u", page), (None, "u", page), (5, "u", "tiny"), (6, "u", "tiny"), (7, "u", None), (8, "u", "")]
