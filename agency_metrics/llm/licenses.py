@@ -19,11 +19,18 @@ from pyspark.sql import functions as F
 
 from agency_metrics.sources.tables import read_table
 
-#: Known licence sentences, normalised, and their identifiers.
+GPL_GRANT = "you can redistribute it and or modify it under the terms of the gnu general public license"
+FOUNDATION = "as published by the free software foundation"
+OR_LATER = "of the license or at your option any later version"
+CREATIVE_COMMONS = {"by": "attribution", "by sa": "attribution sharealike", "by nc": "attribution noncommercial", "by nd": "attribution noderivatives"}
+
+#: Known licence sentences, normalised, and their identifiers.  They stand as they are cut: a colon or semicolon ends one.
 SENTENCES = {
     "licensed under the apache license version 2 0": "apache-2-notice",
+    "licensed under the apache license version 2 0 the license": "apache-2-notice",
     "you may not use this file except in compliance with the license": "apache-compliance",
     "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache-as-is",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "apache-as-is",
     "released under the mit license": "mit-notice",
     "licensed under the mit license": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
@@ -33,13 +40,20 @@ SENTENCES = {
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
     "this work is licensed under the gnu general public license version 2": "gpl-2-notice",
     "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-grant",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-grant",
+    f"{GPL_GRANT} {FOUNDATION}": "gpl-grant",
+    **{f"{start}{GPL_GRANT} {FOUNDATION} either version {v} {OR_LATER}": f"gpl-{v}-grant"
+       for v in (2, 3) for start in ("", "this program is free software ")},
+    **{f"either version {v} {OR_LATER}": f"version-{v}-or-later" for v in (2, 3)},
+    **{f"{GPL_GRANT} {terms}": f"gpl-{v}-notice"
+       for v in (2, 3) for terms in (f"version {v} {FOUNDATION}", f"{FOUNDATION} version {v} of the license")},
+    **{f"version {v} of the license": f"version-{v}" for v in (2, 3)},
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-notice",
     "licensed under cc by 4 0": "cc-by-notice",
     "licensed under cc by sa 4 0": "cc-by-sa-notice",
     "licensed under cc by nc 4 0": "cc-by-nc-notice",
     "licensed under cc by nd 4 0": "cc-by-nd-notice",
+    **{f"this work is licensed under {name}": f"cc-{short.replace(' ', '-')}-notice" for short, long in CREATIVE_COMMONS.items()
+       for name in (f"cc {short} 4 0", *(f"{article} creative commons {long} 4 0 international license" for article in ("a", "the")))},
     "this is free and unencumbered software released into the public domain": "unlicense-notice",
     "all rights reserved": "rights-reserved",
 }
@@ -55,8 +69,12 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("GPL-2.0-or-later", ["gpl-2-grant"]),
     ("GPL-3.0-or-later", ["gpl-3-grant"]),
+    ("GPL-2.0-or-later", ["gpl-grant", "version-2-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-grant", "version-3-or-later"]),
     ("GPL-2.0-only", ["gpl-2-notice"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
+    ("GPL-2.0-only", ["gpl-grant", "version-2"]),
+    ("GPL-3.0-only", ["gpl-grant", "version-3"]),
     ("MPL-2.0", ["mpl-2-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-ND-4.0", ["cc-by-nd-notice"]),
@@ -68,8 +86,9 @@ RULES = [
 
 #: Every known sentence holds one of these.
 LICENCE_WORDS = "(?i)licen[sc]e|permi(ssion|tted)|rights reserved|redistribut|public domain|copyright"
-#: A sentence ends at a stop before white space or at a blank line; notices also stand on lines of their own.
-SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n\s*\n"
+#: A sentence ends at a stop before white space, but for "v. 2.0", or at a line without words, also within a comment;
+#: notices also stand on lines of their own.
+SENTENCE_END = r"(?<!\b[vV])[.!?:;]+(?=\s|$)|\n[^\w\n]*\n"
 
 
 def sentence_ids(text: Column) -> Column:

@@ -35,6 +35,68 @@ def test_licences_by_ordered_sentences(spark):
     assert found[-1].sentences == ["rights-reserved", "apache-2-notice"]
 
 
+GPL = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} {2}."""
+LATER = "either version {} of the License, or\n(at your option) any later version"
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+"""
+NOTICES = [
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""),
+    ("GPL-2.0-or-later", GPL.format(";", ";", LATER.format(2))),
+    ("GPL-3.0-or-later", GPL.format(":", ",", LATER.format(3))),
+    ("GPL-2.0-only", GPL.format(";", ";", "version 2 of the License")),
+    ("GPL-3.0-only", GPL.format(":", ",", "version 3 of the License")),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without
+specific prior written permission."""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under CC BY-ND 4.0. To view a copy of this license, visit the site."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("All rights reserved", "Copyright 2020 A. All rights reserved."),
+]
+
+
+def test_every_licence_is_known_by_its_notice(spark):
+    assert {name for name, _ in NOTICES} == {name for name, _ in licenses.RULES}
+    comment = lambda text: "/*\n * Copyright 2020 A\n *\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.split("\n")) + " */\ncode"
+    rows = [(name, form) for name, text in NOTICES for form in (text, comment(text))]
+    found = licenses.licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.licence) for r in found] == [(name, name) for name, _ in rows]
+
+
 def test_changed_figures_are_found_and_inconsistent_ones_are_not(spark):
     item = "A farmer called Anna sells 12 eggs and then 12 apples a day but keeps 5 of them for the market of the next town"
     same = item.replace("12", "30").replace("5", "7").replace("Anna", "Berta")
