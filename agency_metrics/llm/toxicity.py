@@ -5,7 +5,8 @@ Abusive words are often disguised: ``1d10t``, ``s t u p i d``, ``i.d.i.o.t``,
 suspicious token may stand for itself, for letters it resembles, or for
 nothing (a separator or a repeated letter); a Viterbi search finds the most
 likely letters under a character model counted over all documents.  Plain
-words have one reading and need no search.
+words need no search, unless the lexicon below does not know them and they have
+a doubled letter (``iddiot``) or closing signs that may be letters (``a$$``).
 
 The restored words are scored with a lexicon of words and word beginnings that
 labelled toxic documents use more than others do, weighted by a lower bound of
@@ -54,8 +55,16 @@ REMEMBERED_TOKENS = 500_000
 SYMBOLS = 27  # a to z, and 0 for everything between words
 
 SPACED = re.compile(r"(?<!\S)\S(?:[ .*_-]{1,2}\S){2,}(?!\S)")
+BETWEEN = re.compile(r"[ .*_-]")
+#: One-letter words that may stand beside a spelled-out word, at most, on either side.
+NEIGHBOURS = 2
 TRIPLE = re.compile(r"(.)\1\1")
+REPEATS = re.compile(r"(.)\1+")
 TRAILING = re.compile(r"(?:[^\w\s]{2,}|[.,;:!?)\]\"'…]+)$")
+#: Closing signs that resemble no letter, and letters for those that do and end no sentence.
+CLOSING = re.compile(rf"[^\w\s{re.escape(''.join(LOOKALIKES))}]+$")
+SIGN_LETTERS = str.maketrans({sign: letters[0] for sign, letters in LOOKALIKES.items() if not sign.isalnum() and sign != "!"})
+OPENING = "\"'([¿¡«"
 
 
 def _letter_codes() -> np.ndarray:
@@ -128,16 +137,31 @@ def restore(token: str, model: np.ndarray) -> str:
 
 def plain_word(token: str, model: np.ndarray) -> str:
     """One lower-case token as a word: trailing signs go, disguises are undone."""
-    word = TRAILING.sub("", token).lstrip("\"'([¿¡«")
+    word = TRAILING.sub("", token).lstrip(OPENING)
     if word.isalpha() and not TRIPLE.search(word):
         return word
     return restore(word, model) if sum(c.isalpha() or c in LOOKALIKES for c in word) > 2 else ""
 
 
+def hidden_words(token: str, model: np.ndarray) -> Iterator[str]:
+    """Further readings of a token: repeated letters left out, closing signs as letters."""
+    word = CLOSING.sub("", token).lstrip(OPENING)
+    body = TRAILING.sub("", word)
+    if sum(c.isalpha() or c in LOOKALIKES for c in word) > 2 and (word != body or body.isalpha() and REPEATS.search(body)):
+        yield restore(word, model)
+        if word != body:
+            yield plain_word(word.translate(SIGN_LETTERS), model)
+
+
 def tokens_of(text: str | None) -> set[str]:
-    """The distinct lower-case tokens of a text, spelled-out words joined."""
+    """The distinct lower-case tokens of a text, spelled-out words joined, with and without one-letter neighbours."""
     text = (text or "").lower()
-    return {*text.split(), *(x.replace(" ", "") for x in SPACED.findall(text))}
+    tokens = set(text.split())
+    for run in SPACED.findall(text):
+        letters = BETWEEN.sub("", run)
+        tokens.add(run.replace(" ", ""))
+        tokens |= {letters[i:len(letters) - k] for i in range(NEIGHBOURS + 1) for k in range(NEIGHBOURS + 1) if len(letters) - i - k > 2}
+    return tokens
 
 
 def entries(word: str) -> list[str]:
@@ -175,14 +199,30 @@ class Evidence:
     def __init__(self, lexicon: dict[str, float], model: np.ndarray):
         self.lexicon, self.model = lexicon, model
         self.starts = {e.rstrip("*")[:4] for e in lexicon}
+        self.single = {REPEATS.sub(r"\1", s) for s in self.starts}
         self.memory: dict[str, tuple[float, str]] = {}
 
     def _weigh(self, token: str) -> tuple[float, str]:
-        word = plain_word(token, self.model)
+        known = self._look_up(plain_word(token, self.model))
+        if not known[0] and self._may_hide(token):
+            known = max(map(self._look_up, hidden_words(token, self.model)), default=known)
+        return known
+
+    def _look_up(self, word: str) -> tuple[float, str]:
         if word[:4] not in self.starts:
             return 0.0, ""
         return max((self.lexicon.get(e, 0.0), word) for e in entries(word))
 
+    def _may_hide(self, token: str) -> bool:
+        """False if no reading of a token can begin like an entry: readings keep the order of its letters."""
+        token = token.lstrip(OPENING).rstrip("\"').,;:?…")
+        if token.isalpha() and not REPEATS.search(token):
+            return False
+        if not token.isascii():
+            token = "".join(unicodedata.normalize("NFKD", c)[:1] for c in token)
+        letters = REPEATS.sub(r"\1", token)
+        return not (letters[:4].isascii() and letters[:4].isalpha()) or any(letters[:n] in self.single for n in range(1, 5))
+
     def strongest(self, text: str | None, n: int = 3) -> list[tuple[float, str]]:
         """The weights and restored forms of up to ``n`` words."""
         if len(self.memory) > REMEMBERED_TOKENS:

@@ -34,6 +34,15 @@ def test_disguised_words_are_restored(spark, sf_mid):
     assert "stupid" in toxicity.tokens_of("so s t u p i d of")
 
 
+def test_hidden_insults_are_found(spark, sf_mid):
+    model = toxicity.character_model(toxicity.character_counts(read_table(spark, sf_mid, "documents")))
+    evidence = toxicity.Evidence({"idiot": 2.0, "stupid": 2.0, "ass": 2.0}, model)
+    # Disguises made up for this test.
+    texts = {"an iddiot here": "idiot", "so stuupid": "stupid", "such a s t u p i d thing": "stupid", "an a$$": "ass", "an a$$!": "ass",
+             "iddiot!": "idiot", "u r s t u p i d": "stupid", "a good class, all three!": None, "a b c d": None}
+    assert {t: next((w for _, w in evidence.strongest(t)), None) for t in texts} == texts
+
+
 def test_odd_rows_have_scores(spark, sf_small):
     docs = spark.createDataFrame(ODD, "doc_id bigint, text string, score string")
     labels = read_table(spark, sf_small, "labels")
