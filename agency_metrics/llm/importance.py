@@ -90,7 +90,7 @@ def run_crcs(text: str | None, run_words: int = RUN_WORDS) -> tuple[int, np.ndar
     crc = 0
     ends = np.array([crc := zlib.crc32(word, zlib.crc32(b" ", crc)) for word in words], dtype=np.uint32)
     starts = shifted(np.append(np.uint32(0), ends[:-1]), np.ones(len(words), dtype=np.int64)) ^ GAP
-    upto = np.cumsum([len(word) + 1 for word in words])  # bytes read at the end of each word
+    upto = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1)  # bytes read at the end of each word
     begun = np.append(0, upto[:-1]) + 1
     runs = [ends[n:] ^ shifted(starts[:len(words) - n], upto[n:] - begun[:len(words) - n]) for n in range(min(run_words, len(words)))]
     return len(words), np.concatenate(runs)
