@@ -24,7 +24,7 @@ import heapq
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -46,17 +46,19 @@ LOOKALIKE, SEPARATOR, REPEATED, UNKNOWN = -1.5, -0.7, -2.0, -4.0
 #: Rows to learn from, at most, and the folds of the ids: 0 is held out, 1 fits the logistic regression.
 MAX_TRAINING_ROWS = 20_000
 FOLDS = 5
-#: Entries of the lexicon, at most; the lowest weight of an entry; the lengths of word beginnings.
-MAX_LEXICON = 50_000
+#: The lowest weight of an entry of the lexicon; the lengths of word beginnings.
 LEAST_WEIGHT = 1.0
 BEGINNINGS = range(4, 9)
 
 REMEMBERED_TOKENS = 500_000
 SYMBOLS = 27  # a to z, and 0 for everything between words
+#: Characters counted at once, which bounds a task's memory.
+SLICE = 1 << 20
 
 SPACED = re.compile(r"(?<!\S)\S(?:[ .*_-]{1,2}\S){2,}(?!\S)")
 BETWEEN = re.compile(r"[ .*_-]")
-#: One-letter words that may stand beside a spelled-out word, at most, on either side.
+#: One-letter words left out on either side of a spelled-out word; with more of them only words of four letters and up
+#: are looked for, since shorter ones also stand inside other spelled-out words.
 NEIGHBOURS = 2
 TRIPLE = re.compile(r"(.)\1\1")
 REPEATS = re.compile(r"(.)\1+")
@@ -76,15 +78,29 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
+def slices(texts: Iterable[str], size: int = SLICE) -> Iterator[str]:
+    """All texts as one, with gaps that no sequence of four bridges, in slices that share every sequence once."""
+    waiting, length = ["    "], 4
+    for text in texts:
+        for start in range(0, len(text), size):
+            waiting.append(text[start:start + size])
+            length += len(waiting[-1])
+            if length >= size:
+                part = "".join(waiting)
+                yield part
+                waiting, length = [part[-3:]], 3
+        waiting.append("    ")
+        length += 4
+    yield "".join(waiting)
+
+
 def character_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``gram, n``: how often each sequence of four letters or word gaps occurs in all documents."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, total = _letter_codes(), np.zeros(SYMBOLS**4, dtype=np.int64)
-        for batch in batches:
-            # The texts of a batch as one, with gaps that no sequence of four bridges.
-            joined = "    ".join(["", *batch["text"], ""]).lower().encode("latin-1", "replace")
-            c = codes[np.frombuffer(joined, dtype=np.uint8)]
+        for part in slices(text for batch in batches for text in batch["text"]):
+            c = codes[np.frombuffer(part.lower().encode("latin-1", "replace"), dtype=np.uint8)]
             total += np.bincount(((c[:-3] * SYMBOLS + c[1:-2]) * SYMBOLS + c[2:-1]) * SYMBOLS + c[3:], minlength=len(total))
         found = np.flatnonzero(total)
         yield pd.DataFrame({"gram": found, "n": total[found]})
@@ -190,7 +206,7 @@ def learn_lexicon(texts: DataFrame, model: np.ndarray) -> dict[str, float]:
     odds = F.log((F.col("toxic") + 0.5) / (total.toxic + 1)) - F.log((F.col("clean") + 0.5) / (total.clean + 1))
     doubt = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     best = counts.where("entry <> ''").select("entry", (odds - doubt).alias("weight")).where(F.col("weight") > LEAST_WEIGHT)
-    return {r.entry: r.weight for r in best.orderBy(F.desc("weight"), "entry").limit(MAX_LEXICON).collect()}
+    return {r.entry: r.weight for r in best.collect()}  # as many as the labelled sample has, at most
 
 
 class Evidence:
@@ -200,6 +216,7 @@ class Evidence:
         self.lexicon, self.model = lexicon, model
         self.starts = {e.rstrip("*")[:4] for e in lexicon}
         self.single = {REPEATS.sub(r"\1", s) for s in self.starts}
+        self.lengths = sorted({len(e) for e in lexicon if len(e) > 3})
         self.memory: dict[str, tuple[float, str]] = {}
 
     def _weigh(self, token: str) -> tuple[float, str]:
@@ -223,6 +240,13 @@ class Evidence:
         letters = REPEATS.sub(r"\1", token)
         return not (letters[:4].isascii() and letters[:4].isalpha()) or any(letters[:n] in self.single for n in range(1, 5))
 
+    def _inside(self, run: str) -> Iterator[tuple[float, str]]:
+        """Words of four letters and up within a run of single letters, wherever they stand."""
+        letters = plain_word(BETWEEN.sub("", run), self.model)
+        for i in range(len(letters) - 3):
+            if letters[i:i + 4] in self.starts:
+                yield max((self._look_up(letters[i:i + n]) for n in self.lengths), default=(0.0, ""))
+
     def strongest(self, text: str | None, n: int = 3) -> list[tuple[float, str]]:
         """The weights and restored forms of up to ``n`` words."""
         if len(self.memory) > REMEMBERED_TOKENS:
@@ -234,6 +258,8 @@ class Evidence:
                 known = memory[token] = self._weigh(token)
             if known[0]:
                 found[known[1]] = known[0]
+        for run in SPACED.findall((text or "").lower()):
+            found |= {word: weight for weight, word in self._inside(run) if weight}
         return heapq.nlargest(n, ((weight, word) for word, weight in found.items()))
 
 

@@ -39,7 +39,8 @@ def test_hidden_insults_are_found(spark, sf_mid):
     evidence = toxicity.Evidence({"idiot": 2.0, "stupid": 2.0, "ass": 2.0}, model)
     # Disguises made up for this test.
     texts = {"an iddiot here": "idiot", "so stuupid": "stupid", "such a s t u p i d thing": "stupid", "an a$$": "ass", "an a$$!": "ass",
-             "iddiot!": "idiot", "u r s t u p i d": "stupid", "a good class, all three!": None, "a b c d": None}
+             "iddiot!": "idiot", "u r s t u p i d": "stupid", "a good class, all three!": None, "r u a b s t u p i d i o t y": "stupid",
+             "t h i s c l a s s": None, "a b c d": None}
     assert {t: next((w for _, w in evidence.strongest(t)), None) for t in texts} == texts
 
 
@@ -54,3 +55,11 @@ def test_odd_rows_have_scores(spark, sf_small):
     names = [r[0] for r in docs.select(language_id.language(F.col("text"), learned)["language"]).collect()]
     assert names[:3] == ["und"] * 3 and names[3] == names[4] != "und"
     assert docs.limit(0).select(language_id.language(F.col("text"), None)).count() == 0
+
+
+def test_characters_are_counted_in_small_slices():
+    texts = ["abcd", "", "x" * 50, "ab cd" * 9, "e"]
+    sequences = lambda parts: sorted(p[i:i + 4] for p in parts for i in range(len(p) - 3))
+    whole = "    " + "".join(t + "    " for t in texts)
+    assert sequences(toxicity.slices(texts, 7)) == sequences(toxicity.slices(texts)) == sequences([whole])
+    assert max(map(len, toxicity.slices(texts, 7))) < 3 * 7
