@@ -23,6 +23,7 @@ from agency_metrics.functions.text import (
     recode_direct,
     safe_branch_name,
     strip_load_marker,
+    strip_name,
     strip_space,
 )
 
@@ -49,5 +50,6 @@ __all__ = [
     "reset_policy_count",
     "safe_branch_name",
     "strip_load_marker",
+    "strip_name",
     "strip_space",
 ]

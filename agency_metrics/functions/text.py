@@ -119,8 +119,8 @@ def placeholder_to_null(c: Column | str, placeholders: Iterable[str] = defaults.
     return F.when(~c.isin(*placeholders), c)
 
 
-def strip_space(c: Column | str) -> Column:
-    """Surrounding white space removed; NULL stays NULL."""
+def strip_name(c: Column | str) -> Column:
+    """A name without surrounding white space of any script; NULL stays NULL."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
@@ -128,7 +128,7 @@ def clean_text(c: Column | str) -> Column:
     """NULL or exactly ``nan`` becomes ``''``; then surrounding white space is removed."""
     c = _col(c).cast("string")
     base = F.when(c.isNull() | (c == "nan"), F.lit("")).otherwise(c)
-    return strip_space(base)
+    return strip_name(base)
 
 
 def normalize_segment(c: Column | str) -> Column:

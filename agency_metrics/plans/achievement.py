@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agency_metrics import defaults
-from agency_metrics.functions.text import strip_space
+from agency_metrics.functions.text import strip_name
 from agency_metrics.operators.filters import counted_sales
 from agency_metrics.plans.profiles import drop_repeated_loads
 from agency_metrics.sources.tables import read_table
@@ -29,11 +29,11 @@ def achievement(txn: DataFrame, report: DataFrame, start: dt.date = defaults.ROL
     A pair without sales has achieved 0; one without a target has neither
     variance nor percentage, and a target of 0 has no percentage.
     """
-    branch = strip_space("d_branch").alias("d_branch")
+    branch = strip_name("d_branch").alias("d_branch")
     premium = lambda kind: F.when(F.col("biz_type") == kind, F.col("gross_premium"))
     sold = drop_repeated_loads(counted_sales(txn.select(*TXN_COLUMNS), start, end)).select(
-        branch, F.upper(strip_space("segment")).alias("lob"), premium("N").alias("fresh"), premium("R").alias("renewals"))
-    known = report.select(branch, F.upper(strip_space("lob")).alias("lob"), "py_achieved", "target")
+        branch, F.upper(strip_name("segment")).alias("lob"), premium("N").alias("fresh"), premium("R").alias("renewals"))
+    known = report.select(branch, F.upper(strip_name("lob")).alias("lob"), "py_achieved", "target")
     sums = sold.unionByName(known, allowMissingColumns=True).groupBy("d_branch", "lob").agg(
         F.coalesce(F.sum("fresh"), F.lit(0)).alias("fresh"), F.coalesce(F.sum("renewals"), F.lit(0)).alias("renewals"),
         F.max("py_achieved").alias("py_achieved"), F.max("target").alias("target"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agency_metrics.functions.text import strip_space
+from agency_metrics.functions.text import strip_name
 from agency_metrics.plans.expenses import CONFORMED_BY_FILE_SQL, conform
 from agency_metrics.plans.profiles import drop_repeated_loads
 from agency_metrics.sources.tables import read_table
@@ -21,7 +21,7 @@ AMOUNTS = ("gross_premium", "payin", "payout", "salary", "expenses")
 
 
 def _keys(branch: str, month: str) -> list[Column]:
-    name = F.upper(strip_space(branch))
+    name = F.upper(strip_name(branch))
     return [F.when(name != "", name).alias("branch"), F.trunc(month, "month").alias("month_start")]
 
 

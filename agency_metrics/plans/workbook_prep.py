@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from agency_metrics.plans.policy_prep import FILE, accepted_rows, ingest_status, load_date_of, normalize_missing, prepare
 from agency_metrics.session import new_work_dir
 from agency_metrics.sources.tables import simple_schema
-from agency_metrics.sources.workbooks import read_workbooks, workbook_schema
+from agency_metrics.sources.workbooks import read_workbooks, workbook_rows, workbook_schema
 from agency_metrics.sources.writers import write_partitioned
 
 EXPORT_SCHEMA = simple_schema(
@@ -33,7 +33,7 @@ def workbook_batch_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``row_no`` comes from the sheet's ``row_no`` column, else the sheet row;
     ``exported_at`` text is read as UTC.
     """
-    rows = decoded.where(F.col("error").isNull())
+    rows = workbook_rows(decoded)
     exported = F.coalesce(*[F.try_to_timestamp(F.concat("exported_at", F.lit("Z")), F.lit(f)) for f in ("yyyy-MM-dd HH:mm:ssX", "yyyy-MM-ddX")])
     typed = rows.select(
         FILE,

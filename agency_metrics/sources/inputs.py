@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 from agency_metrics import defaults
 from agency_metrics.functions.numbers import decimal_or_null
 from agency_metrics.functions.text import missing_to_null
+from agency_metrics.session import checkpoint_root
 from agency_metrics.sources.workbooks import read_workbooks, workbook_header_names, workbook_rows
 
 FORMATS = ("parquet", "csv", "xlsx")
@@ -69,7 +70,8 @@ def read_workbook_text(
     With ``origin``, rows keep the workbook name (``source_file``) and the sheet
     row (``row_no``, unless the sheet has a column of that name).
     """
-    rows = workbook_rows(read_workbooks(spark, path, columns))
+    checkpoint_root(spark)
+    rows = workbook_rows(read_workbooks(spark, path, columns).checkpoint())
     if origin and "row_no" not in columns:
         rows = rows.withColumnRenamed("sheet_row", "row_no")
     else:

@@ -3,8 +3,11 @@
 A folder of workbooks is read with the ``binaryFile`` source, so files are
 spread over tasks and decoded where they land; a workbook cannot be split, so
 parallelism comes from the number of files.  Only the first sheet is read,
-row 1 being the header.  A file that fails to decode yields one status row
-with its error instead of failing the job.
+row 1 being the header.  Rows leave the task while the sheet is being decoded,
+so its memory holds the packed file, the texts the workbook shares between
+cells, and one batch of rows.  A file that fails to decode yields a row with
+its error instead of failing the job; rows decoded before the failure are left
+out when the rows are read, so a broken workbook gives none.
 
 Cell text follows the Office Open XML conventions: strings are inline or
 shared strings, and characters XML cannot carry are written ``_xHHHH_``.  A
@@ -21,9 +24,9 @@ import re
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
+from typing import IO
 from xml.etree import ElementTree as ET
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -127,68 +130,73 @@ def date_text(days: str, from_1904: bool = False) -> str:
     return moment.isoformat(" ").removesuffix(" 00:00:00")
 
 
+def _children(xml: IO[bytes], parent_tag: str, tag: str) -> Iterator[tuple[ET.Element, ET.Element]]:
+    """Each ``tag`` element with its parent, as soon as it is read; clearing the parent frees what has been read."""
+    parent = None
+    for event, node in ET.iterparse(xml, events=("start", "end")):
+        name = node.tag.rsplit("}", 1)[-1]
+        if event == "start" and name == parent_tag:
+            parent = node
+        elif event == "end" and name == tag and parent is not None:
+            yield parent, node
+
+
+def _cell_text(node: ET.Element, shared: list[str], dates: list[bool], from_1904: bool) -> str | None:
+    kind = node.get("t", "n")
+    if kind == "inlineStr":
+        is_node = node.find(f"{{{_NS}}}is")
+        return _text_of(is_node) if is_node is not None else None
+    v = node.find(f"{{{_NS}}}v")
+    raw = v.text if v is not None else None
+    if raw is None:
+        return None
+    if kind == "s":
+        return shared[int(raw)]
+    if kind == "b":
+        return "TRUE" if raw == "1" else "FALSE"
+    if kind == "d":
+        return raw.replace("T", " ").removesuffix(" 00:00:00")
+    if kind == "n" and dates and dates[int(node.get("s", 0))]:
+        return date_text(raw, from_1904)
+    return _unescape(raw)
+
+
 def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """Rows of the first sheet as (sheet row number, cell texts); empty cells are None."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared: list[str] = []
     if "xl/sharedStrings.xml" in zf.namelist():
-        root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in root.iter(f"{{{_NS}}}si")]
+        with zf.open("xl/sharedStrings.xml") as strings:
+            for parent, node in _children(strings, "sst", "si"):
+                shared.append(_text_of(node))
+                parent.clear()
     dates, from_1904 = _date_styles(zf), _counts_from_1904(zf)
     with zf.open(_first_sheet_path(zf)) as sheet:
-        row_no, cells = 0, {}
-        for event, node in ET.iterparse(sheet, events=("start", "end")):
-            tag = node.tag.rsplit("}", 1)[-1]
-            if event == "start" and tag == "row":
-                row_no = int(node.get("r") or row_no + 1)
-                cells = {}
-            elif event == "end" and tag == "c":
-                ref, kind = node.get("r"), node.get("t", "n")
-                index = _column_index(ref) if ref else len(cells)
-                if kind == "inlineStr":
-                    is_node = node.find(f"{{{_NS}}}is")
-                    value = _text_of(is_node) if is_node is not None else None
-                else:
-                    v = node.find(f"{{{_NS}}}v")
-                    raw = v.text if v is not None else None
-                    if raw is None:
-                        value = None
-                    elif kind == "s":
-                        value = shared[int(raw)]
-                    elif kind == "b":
-                        value = "TRUE" if raw == "1" else "FALSE"
-                    elif kind == "d":
-                        value = raw.replace("T", " ").removesuffix(" 00:00:00")
-                    elif kind == "n" and dates and dates[int(node.get("s", 0))]:
-                        value = date_text(raw, from_1904)
-                    else:
-                        value = _unescape(raw)
+        row_no = 0
+        for rows, row in _children(sheet, "sheetData", "row"):
+            row_no = int(row.get("r") or row_no + 1)
+            cells: dict[int, str] = {}
+            for place, cell in enumerate(row.iterfind(f"{{{_NS}}}c")):
+                value = _cell_text(cell, shared, dates, from_1904)
                 if value is not None:
-                    cells[index] = value
-                node.clear()
-            elif event == "end" and tag == "row":
-                if cells:
-                    width = max(cells) + 1
-                    yield row_no, [cells.get(i) for i in range(width)]
-                node.clear()
+                    cells[_column_index(cell.get("r")) if cell.get("r") else place] = value
+            rows.clear()
+            if cells:
+                yield row_no, [cells.get(i) for i in range(max(cells) + 1)]
 
 
 def workbook_schema(columns: Sequence[str]) -> StructType:
-    """Schema of decoded rows: file, sheet row, one text column per header, error."""
+    """Schema of decoded rows: location, file, sheet row, one text column per header, error."""
     return StructType(
-        [StructField("source_file", StringType()), StructField("sheet_row", IntegerType())]
+        [StructField("workbook_path", StringType()), StructField("source_file", StringType()), StructField("sheet_row", IntegerType())]
         + [StructField(c, StringType()) for c in columns]
         + [StructField("error", StringType())]
     )
 
 
-def _decode_file(name: str, content: bytes, columns: Sequence[str], schema: pa.Schema) -> list[pa.RecordBatch]:
-    """The rows of one workbook, or one row with the error if any part of it cannot be read."""
-
-    def batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
-
-    done: list[pa.RecordBatch] = []
+def _decode_file(path: str, content: bytes, columns: Sequence[str]) -> Iterator[list[tuple]]:
+    """The rows of one workbook in batches, and a row with the error if a part of it cannot be read."""
+    name = os.path.basename(path)
     rows: list[tuple] = []
     places: list[int | None] | None = None
     try:
@@ -197,21 +205,23 @@ def _decode_file(name: str, content: bytes, columns: Sequence[str], schema: pa.S
                 positions = {h: i for i, h in enumerate(cells)}
                 places = [positions.get(c) for c in columns]
                 continue
-            rows.append((name, sheet_row, *[cells[i] if i is not None and i < len(cells) else None for i in places], None))
+            rows.append((path, name, sheet_row, *[cells[i] if i is not None and i < len(cells) else None for i in places], None))
             if len(rows) == ROWS_PER_BATCH:
-                done.append(batch(rows))
+                yield rows
                 rows = []
-        return [*done, batch(rows)] if rows else done
     except Exception as exc:  # a bad file fails alone and is reported
-        return [batch([(name, None, *[None] * len(columns), f"{type(exc).__name__}: {exc}")])]
+        rows = [(path, name, None, *[None] * len(columns), f"{type(exc).__name__}: {exc}")]
+    if rows:
+        yield rows
 
 
 def _decode_batches(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("source_file", pa.string()), ("sheet_row", pa.int32())]
+    schema = pa.schema([("workbook_path", pa.string()), ("source_file", pa.string()), ("sheet_row", pa.int32())]
                        + [(c, pa.string()) for c in columns] + [("error", pa.string())])
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            yield from _decode_file(os.path.basename(path), content.as_py(), columns, schema)
+            for rows in _decode_file(path, content.as_py(), columns):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
 
 def decode_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -223,10 +233,10 @@ def decode_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str], glob: str = "*.xlsx") -> DataFrame:
     """Decoded rows of every workbook under ``path`` plus one error row per unreadable file.
 
-    Data rows have ``error`` NULL; see :func:`workbook_rows` and
-    :func:`workbook_status`.  Columns missing from a workbook's header are
-    NULL.  Persist the result when both views are needed, so files are
-    decoded once.
+    Data rows have ``error`` NULL.  A file that breaks half-way has both, so
+    read the data through :func:`workbook_rows`, which leaves such files out.
+    Columns missing from a workbook's header are NULL.  Store the result
+    first, so that files are decoded once.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
     return decode_files(files, columns)
@@ -262,16 +272,18 @@ def workbook_header_names(spark: SparkSession, path: str, glob: str = "*.xlsx")
 
 
 def workbook_rows(decoded: DataFrame) -> DataFrame:
-    """Data rows of the readable workbooks."""
-    return decoded.where(F.col("error").isNull()).drop("error")
+    """Data rows of the readable workbooks; none of a workbook that broke half-way."""
+    broken = decoded.where(F.col("error").isNotNull()).select("workbook_path").distinct()
+    return decoded.where(F.col("error").isNull()).join(broken, "workbook_path", "left_anti").drop("workbook_path", "error")
 
 
 def workbook_status(decoded: DataFrame) -> DataFrame:
     """Per workbook: whether it was read, its data rows and the error if any."""
-    return decoded.groupBy("source_file").agg(
-        F.count_if(F.col("error").isNull()).alias("n_rows"),
+    return decoded.groupBy("workbook_path", "source_file").agg(
+        F.count(F.lit(1)).alias("n"),
         F.max("error").alias("error"),
-    ).select("source_file", F.col("error").isNull().alias("ok"), "n_rows", "error")
+    ).select("source_file", F.col("error").isNull().alias("ok"),
+             F.when(F.col("error").isNull(), F.col("n")).otherwise(0).alias("n_rows"), "error")
 
 
 def scan_workbook_folder(spark: SparkSession, path: str, columns: Sequence[str], output_path: str, glob: str = "*.xlsx") -> DataFrame:
