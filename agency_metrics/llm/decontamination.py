@@ -8,19 +8,25 @@ small letters.  Windows of template
 words are hash-joined between documents and benchmark items, so a question
 whose figures or names were replaced still matches.  To tell a
 re-parameterised question from a text that only has the same shape, the slots
-must be consistent: within a window, equal values of the item stand for equal
-values of the document, and different ones for different ones.  An item
-counts as leaked into a document when enough of its windows match, or when the
-document repeats a passage of two windows' length word for word, however long
-the item is.
+must be consistent: wherever the document follows the item, equal values of the
+item stand for equal values of the document, and different ones for different
+ones.  An item counts as leaked into a document when enough of its windows
+match, or when the document repeats a passage of two windows' length word for
+word, however long the item is.
+
+Phrases that many items share, such as a common instruction, tell nothing about
+any of them: windows found in more than ``COMMON_ITEMS`` items are left out of
+the join and of the share, unless an item has no rarer ones.
 
 A bitmap of fixed size holds the benchmark's window hashes, so documents emit
 only windows that may match, whatever the number of items.
 
 NULL and empty texts match nothing.  Rows that repeat a document id count as
 one document, rows that repeat an item id as one item; rows without an id are
-left out.  An item shorter than a window is one window, if it has at least
-``MIN_WORDS`` words; a document must then hold all of it.
+left out.  Ids may be of any type.  An item shorter than a window is one window,
+and a document must hold all of it; below ``TEMPLATE_WORDS`` words also with the
+same figures and names.  Items of one or two words, which any text may hold, are
+never reported.
 """
 
 from __future__ import annotations
@@ -31,13 +37,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agency_metrics.session import checkpoint_root
 from agency_metrics.sources.tables import read_table
 
 WINDOW = 10
-MIN_WORDS = 6
+#: Items with fewer words are not looked for; those with fewer than the second number only word for word.
+MIN_WORDS, TEMPLATE_WORDS = 3, 6
+#: Windows found in more items than this are shared phrases.
+COMMON_ITEMS = 5
 #: The share of an item's windows that a document must hold.
 MIN_SHARE = 0.5
 
@@ -112,7 +122,10 @@ class Templates:
         self.titled[i] = word.istitle()
 
     def template(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes and kinds for each reading, and remembered words of a text; tokens without letters or digits are left out."""
+        """Codes and kinds for each reading, and remembered words of a text; tokens without letters or digits are left out.
+
+        The last row of codes is that of the plain words, without any slot.
+        """
         if len(self.words) > REMEMBERED_TOKENS:
             self.__init__()
         get = self.place.get
@@ -124,7 +137,8 @@ class Templates:
         inside = np.where((kinds == NAME_SLOT) & (starts | ~self.titled[at]), WORD, kinds)
         kinds = np.stack([inside, kinds, np.where(kinds == NAME_SLOT, WORD, kinds)])
         full = self.codes[at] != NO_WORD
-        return np.where(kinds == WORD, self.codes[at], kinds)[:, full], kinds[:, full], at[full]
+        codes = np.vstack([np.where(kinds == WORD, self.codes[at], kinds), self.codes[at]])
+        return codes[:, full], kinds[:, full], at[full]
 
     def slots(self, kinds: np.ndarray, at: np.ndarray) -> list[str]:
         return [self.words[i] for i in at[kinds != WORD].tolist()]
@@ -151,13 +165,23 @@ def passage_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
     return (joined ^ joined >> np.uint64(29)) * BASE
 
 
-def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """``item_id, part, window, size, slots, windows`` (how many the item has) for each window and reading of every item.
+def windows_of(codes: np.ndarray, sizes: Iterable[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Window hashes as above: of the readings, or of the plain words for short sizes."""
+    long, short = [s for s in sizes if s >= TEMPLATE_WORDS], [s for s in sizes if s < TEMPLATE_WORDS]
+    return window_hashes(codes[:-1], long) | window_hashes(codes[-1:], short)
+
+
+def _type_of(rows: DataFrame, column: str) -> str:
+    return rows.schema[column].dataType.simpleString()
+
 
-    Readings of one window share ``part``; passages of two windows' length have
-    none.  Where most words would be names,
-    as in a title, only capitals inside a sentence count as names: such a
-    template would fit any other title.
+def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW,
+                 common_items: int = COMMON_ITEMS) -> DataFrame:
+    """``item_id, place, window, size, slots, passage, windows`` (how many the item has) for each telling window of every item.
+
+    A place has a row for each reading.  Where most words would be names, as
+    in a title, only capitals inside a sentence count as names: such a template
+    would fit any other title.
     """
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,21 +191,30 @@ def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str =
             for item, text in zip(batch["item_id"], batch["text"]):
                 codes, kinds, at = templates.template(text)
                 size = min(window, len(at))
-                if size < min(MIN_WORDS, window):
+                if size < MIN_WORDS:
+                    continue
+                same = xxhash.xxh64_intdigest(codes[-1].tobytes()) >> 1
+                hashes, new = windows_of(codes, [size])[size]
+                if size < TEMPLATE_WORDS:
+                    rows.append((item, same, 0, int(hashes[0, 0].view(np.int64)), size, [], False))
                     continue
-                hashes, new = window_hashes(codes, [size])[size]
-                parts = hashes[0].view(np.int64).tolist()
-                n = len(set(parts))
-                rows += [(item, parts[i], int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]), n)
+                rows += [(item, same, i, int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]), False)
                          for k, i in np.argwhere(new).tolist()
                          if k != ALL_CAPITALS or 2 * np.count_nonzero(kinds[k, i:i + size] == WORD) >= size]
-                rows += [(item, None, h, 2 * window, templates.slots(kinds[NO_NAMES, i:i + 2 * window], at[i:i + 2 * window]), n)
+                rows += [(item, same, i, h, 2 * window, templates.slots(kinds[NO_NAMES, i:i + 2 * window], at[i:i + 2 * window]), True)
                          for i, h in enumerate(passage_hashes(hashes, window).view(np.int64).tolist())]
-            yield pd.DataFrame(rows, columns=["item_id", "part", "window", "size", "slots", "windows"]).astype({"part": "Int64"})
+            yield pd.DataFrame(rows, columns=["item_id", "same", "place", "window", "size", "slots", "passage"])
 
-    items = benchmark.select(F.col(id_col).cast("bigint").alias("item_id"), F.col(text_col).alias("text")).where(
+    items = benchmark.select(F.col(id_col).alias("item_id"), F.col(text_col).cast("string").alias("text")).where(
         "item_id is not null and text is not null")
-    return items.mapInPandas(split, "item_id bigint, part bigint, window bigint, size int, slots array<string>, windows int").distinct()
+    found = items.mapInPandas(split, f"item_id {_type_of(items, 'item_id')}, same bigint, place int, window bigint, size int, "
+                                     "slots array<string>, passage boolean").distinct()
+    spread = found.groupBy("window", "size").agg(F.count_distinct("same").alias("items"))
+    rarest = F.min(F.when(~F.col("passage"), F.col("items"))).over(Window.partitionBy("item_id"))
+    telling = found.join(spread, ["window", "size"]).withColumn("rarest", rarest).where(
+        (F.col("items") <= common_items) | ~F.col("passage") & (F.col("items") == F.col("rarest")))
+    places = F.size(F.collect_set(F.when(~F.col("passage"), F.col("place"))).over(Window.partitionBy("item_id")))
+    return telling.select("item_id", "place", "window", "size", "slots", "passage", places.alias("windows"))
 
 
 def _bitmap(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
@@ -203,7 +236,7 @@ def _bitmap(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
 
 def possible_windows(docs: DataFrame, bits: np.ndarray, sizes: list[int], id_col: str = "doc_id", text_col: str = "text",
                      window: int = WINDOW) -> DataFrame:
-    """``doc_id, window, size, slots`` of document windows and passages whose bit is set."""
+    """``doc_id, held_at, window, size, slots`` of document windows and passages whose bit is set."""
     passage = 2 * window
 
     def matching(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,19 +245,20 @@ def possible_windows(docs: DataFrame, bits: np.ndarray, sizes: list[int], id_col
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 codes, kinds, at = templates.template(text)
-                found = window_hashes(codes, [s for s in sizes if s <= window])
+                found = windows_of(codes, [s for s in sizes if s <= window])
                 if passage in sizes:
                     hashes = passage_hashes(found[window][0], window)
-                    rows += [(doc, int(hashes[i].view(np.int64)), passage, templates.slots(kinds[NO_NAMES, i:i + passage], at[i:i + passage]))
+                    rows += [(doc, i, int(hashes[i].view(np.int64)), passage, templates.slots(kinds[NO_NAMES, i:i + passage], at[i:i + passage]))
                              for i in np.flatnonzero(marked[hashes >> np.uint64(64 - BITMAP_BITS)]).tolist()]
                 for size, (hashes, new) in found.items():
-                    rows += [(doc, int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]))
+                    rows += [(doc, i, int(hashes[k, i].view(np.int64)), size,
+                              templates.slots(kinds[k, i:i + size], at[i:i + size]) if size >= TEMPLATE_WORDS else [])
                              for k, i in np.argwhere(marked[hashes >> np.uint64(64 - BITMAP_BITS)] & new).tolist()]
-            yield pd.DataFrame(rows, columns=["doc_id", "window", "size", "slots"])
+            yield pd.DataFrame(rows, columns=["doc_id", "held_at", "window", "size", "slots"])
 
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where(
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).where(
         "doc_id is not null and text is not null")
-    return texts.mapInPandas(matching, "doc_id bigint, window bigint, size int, slots array<string>").distinct()
+    return texts.mapInPandas(matching, f"doc_id {_type_of(texts, 'doc_id')}, held_at int, window bigint, size int, slots array<string>").distinct()
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -234,21 +268,32 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
     ``changed`` tells whether a number, name or unit differs from the item's.
     """
-    items = item_windows(benchmark, item_id_col, item_text_col, window)
+    checkpoint_root(docs.sparkSession)
+    items = item_windows(benchmark, item_id_col, item_text_col, window).checkpoint()
     held = possible_windows(docs, *_bitmap(items), id_col, text_col, window)
-    pairs = F.arrays_zip(items.slots.alias("x"), held.slots.alias("y"))
-    kinds = [F.size(F.array_distinct(x)) for x in (items.slots, held.slots, pairs)]
+    # Where a document follows an item, places in both grow alike: their distance names the stretch.
+    met = items.join(held, ["window", "size"]).where(F.size(items.slots) == F.size(held.slots)).select(
+        "doc_id", "item_id", "windows", "passage", "place", (F.col("held_at") - F.col("place")).alias("stretch"),
+        F.arrays_zip(items.slots.alias("x"), held.slots.alias("y")).alias("pairs"), (items.slots == held.slots).alias("same"))
+    stretches = met.where("not passage or same").groupBy("doc_id", "item_id", "stretch").agg(
+        F.max("windows").alias("windows"), F.max("passage").alias("passage"),
+        F.collect_set(F.when(~F.col("passage"), F.col("place"))).alias("places"),
+        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    best = F.max(F.struct(F.size("places"), F.forall("pairs", lambda p: p["x"] == p["y"]).alias("same")))
     return (
-        items.join(held, ["window", "size"])
-        .where((F.size(items.slots) == F.size(held.slots)) & (kinds[0] == kinds[2]) & (kinds[1] == kinds[2]))
-        .where(F.col("part").isNotNull() | (items.slots == held.slots))
-        .groupBy("doc_id", "item_id", "part").agg(F.max("windows").alias("windows"), F.min(items.slots != held.slots).alias("changed"))
-        .groupBy("doc_id", "item_id").agg(F.count("part").alias("matched"), F.max("windows").cast("long").alias("windows"),
-                                          F.max("changed").alias("changed"), F.max(F.col("part").isNull()).alias("passage"))
+        stretches.where(one_to_one(F.col("pairs")) | F.col("passage")).groupBy("doc_id", "item_id").agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("matched"),
+            F.max("windows").cast("long").alias("windows"), (~best["same"]).alias("changed"), F.max("passage").alias("passage"))
         .where((F.col("matched") >= min_share * F.col("windows")) | F.col("passage")).drop("passage")
     )
 
 
+def one_to_one(pairs: Column) -> Column:
+    """Whether each value on either side of distinct pairs ``x, y`` has one partner."""
+    sides = [F.size(F.array_distinct(F.transform(pairs, side))) for side in (lambda p: p["x"], lambda p: p["y"])]
+    return (sides[0] == F.size(pairs)) & (sides[1] == F.size(pairs))
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; rows without an id stay."""
     gone = leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()

@@ -83,7 +83,7 @@ def _mask(bits: range) -> int:
 
 def _over_all_tasks(prints: DataFrame) -> DataFrame:
     """The same rows, dealt over all shuffle partitions, since each is about to become many."""
-    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _shared_blocks(prints: DataFrame, max_bits: int, blocks: int) -> DataFrame:
@@ -141,10 +141,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows left when each component keeps the document with its smallest id; rows without an id stay."""
-    dropped = near_duplicates(docs, id_col, text_col, shingle_words, max_bits).where("doc_id <> component_id")
-    # An id that repeats may also name a component; its rows stay.
-    gone = dropped.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs[id_col] == gone.gone_id, "left_anti")
+    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
+    # An id that repeats goes only if none of its rows names a component.
+    gone = found.groupBy(F.col("doc_id").alias("gone_id")).agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("gone")).where("gone")
+    return docs.join(gone.select("gone_id"), docs[id_col] == F.col("gone_id"), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,12 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_two_texts_keeps_its_own_group(spark):
+    copy = LONG.replace("w0 ", "W0 ")
+    docs = spark.createDataFrame([(3, LONG), (5, copy), (5, "quite another text with words of its own"), (6, copy)], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [3, 5, 5]
+
+
 def _brute(docs, length):
     seen = Counter(b[i:i + length] for _, b in docs for i in range(len(b) - length + 1))
     for doc, b in docs:

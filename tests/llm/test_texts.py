@@ -173,3 +173,24 @@ def test_pipeline_on_odd_rows(spark, sf_small):
         out = stage(spark, docs, sf_small)
         assert name == pipeline.STAGES[-1][0] or out.columns == docs.columns
         assert stage(spark, docs.limit(0), sf_small).count() == 0
+
+
+def test_shared_instructions_tell_nothing(spark):
+    # Questions made up for this test, all with the same instruction.
+    rule = "Write your answer as a whole number and show every step that leads to it in order"
+    items = [f"{rule} q{i} a{i * 7} b{i * 5} c{i * 3}" for i in range(60)]
+    docs = [f"Note {i}. {rule} thank you" for i in range(50)] + [f"x {items[4]} y"]
+    assert {(r.doc_id, r.item_id) for r in _leaks(spark, docs, items).values()} == {(50, 4)}
+
+
+def test_slots_are_compared_over_the_whole_item(spark):
+    item = "Ann had 12 red pens in the big box on her old desk and then she gave away exactly 12 of these to a friend from school"
+    docs = [item.replace("12", "30"), item.replace("12", "30", 1).replace("12", "77")]
+    assert {r.doc_id: r.changed for r in _leaks(spark, docs, [item]).values()} == {0: True}
+
+
+def test_short_items_and_text_ids(spark):
+    docs = spark.createDataFrame([("a", "so: Name three green sea birds. ok"), ("b", "name four green sea birds"), ("c", None)], "doc_id string, text string")
+    items = spark.createDataFrame([("i", "Name three green sea birds."), ("j", "Why?"), (None, "x y z")], "item_id string, text string")
+    assert [(r.doc_id, r.item_id, r.changed) for r in decontamination.leaks(docs, items).collect()] == [("a", "i", False)]
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} == {"b", "c"}
