@@ -40,6 +40,8 @@ METRICS = (
     ("Retention", "retention", "decimal(38,2)"),
     ("Overall_Salary", "overall_salary", "decimal(38,2)"),
 )
+#: Groups into which month labels are dealt when every RM gets every label.
+LABEL_GROUPS = 16
 METRIC_COLUMNS = tuple(c for _, c, _ in METRICS)
 
 
@@ -73,14 +75,17 @@ def consolidate(rows: DataFrame) -> DataFrame:
 def densify_months(consolidated: DataFrame) -> DataFrame:
     """Every RM gets every month label found in the input, with zero metrics where it had none.
 
-    The distinct month labels (one per calendar month plus a few spellings)
-    are the only values brought to the driver; they are exploded next to each
-    RM, then the RM's own rows are joined back on (RM, month).
+    Labels are free text, so there may be many.  They are dealt into groups and
+    every RM is joined with each group, which spreads the work without bringing
+    the labels to the driver; then the RM's own rows are joined back on (RM,
+    month).
     """
-    labels = [r[0] for r in consolidated.select("month_period").distinct().collect()]
+    group = F.pmod(F.xxhash64("month_period"), F.lit(LABEL_GROUPS)).cast("int").alias("label_group")
+    labels = consolidated.select("month_period", group).distinct()
     # Attributes are the same on every row of an RM, so distinct ids give one row per RM.
     rms = consolidated.select(*ID_COLUMNS).distinct()
-    grid = rms.select(*ID_COLUMNS, F.explode(F.array(*[F.lit(m) for m in labels]).cast("array<string>")).alias("month_period"))
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(LABEL_GROUPS - 1))).alias("label_group")
+    grid = rms.select(*ID_COLUMNS, every_group).join(labels, "label_group").drop("label_group")
     metrics = consolidated.select("rm_code", "month_period", *METRIC_COLUMNS)
     dense = grid.join(metrics, ["rm_code", "month_period"], "left")
     filled = [F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for _, c, t in METRICS]

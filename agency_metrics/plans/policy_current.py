@@ -6,12 +6,12 @@ in which files arrive makes no difference and applying a file again changes
 nothing.  Records are told apart by both numbers, since different pairs can
 share a composite key.
 
-The table is kept in two copies.  An update merges all files that are new
-into the copy not in use; the log then names the files and makes that copy
-the current one.  A run that stops half-way leaves the current copy as it was
-and is repeated by the next one.  Every update rewrites the table, as new
-exports touch customers everywhere, so collect files rather than update for
-each.
+An update stores the rows of the files that are new beside the table, where
+they are merged with those of other updates at times, so one new file does not
+rewrite the table.  A read takes the newest row of each record from the few
+blocks there are.  The log names the files of each update once its rows are in
+place: a run that stops half-way changes nothing and is repeated by the next
+one.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from agency_metrics.plans.policy_load import POLICY_SCHEMA, policy_rows
 from agency_metrics.plans.policy_prep import FILE, POLICY_LOAD_SQL, latest_export_date, load_date_of, read_exports
 from agency_metrics.session import checkpoint_root, new_work_dir
+from agency_metrics.sources.layers import LayeredTable
 from agency_metrics.sources.tables import read_table, simple_schema
 from agency_metrics.sources.writers import write_partitioned
 
@@ -38,14 +39,19 @@ def applied_files(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def _copy(table_path: str, step: int) -> str:
-    return f"{table_path}/copy-{step % 2}"
-
-
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The current rows; none before the first update."""
-    step = applied_files(spark, table_path).agg(F.max("step")).first()[0]
-    return spark.createDataFrame([], POLICY_SCHEMA) if step is None else spark.read.schema(POLICY_SCHEMA).parquet(_copy(table_path, step))
+    return newest(stored_rows(spark, table_path).read(last_step(applied_files(spark, table_path)) - 1))
+
+
+def last_step(applied: DataFrame) -> int:
+    """The number of the last complete update; 0 before the first."""
+    return applied.agg(F.max("step")).first()[0] or 0
+
+
+def stored_rows(spark: SparkSession, table_path: str) -> LayeredTable:
+    """The identified rows of all updates, of which only the newest per record survive merges."""
+    return LayeredTable(spark, f"{table_path.rstrip('/')}/rows", POLICY_SCHEMA, newest)
 
 
 def newest(rows: DataFrame) -> DataFrame:
@@ -69,11 +75,11 @@ def update_policies(spark: SparkSession, raw: DataFrame, table_path: str, as_of:
     files = rows.select(FILE, "exported_at").distinct()
     if files.isEmpty():
         return
-    step = (applied.agg(F.max("step")).first()[0] or 0) + 1
+    step = last_step(applied) + 1
     identified = (F.coalesce("c_no", F.lit("")) != "") & (F.coalesce("inst_no", F.lit("")) != "")
     aside = rows.where(~identified).withColumn("export", F.col(FILE))
     write_partitioned(aside, f"{table_path}/unidentified", ["export"], partitionOverwriteMode="dynamic")
-    newest(read_current(spark, table_path).unionByName(rows.where(identified))).write.mode("overwrite").parquet(_copy(table_path, step))
+    stored_rows(spark, table_path).add(newest(rows.where(identified)), step - 1)
     # One file, so that the log gains all names or none.
     files.select(F.lit(step).cast("bigint").alias("step"), FILE, "exported_at").coalesce(1).write.mode("append").parquet(f"{table_path}/files")
 

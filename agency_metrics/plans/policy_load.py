@@ -20,17 +20,15 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from agency_metrics.plans.policy_prep import (
     FILE,
-    accepted_rows,
     clean,
-    ingest_status,
+    file_summary,
     latest_export_date,
-    load_date_of,
     normalize_missing,
     prepare,
     read_exports,
     typed_policies,
 )
-from agency_metrics.session import new_work_dir
+from agency_metrics.session import checkpoint_root, new_work_dir
 from agency_metrics.sources.tables import read_table, simple_schema
 from agency_metrics.sources.writers import write_partitioned
 
@@ -43,27 +41,36 @@ POLICY_SCHEMA = simple_schema(
 REJECTED_SCHEMA = simple_schema("source_file string, n_rows bigint, n_bad bigint")
 
 
-def policy_rows(raw: DataFrame, as_of: dt.date | None) -> tuple[DataFrame, DataFrame]:
+def file_states(raw: DataFrame) -> DataFrame:
+    """``source_file, n_rows, n_bad, exported_at`` of every export file, worked out once and kept."""
+    checkpoint_root(raw.sparkSession)
+    exported = F.max("exported_at") if "exported_at" in raw.columns else F.lit(None).cast("timestamp")
+    return file_summary(normalize_missing(raw), exported.alias("exported_at")).select(FILE, "n_rows", "n_bad", "exported_at").checkpoint()
+
+
+def policy_rows(raw: DataFrame, as_of: dt.date | None, states: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed policy rows of the accepted files, and the rejected files with their counts."""
-    rows = normalize_missing(raw)
-    typed = typed_policies(clean(prepare(accepted_rows(rows), as_of)))
-    rejected = ingest_status(rows).where(~F.col("ok")).select(FILE, "n_rows", "n_bad")
-    return typed, rejected
+    rejected = (file_states(raw) if states is None else states).where("n_bad > 0").select(FILE, "n_rows", "n_bad")
+    accepted = normalize_missing(raw).join(rejected.select(FILE), FILE, "left_anti")
+    return typed_policies(clean(prepare(accepted, as_of))), rejected
 
 
-def load_policies(raw: DataFrame, table_path: str, rejected_path: str, as_of: dt.date | None = None) -> None:
+def load_policies(raw: DataFrame, table_path: str, rejected_path: str, as_of: dt.date | None = None,
+                  states: DataFrame | None = None) -> None:
     """Write the accepted files' rows into the policy table and record every file's status.
 
     Only partitions of files present in ``raw`` are replaced, in both tables:
     a rejected file leaves one marker row in the policy table and an accepted
     one a status without bad rows, so a file that is sent again in another
-    state is never in both.
+    state is never in both.  The export is read twice, to check the files and
+    to load them; ``states`` spares the first if :func:`file_states` has run.
+    Rows are stamped ``as_of``, by default the day of the load.
     """
-    typed, rejected = policy_rows(raw, as_of)
+    states = file_states(raw) if states is None else states
+    typed, rejected = policy_rows(raw, as_of, states)
     markers = rejected.select(FILE, F.lit(True).alias("rejected"))
     write_partitioned(typed.unionByName(markers, allowMissingColumns=True), table_path, [FILE], partitionOverwriteMode="dynamic")
-    status = ingest_status(normalize_missing(raw)).select(FILE, "n_rows", "n_bad")
-    write_partitioned(status, rejected_path, [FILE], partitionOverwriteMode="dynamic")
+    write_partitioned(states.select(FILE, "n_rows", "n_bad"), rejected_path, [FILE], partitionOverwriteMode="dynamic")
 
 
 def read_policy_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -81,7 +88,8 @@ def policy_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load ``policy_export`` into a fresh policy table (dated the newest export) and read it back."""
     root = new_work_dir(spark, "policy-load")
     raw = read_table(spark, tables_dir, "policy_export")
-    load_policies(raw, f"{root}/policies", f"{root}/rejected", latest_export_date(raw))
+    states = file_states(raw)
+    load_policies(raw, f"{root}/policies", f"{root}/rejected", latest_export_date(states), states)
     return read_policy_table(spark, f"{root}/policies")
 
 
@@ -91,5 +99,5 @@ def run_policy_load(
     """Load the export rows at ``input_path`` into ``<output_path>/policies``; rejected files go to ``rejected``."""
     raw = read_exports(spark, input_path, input_format)
     out = output_path.rstrip("/")
-    load_policies(raw, f"{out}/policies", f"{out}/rejected", load_date_of(raw, as_of))
+    load_policies(raw, f"{out}/policies", f"{out}/rejected", as_of)
     return read_policy_table(spark, f"{out}/policies")

@@ -36,7 +36,7 @@ from agency_metrics.sources.csv_io import round_trip
 from agency_metrics.operators.validation import require_columns
 from agency_metrics.sources.inputs import read_input
 from agency_metrics.sources.tables import read_table
-from agency_metrics.sources.writers import CSV_WRITE_OPTIONS, write_partitioned
+from agency_metrics.sources.writers import CSV_WRITE_OPTIONS, write_together
 
 FILE = "source_file"
 DATE_COLUMNS = ("start_date", "expiry_date", "tp_expiry_date")
@@ -60,11 +60,12 @@ def _is_bad_row() -> Column:
     return bad_amount("payin_amount") | bad_amount("payout_amount")
 
 
-def file_summary(rows: DataFrame) -> DataFrame:
+def file_summary(rows: DataFrame, *more: Column) -> DataFrame:
     """Per export file: rows, rows with a bad pay-in or pay-out, and money totals.
 
     ``rows`` must have missing tokens already turned into NULL.  One
-    aggregate gives both the status and the control totals.
+    aggregate gives both the status and the control totals, and ``more`` if
+    given.
     """
     payin, payout = decimal_or_null("payin_amount"), decimal_or_null("payout_amount")
     return rows.groupBy(FILE).agg(
@@ -74,6 +75,7 @@ def file_summary(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum(payout), F.lit(0)).cast("decimal(28,2)").alias("payout_total"),
         F.coalesce(F.sum(decimal_or_null("gross_premium")), F.lit(0)).cast("decimal(28,2)").alias("gross_premium_total"),
         F.coalesce(F.sum(payin - payout), F.lit(0)).cast("decimal(29,2)").alias("retention_total"),
+        *more,
     )
 
 
@@ -220,7 +222,8 @@ def run_policy_prep(
 ) -> DataFrame:
     """Prepare and clean the export rows at ``input_path`` into per-file outputs.
 
-    Writes ``prepared/`` and ``cleaned/`` (one CSV folder per source file),
+    Writes ``prepared/`` and ``cleaned/`` (CSV files in which the rows of a
+    source file stand together, with its name in ``source_file``),
     ``control_totals/`` and ``status/``.  Files are checked before anything
     is written; a rejected file gets no output.  Returns the status table.
     """
@@ -231,8 +234,9 @@ def run_policy_prep(
     status.write.mode("overwrite").parquet(f"{out}/status")
     control_totals_of(rows).write.mode("overwrite").parquet(f"{out}/control_totals")
     prepared = prepare(accepted_rows(rows), load_date_of(raw, as_of))
-    write_partitioned(prepared, f"{out}/prepared", [FILE], fmt="csv", **CSV_WRITE_OPTIONS)
-    write_partitioned(clean(prepared), f"{out}/cleaned", [FILE], fmt="csv", **CSV_WRITE_OPTIONS)
+    order = [c for c in ("row_no",) if c in prepared.columns]
+    write_together(prepared, f"{out}/prepared", FILE, order, fmt="csv", **CSV_WRITE_OPTIONS)
+    write_together(clean(prepared), f"{out}/cleaned", FILE, order, fmt="csv", **CSV_WRITE_OPTIONS)
     return spark.read.parquet(f"{out}/status")
 
 

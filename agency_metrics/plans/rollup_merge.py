@@ -4,16 +4,15 @@ Transactions arrive in batches (one per calendar month of ``loaded_at``).  One
 pass over the transactions reduces all pending batches to partial totals per
 rollup key and POS code in a detail table, partitioned by month label and
 batch; writing a batch replaces only its own partitions, so applying it twice
-leaves the same rows.  The batches are then merged in order: only the labels a
-batch touched are recomputed, from the detail partitions of those labels and of
-the batches applied so far, and overwritten in the rollup table, which is
-partitioned by month label.  Exact distinct POS counts survive the merge
+leaves the same rows.  All pending batches are then merged at once: only the
+labels that they touched are recomputed, from the detail partitions of those
+labels and of the batches applied so far, and overwritten in the rollup table,
+which is partitioned by month label.  Exact distinct POS counts survive the merge
 because the detail keeps one row per POS code.
 
 Partitions carry a marked copy of the label, so a NULL and an empty label stay
-apart.  Applied batches are recorded in a log table after the batch's
-partitions are in place, so a stopped run resumes at the first batch not yet
-applied.
+apart.  Applied batches are recorded in a log table after the merged partitions
+are in place, so a stopped run resumes with the batches not yet applied.
 """
 
 from __future__ import annotations
@@ -100,23 +99,20 @@ def applied_batches(spark: SparkSession, table: RollupTable) -> set[str]:
     return {r.batch for r in spark.read.schema(LOG_SCHEMA).parquet(table.log).collect()}
 
 
-def touched_details(spark: SparkSession, table: RollupTable, labels: Iterable[str], batches: Iterable[str]) -> DataFrame:
-    """Detail rows of some labels and batches; the scan reads no other partitions."""
+def touched_details(spark: SparkSession, table: RollupTable, pending: Iterable[str], applied: Iterable[str]) -> DataFrame:
+    """Details of pending and applied batches for every label that a pending one touches; other partitions are not read."""
     detail = spark.read.schema(DETAIL_SCHEMA).parquet(table.detail)
-    return detail.where(F.col("label").isin(*labels) & F.col("batch").isin(*batches))
+    labels = detail.where(F.col("batch").isin(*pending)).select("label").distinct()
+    return detail.where(F.col("batch").isin(*{*pending, *applied})).join(labels, "label", "left_semi")
 
 
 def _merge(spark: SparkSession, table: RollupTable, txn: DataFrame, batches: Sequence[str], batch: Column) -> None:
-    """Write the details of ``txn``, then update the rollup table batch by batch."""
+    """Write the details of ``txn``, then update the rollup table for all ``batches`` at once."""
     done = applied_batches(spark, table)
     write_partitioned(batch_detail(txn, batch), table.detail, ["label", "batch"], partitionOverwriteMode="dynamic")
-    # Folder names of the detail table, which Spark lists on the driver anyway.
-    folders = spark.read.schema(DETAIL_SCHEMA).parquet(table.detail).where(F.col("batch").isin(*batches)).select("label", "batch").distinct().collect()
-    for name in batches:
-        done.add(name)
-        rollup = _rollup_of(touched_details(spark, table, [f.label for f in folders if f.batch == name], done))
-        write_partitioned(rollup, table.rollup, ["label"], partitionOverwriteMode="dynamic")
-        spark.range(1).select(F.lit(name).alias("batch")).write.mode("append").parquet(table.log)
+    write_partitioned(_rollup_of(touched_details(spark, table, batches, done)), table.rollup, ["label"], partitionOverwriteMode="dynamic")
+    # One file, so that the log gains all names or none.
+    spark.createDataFrame([(b,) for b in batches], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(table.log)
 
 
 def apply_batch(spark: SparkSession, table: RollupTable, txn_batch: DataFrame, batch: str) -> None:
@@ -135,7 +131,7 @@ def loaded_in(txn: DataFrame, months: Sequence[str], column: str = "loaded_at")
 
 
 def apply_batches(spark: SparkSession, table: RollupTable, txn: DataFrame, months: Sequence[str]) -> None:
-    """Apply one batch per load month in order, skipping those the log shows as applied."""
+    """Apply the batches of some load months, skipping those the log shows as applied."""
     done = applied_batches(spark, table)
     if pending := sorted(set(months) - done):
         _merge(spark, table, loaded_in(txn, pending), pending, F.date_format("loaded_at", "yyyy-MM"))
@@ -153,8 +149,10 @@ def load_months(txn: DataFrame, column: str = "loaded_at") -> list[str]:
 
 
 def rollup_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the rollup table from ``policy_transactions`` one load month at a time."""
+    """Build the rollup table from ``policy_transactions``: all load months but the newest, then the newest."""
     table = RollupTable(new_work_dir(spark, "rollup-merge"))
     txn = read_table(spark, tables_dir, "policy_transactions", [*TXN_COLUMNS, "loaded_at"])
-    apply_batches(spark, table, txn, load_months(txn))
+    months = load_months(txn)
+    for arrived in (months[:-1], months):
+        apply_batches(spark, table, txn, arrived)
     return read_rollup(spark, table)

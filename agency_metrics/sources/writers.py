@@ -40,6 +40,15 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], fmt: str =
     balanced.write.mode("overwrite").options(**options).partitionBy(*keys).format(fmt).save(path)
 
 
+def write_together(df: DataFrame, path: str, key: str, order: Sequence[str] = (), fmt: str = "parquet", **options: str) -> None:
+    """Write rows with the same key next to each other, in files whose number follows the size of the data.
+
+    Small groups share a file and large ones fill several; every file keeps
+    the key column, so a group is found by a filter.
+    """
+    df.hint("rebalance", key).sortWithinPartitions(key, *order).write.mode("overwrite").options(**options).format(fmt).save(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """UTF-8 CSV with a header row and no index column."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)

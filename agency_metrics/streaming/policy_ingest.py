@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agency_metrics.plans.policy_load import load_policies
-from agency_metrics.plans.policy_prep import FILE, load_date_of
+from agency_metrics.plans.policy_prep import FILE
 from agency_metrics.plans.workbook_prep import EXPORT_SCHEMA, EXPORT_TEXT_COLUMNS, workbook_batch_rows
 from agency_metrics.sources.inputs import CSV_TEXT_OPTIONS
 from agency_metrics.sources.tables import simple_schema
@@ -31,14 +31,10 @@ BINARY_FILE_SCHEMA = simple_schema("path string, modificationTime timestamp, len
 
 
 def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, as_of: dt.date | None) -> None:
-    """Apply one micro-batch: accepted files to the table, rejected files to quarantine.
-
-    Without ``as_of`` rows get the date of the batch's newest export, as in
-    the batch load, so a batch that is replayed later gives the same rows.
-    """
+    """Apply one micro-batch: accepted files to the table, rejected files to quarantine."""
     batch = batch.persist()
     try:
-        load_policies(batch, table_path, quarantine_path, load_date_of(batch, as_of))
+        load_policies(batch, table_path, quarantine_path, as_of)
     finally:
         batch.unpersist()
 
@@ -56,6 +52,13 @@ def ingest_workbook_batch(
         decoded.unpersist()
 
 
+def load_date_of_stream(spark: SparkSession, checkpoint_path: str) -> dt.date:
+    """The day on which the stream first started, kept beside its checkpoint."""
+    path = f"{checkpoint_path.rstrip('/')}-load-date"
+    spark.range(1).select(F.current_date().alias("day")).write.mode("ignore").parquet(path)
+    return spark.read.parquet(path).first()["day"]
+
+
 def start_policy_ingest(
     spark: SparkSession,
     landing_path: str,
@@ -70,11 +73,14 @@ def start_policy_ingest(
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once the landed files are done.
 
+    All rows get the load date ``as_of``, by default the day on which the
+    stream first started, also when it is restarted or repeats a batch later.
     ``file_format`` is ``parquet`` or ``csv`` for landed tables of export rows,
     or ``xlsx`` for landed export workbooks (one export file each), which are
     decoded inside the micro-batch; unreadable workbooks go to
     ``unreadable_path`` (default: ``<quarantine_path>_unreadable``).
     """
+    as_of = as_of or load_date_of_stream(spark, checkpoint_path)
     if file_format == "xlsx":
         files = (
             spark.readStream.format("binaryFile")

@@ -85,3 +85,13 @@ def test_wide_report_matches_long(spark, sf_mid):
     payin_wide = wide.select(sum(F.col(f"`Payin - {m}`") for m in months).alias("t")).groupBy().sum("t").first()[0]
     payin_long = long.groupBy().sum("payin").first()[0]
     assert payin_wide == payin_long
+
+
+def test_any_number_of_month_labels(spark):
+    # Labels made up for this test, most of them no months.
+    rows = spark.range(60_000).selectExpr(
+        "'North' as d_region", "'B' as d_branch", "concat('R', id % 3) as rm_code", "'N' as rm_name", "'E' as emp_id", "concat('label ', id) as month_period",
+        *[f"cast(1 as {t}) as {c}" for _, c, t in efficiency.METRICS])
+    dense = efficiency.densify_months(rows)
+    assert dense.count() == 180_000
+    assert dense.where("nop = 1").count() == 60_000

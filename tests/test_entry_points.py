@@ -11,10 +11,16 @@ from agency_metrics.plans import efficiency, expenses, payscale, policy_prep
 def test_run_policy_prep_writes_per_file_outputs(spark, sf_mid, tmp_path):
     out = tmp_path / "prep"
     status = {r.source_file: r.ok for r in policy_prep.run_policy_prep(spark, f"{sf_mid}/policy_export.parquet", str(out)).collect()}
-    prepared = {p.name.split("=", 1)[1] for p in (out / "prepared").iterdir() if p.name.startswith("source_file=")}
-    cleaned = {p.name.split("=", 1)[1] for p in (out / "cleaned").iterdir() if p.name.startswith("source_file=")}
     accepted = {f for f, ok in status.items() if ok}
-    assert prepared == cleaned == accepted
+    for name in ("prepared", "cleaned"):
+        files, seen = [p for p in (out / name).iterdir() if p.suffix == ".csv"], []
+        for part in files:
+            with open(part, encoding="utf-8", newline="") as fh:
+                rows = [(r["source_file"], int(r["row_no"])) for r in csv.DictReader(fh)]
+            assert rows == sorted(rows)
+            seen += rows
+        assert {f for f, _ in seen} == accepted and len(seen) == len(set(seen))
+        assert len(files) < len(accepted)  # small outputs share a file
     assert accepted != set(status)
     totals = spark.read.parquet(str(out / "control_totals")).collect()
     assert {r.source_file for r in totals} == accepted

@@ -6,7 +6,8 @@ from comparison import assert_same_rows
 from pyspark.sql import functions as F
 
 from agency_metrics.plans import rm_monthly, rollup_merge
-from agency_metrics.sources.tables import read_table
+from agency_metrics.sources.layers import LayeredTable
+from agency_metrics.sources.tables import read_table, simple_schema
 from agency_metrics.streaming.txn_rollup import TXN_STREAM_ROLLUP_SQL, txn_rollup_batch
 
 
@@ -47,9 +48,35 @@ def test_details_are_read_by_partition_and_labels_stay_apart(spark, sf_small, tm
     assert {r.month_period for r in got} == {None, "", "none", "A/B"} and len({r["count"] for r in got}) == 1
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        rollup_merge.touched_details(spark, table, ["=May-25"], ["2025-06"]).explain("formatted")
+        rollup_merge.touched_details(spark, table, ["2025-06"], ["2025-05"]).explain("formatted")
     assert "PartitionFilters: [" in buf.getvalue() and "PartitionFilters: []" not in buf.getvalue()
 
 
 def test_batch_form_of_stream_rollup(spark, sf_mid):
     assert_same_rows(txn_rollup_batch(read_table(spark, sf_mid, "policy_transactions")), TXN_STREAM_ROLLUP_SQL, sf_mid)
+
+
+def test_pending_batches_are_merged_at_once(spark, sf_small, tmp_path, monkeypatch):
+    writes = []
+    monkeypatch.setattr(rollup_merge, "write_partitioned", lambda df, path, *a, f=rollup_merge.write_partitioned, **k: (writes.append(path), f(df, path, *a, **k)))
+    table = rollup_merge.RollupTable(str(tmp_path / "r"))
+    txn = read_table(spark, sf_small, "policy_transactions")
+    rollup_merge.apply_batches(spark, table, txn, rollup_merge.load_months(txn))
+    assert writes == [table.detail, table.rollup]
+    assert_same_rows(rollup_merge.read_rollup(spark, table), rm_monthly.TXN_MONTHLY_ROLLUP_SQL, sf_small)
+
+
+def test_layered_table_reads_few_blocks(spark, tmp_path):
+    total = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table = LayeredTable(spark, str(tmp_path / "t"), simple_schema("k string, n bigint"), total, blocks_per_merge=3)
+    assert table.read().count() == 0
+    for step in range(14):
+        if step != 4:  # a step without changes
+            table.add(spark.createDataFrame([("a", 1), (f"k{step}", step)], "k string, n bigint"), step)
+        if step in (5, 8):
+            table.add(spark.createDataFrame([("a", 1), (f"k{step}", step)], "k string, n bigint"), step)  # a repeated step
+    assert table.blocks() == [(0, 13), (0, 12), (1, 11), (2, 8)]
+    assert table.blocks(7) == [(0, 7), (0, 6), (1, 5), (1, 2)]
+    got = {r.k: r.n for r in total(table.read()).collect()}
+    assert got == {"a": 13, **{f"k{s}": s for s in range(14) if s != 4}}
+    assert {r.k: r.n for r in total(table.read(7)).collect()}["a"] == 7

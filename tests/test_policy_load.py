@@ -56,7 +56,7 @@ def test_a_file_sent_again_is_in_one_table_only(spark, sf_small, tmp_path):
     from agency_metrics.sources.tables import read_table
 
     raw = read_table(spark, sf_small, "policy_export")
-    names = [r.source_file for r in policy_load.ingest_status(policy_load.normalize_missing(raw)).where("ok").orderBy("source_file").limit(2).collect()]
+    names = [r.source_file for r in policy_load.file_states(raw).where("n_bad = 0").orderBy("source_file").limit(2).collect()]
     good = raw.where(F.col("source_file").isin(names))
     spoil = lambda name: good.withColumn("payin_amount", F.when(F.col("source_file") == name, "pending").otherwise(F.col("payin_amount")))
     table, rejected = str(tmp_path / "policies"), str(tmp_path / "rejected")
