@@ -24,9 +24,9 @@ only windows that may match, whatever the number of items.
 NULL and empty texts match nothing.  Rows that repeat a document id count as
 one document, rows that repeat an item id as one item; rows without an id are
 left out.  Ids may be of any type.  An item shorter than a window is one window,
-and a document must hold all of it; below ``TEMPLATE_WORDS`` words also with the
-same figures and names.  Items of one or two words, which any text may hold, are
-never reported.
+and a document must hold all of it; below ``NAMED_WORDS`` words only figures and
+units may differ, names may not.  Items of one or two words, which any text may
+hold, are never reported.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ from agency_metrics.session import checkpoint_root
 from agency_metrics.sources.tables import read_table
 
 WINDOW = 10
-#: Items with fewer words are not looked for; those with fewer than the second number only word for word.
-MIN_WORDS, TEMPLATE_WORDS = 3, 6
+#: Items with fewer words are not looked for; those with fewer than the second number only with their own names.
+MIN_WORDS, NAMED_WORDS = 3, 6
 #: Windows found in more items than this are shared phrases.
 COMMON_ITEMS = 5
 #: The share of an item's windows that a document must hold.
@@ -122,10 +122,7 @@ class Templates:
         self.titled[i] = word.istitle()
 
     def template(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes and kinds for each reading, and remembered words of a text; tokens without letters or digits are left out.
-
-        The last row of codes is that of the plain words, without any slot.
-        """
+        """Codes and kinds for each reading, and remembered words of a text; tokens without letters or digits are left out."""
         if len(self.words) > REMEMBERED_TOKENS:
             self.__init__()
         get = self.place.get
@@ -137,8 +134,7 @@ class Templates:
         inside = np.where((kinds == NAME_SLOT) & (starts | ~self.titled[at]), WORD, kinds)
         kinds = np.stack([inside, kinds, np.where(kinds == NAME_SLOT, WORD, kinds)])
         full = self.codes[at] != NO_WORD
-        codes = np.vstack([np.where(kinds == WORD, self.codes[at], kinds), self.codes[at]])
-        return codes[:, full], kinds[:, full], at[full]
+        return np.where(kinds == WORD, self.codes[at], kinds)[:, full], kinds[:, full], at[full]
 
     def slots(self, kinds: np.ndarray, at: np.ndarray) -> list[str]:
         return [self.words[i] for i in at[kinds != WORD].tolist()]
@@ -166,9 +162,14 @@ def passage_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def windows_of(codes: np.ndarray, sizes: Iterable[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Window hashes as above: of the readings, or of the plain words for short sizes."""
-    long, short = [s for s in sizes if s >= TEMPLATE_WORDS], [s for s in sizes if s < TEMPLATE_WORDS]
-    return window_hashes(codes[:-1], long) | window_hashes(codes[-1:], short)
+    """Window hashes as above; short windows have a single reading, in which names are plain words."""
+    found = window_hashes(codes, sizes)
+    for size in found:
+        if size < NAMED_WORDS:
+            hashes, new = found[size]
+            new[:] = False
+            new[NO_NAMES] = True
+    return found
 
 
 def _type_of(rows: DataFrame, column: str) -> str:
@@ -193,11 +194,8 @@ def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str =
                 size = min(window, len(at))
                 if size < MIN_WORDS:
                     continue
-                same = xxhash.xxh64_intdigest(codes[-1].tobytes()) >> 1
+                same = xxhash.xxh64_intdigest(codes[NO_NAMES].tobytes()) >> 1
                 hashes, new = windows_of(codes, [size])[size]
-                if size < TEMPLATE_WORDS:
-                    rows.append((item, same, 0, int(hashes[0, 0].view(np.int64)), size, [], False))
-                    continue
                 rows += [(item, same, i, int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]), False)
                          for k, i in np.argwhere(new).tolist()
                          if k != ALL_CAPITALS or 2 * np.count_nonzero(kinds[k, i:i + size] == WORD) >= size]
@@ -211,8 +209,12 @@ def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str =
                                      "slots array<string>, passage boolean").distinct()
     spread = found.groupBy("window", "size").agg(F.count_distinct("same").alias("items"))
     rarest = F.min(F.when(~F.col("passage"), F.col("items"))).over(Window.partitionBy("item_id"))
-    telling = found.join(spread, ["window", "size"]).withColumn("rarest", rarest).where(
-        (F.col("items") <= common_items) | ~F.col("passage") & (F.col("items") == F.col("rarest")))
+    # A passage tells as little as the more common of its two halves.
+    halves = Window.partitionBy("item_id").orderBy("place")
+    shared = F.greatest(*[F.max(F.when(~F.col("passage"), F.col("items"))).over(halves.rangeBetween(at, at)) for at in (0, window)])
+    placed = found.join(spread, ["window", "size"]).withColumns({"rarest": rarest, "shared": shared})
+    telling = placed.where(F.when(F.col("passage"), F.col("shared") <= common_items)
+                           .otherwise((F.col("items") <= common_items) | (F.col("items") == F.col("rarest"))))
     places = F.size(F.collect_set(F.when(~F.col("passage"), F.col("place"))).over(Window.partitionBy("item_id")))
     return telling.select("item_id", "place", "window", "size", "slots", "passage", places.alias("windows"))
 
@@ -251,8 +253,7 @@ def possible_windows(docs: DataFrame, bits: np.ndarray, sizes: list[int], id_col
                     rows += [(doc, i, int(hashes[i].view(np.int64)), passage, templates.slots(kinds[NO_NAMES, i:i + passage], at[i:i + passage]))
                              for i in np.flatnonzero(marked[hashes >> np.uint64(64 - BITMAP_BITS)]).tolist()]
                 for size, (hashes, new) in found.items():
-                    rows += [(doc, i, int(hashes[k, i].view(np.int64)), size,
-                              templates.slots(kinds[k, i:i + size], at[i:i + size]) if size >= TEMPLATE_WORDS else [])
+                    rows += [(doc, i, int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]))
                              for k, i in np.argwhere(marked[hashes >> np.uint64(64 - BITMAP_BITS)] & new).tolist()]
             yield pd.DataFrame(rows, columns=["doc_id", "held_at", "window", "size", "slots"])
 

@@ -1,7 +1,8 @@
 """Recognise licences in documents by their sentences.
 
 A text is cut into sentences, each is normalised (lower case, signs to
-spaces) and looked up among known licence sentences; the identifiers found,
+spaces) and looked up among known licence sentences, in which the names of holders may
+vary; the identifiers found,
 in text order, are then matched against ordered rules.  A rule matches when
 its sentences occur in its order, whatever stands between them; the first rule
 that matches names the document's licence.
@@ -14,15 +15,53 @@ other columns change nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agency_metrics.sources.tables import read_table
 
-GPL_GRANT = "you can redistribute it and or modify it under the terms of the gnu general public license"
 FOUNDATION = "as published by the free software foundation"
 OR_LATER = "of the license or at your option any later version"
-CREATIVE_COMMONS = {"by": "attribution", "by sa": "attribution sharealike", "by nc": "attribution noncommercial", "by nd": "attribution noderivatives"}
+#: The GNU licences, by the start of their short names: what their notices call them, and versions as normalised texts have them.
+GNU = {
+    "GPL": ("gnu general public license", {"2": "2.0", "3": "3.0"}),
+    "LGPL": ("gnu lesser general public license", {"2 1": "2.1", "3": "3.0"}),
+    "AGPL": ("gnu affero general public license", {"3": "3.0"}),
+}
+#: The Creative Commons licences and their long names, and the versions in use with what follows them.
+CREATIVE_COMMONS = {
+    "BY": "attribution", "BY-SA": "attribution sharealike", "BY-NC": "attribution noncommercial", "BY-ND": "attribution noderivatives",
+    "BY-NC-SA": "attribution noncommercial sharealike", "BY-NC-ND": "attribution noncommercial noderivatives",
+}
+CC_VERSIONS = {"3.0": "unported", "4.0": "international"}
+
+
+def plain(name: str) -> str:
+    return name.lower().replace("-", " ").replace(".", " ")
+
+
+def gnu_sentences(short: str, long: str, versions: Iterable[str]) -> dict[str, str]:
+    """The sentences of a GNU licence's notices, whole and as they are cut."""
+    short, grant = short.lower(), f"you can redistribute it and or modify it under the terms of the {long}"
+    known = {f"{grant} {FOUNDATION}": f"{short}-grant"}
+    for v in versions:
+        number = v.replace(" ", "-")
+        known |= {f"{start}{grant} {FOUNDATION} either version {v} {OR_LATER}": f"{short}-{number}-grant" for start in ("", "this program is free software ")}
+        known |= {f"{grant} {terms}": f"{short}-{number}-notice" for terms in (f"version {v} {FOUNDATION}", f"{FOUNDATION} version {v} of the license")}
+        known |= {f"this work is licensed under the {long} version {v}": f"{short}-{number}-notice",
+                  f"either version {v} {OR_LATER}": f"version-{number}-or-later", f"version {v} of the license": f"version-{number}"}
+    return known
+
+
+def cc_sentences(short: str, long: str, version: str, region: str) -> dict[str, str]:
+    """The ways to name a Creative Commons licence."""
+    v = plain(version)
+    names = [f"cc {plain(short)} {v}", *(f"{article} creative commons {long} {v} {end}" for article in ("a", "the") for end in (f"{region} license", "license"))]
+    return {f"{start}licensed under {name}": f"cc-{short.lower()}-{v.replace(' ', '-')}-notice" for name in names for start in ("", "this work is ")}
+
 
 #: Known licence sentences, normalised, and their identifiers.  They stand as they are cut: a colon or semicolon ends one.
 SENTENCES = {
@@ -38,22 +77,11 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-no-endorsement",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
-    "this work is licensed under the gnu general public license version 2": "gpl-2-notice",
-    "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
-    f"{GPL_GRANT} {FOUNDATION}": "gpl-grant",
-    **{f"{start}{GPL_GRANT} {FOUNDATION} either version {v} {OR_LATER}": f"gpl-{v}-grant"
-       for v in (2, 3) for start in ("", "this program is free software ")},
-    **{f"either version {v} {OR_LATER}": f"version-{v}-or-later" for v in (2, 3)},
-    **{f"{GPL_GRANT} {terms}": f"gpl-{v}-notice"
-       for v in (2, 3) for terms in (f"version {v} {FOUNDATION}", f"{FOUNDATION} version {v} of the license")},
-    **{f"version {v} of the license": f"version-{v}" for v in (2, 3)},
+    **{sentence: known for short, (long, versions) in GNU.items() for sentence, known in gnu_sentences(short, long, versions).items()},
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-notice",
-    "licensed under cc by 4 0": "cc-by-notice",
-    "licensed under cc by sa 4 0": "cc-by-sa-notice",
-    "licensed under cc by nc 4 0": "cc-by-nc-notice",
-    "licensed under cc by nd 4 0": "cc-by-nd-notice",
-    **{f"this work is licensed under {name}": f"cc-{short.replace(' ', '-')}-notice" for short, long in CREATIVE_COMMONS.items()
-       for name in (f"cc {short} 4 0", *(f"{article} creative commons {long} 4 0 international license" for article in ("a", "the")))},
+    **{sentence: known for short, long in CREATIVE_COMMONS.items() for version, region in CC_VERSIONS.items()
+       for sentence, known in cc_sentences(short, long, version, region).items()},
+    "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work": "cc0-waiver",
     "this is free and unencumbered software released into the public domain": "unlicense-notice",
     "all rights reserved": "rights-reserved",
 }
@@ -67,23 +95,28 @@ RULES = [
     ("MIT", ["mit-grant", "mit-condition"]),
     ("MIT", ["mit-notice"]),
     ("ISC", ["isc-grant"]),
-    ("GPL-2.0-or-later", ["gpl-2-grant"]),
-    ("GPL-3.0-or-later", ["gpl-3-grant"]),
-    ("GPL-2.0-or-later", ["gpl-grant", "version-2-or-later"]),
-    ("GPL-3.0-or-later", ["gpl-grant", "version-3-or-later"]),
-    ("GPL-2.0-only", ["gpl-2-notice"]),
-    ("GPL-3.0-only", ["gpl-3-notice"]),
-    ("GPL-2.0-only", ["gpl-grant", "version-2"]),
-    ("GPL-3.0-only", ["gpl-grant", "version-3"]),
+    *[(f"{short}-{version}-{use}", [part.format(short.lower(), v.replace(" ", "-")) for part in parts])
+      for use, parts in (("or-later", ["{0}-{1}-grant"]), ("or-later", ["{0}-grant", "version-{1}-or-later"]),
+                         ("only", ["{0}-{1}-notice"]), ("only", ["{0}-grant", "version-{1}"]))
+      for short, (_, versions) in GNU.items() for v, version in versions.items()],
     ("MPL-2.0", ["mpl-2-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-ND-4.0", ["cc-by-nd-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
+    *[(f"CC-{short}-{version}", [f"cc-{short.lower()}-{version.replace('.', '-')}-notice"]) for short in CREATIVE_COMMONS for version in CC_VERSIONS],
+    ("CC0-1.0", ["cc0-waiver"]),
     ("Unlicense", ["unlicense-notice"]),
     ("All rights reserved", ["rights-reserved"]),
 ]
 
+#: A line may also name the licence by its identifier.
+SENTENCES |= {f"spdx {plain(name)}": f"spdx-{plain(name).replace(' ', '-')}" for name, _ in RULES[:-1]}
+RULES = [(name, [f"spdx-{plain(name).replace(' ', '-')}"]) for name in dict.fromkeys(name for name, _ in RULES[:-1])] + RULES
+
+#: Names in known sentences, and what stands for them; each is replaced before a text is cut.
+NAMES = [
+    (r"(?is)neither the name of .{1,200}? nor the names of", "neither the name of the copyright holder nor the names of"),
+    (r"(?is)to the extent possible under law,? .{1,200}? has waived all copyright and related or neighbou?ring rights to [^.\n]{1,200}",
+     "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"),
+    (r"(?i)spdx-license-identifier:", "\n\nspdx"),
+]
 #: Every known sentence holds one of these.
 LICENCE_WORDS = "(?i)licen[sc]e|permi(ssion|tted)|rights reserved|redistribut|public domain|copyright"
 #: A sentence ends at a stop before white space, but for "v. 2.0", or at a line without words, also within a comment;
@@ -99,7 +132,8 @@ def sentence_ids(text: Column) -> Column:
     """
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
     look_up = lambda s: known[F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))]
-    cut = F.transform(F.split(text, SENTENCE_END), lambda s: F.when(
+    named = reduce(lambda t, name: F.regexp_replace(t, *name), NAMES, text)
+    cut = F.transform(F.split(named, SENTENCE_END), lambda s: F.when(
         look_up(s).isNotNull(), F.array(look_up(s))).otherwise(F.transform(F.split(s, "\n"), look_up)))
     found = F.filter(F.flatten(cut), lambda x: x.isNotNull())
     return F.when(text.rlike(LICENCE_WORDS), found).otherwise(F.array().cast("array<string>"))

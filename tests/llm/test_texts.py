@@ -85,12 +85,29 @@ copyright notice and this permission notice appear in all copies."""),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-ND-4.0", "This work is licensed under CC BY-ND 4.0. To view a copy of this license, visit the site."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *[(f"{short}-{number}-{use}", f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU {name} General "
+       f"Public\nLicense as published by the Free Software Foundation; {terms}.")
+      for short, name, version, number in (("LGPL", "Lesser", "2.1", "2.1"), ("LGPL", "Lesser", "3", "3.0"), ("AGPL", "Affero", "3", "3.0"))
+      for use, terms in (("or-later", f"either version {version} of the License, or (at your option)\nany later version"),
+                         ("only", f"version {version} of the License"))],
+    ("CC0-1.0", "To the extent possible under law, Ann Doe has waived all copyright and related or neighboring rights to My Book."),
     ("All rights reserved", "Copyright 2020 A. All rights reserved."),
 ]
 
 
+def test_names_in_notices_may_vary(spark):
+    bsd = next(text for name, text in NOTICES if name == "BSD-3-Clause")
+    rows = [("BSD-3-Clause", bsd.replace("the copyright holder", "Google Inc.").replace("the copyright\nholder", "Google Inc.")),
+            ("MIT", "// SPDX-License-Identifier: MIT\nint main() {}"), ("LGPL-2.1-or-later", "# SPDX-License-Identifier: LGPL-2.1-or-later"),
+            ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+            ("CC-BY-NC-SA-4.0", "This work is licensed under CC BY-NC-SA 4.0.")]
+    found = licenses.licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.licence) for r in found] == [(name, name) for name, _ in rows]
+
+
 def test_every_licence_is_known_by_its_notice(spark):
-    assert {name for name, _ in NOTICES} == {name for name, _ in licenses.RULES}
+    missing = {name for name, _ in licenses.RULES} - {name for name, _ in NOTICES}
+    assert missing <= {f"CC-{short}-{v}" for short in licenses.CREATIVE_COMMONS for v in licenses.CC_VERSIONS}
     comment = lambda text: "/*\n * Copyright 2020 A\n *\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.split("\n")) + " */\ncode"
     rows = [(name, form) for name, text in NOTICES for form in (text, comment(text))]
     found = licenses.licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
@@ -180,6 +197,8 @@ def test_shared_instructions_tell_nothing(spark):
     rule = "Write your answer as a whole number and show every step that leads to it in order"
     items = [f"{rule} q{i} a{i * 7} b{i * 5} c{i * 3}" for i in range(60)]
     docs = [f"Note {i}. {rule} thank you" for i in range(50)] + [f"x {items[4]} y"]
+    items += [f"Tell me how much the {'red blue old new tall'.split()[i % 5]} boat would cost in all. {rule}, {i}." for i in range(10)]
+    docs.append(f"We saw what it would cost in all. {rule}")
     assert {(r.doc_id, r.item_id) for r in _leaks(spark, docs, items).values()} == {(50, 4)}
 
 
@@ -190,7 +209,7 @@ def test_slots_are_compared_over_the_whole_item(spark):
 
 
 def test_short_items_and_text_ids(spark):
-    docs = spark.createDataFrame([("a", "so: Name three green sea birds. ok"), ("b", "name four green sea birds"), ("c", None)], "doc_id string, text string")
-    items = spark.createDataFrame([("i", "Name three green sea birds."), ("j", "Why?"), (None, "x y z")], "item_id string, text string")
-    assert [(r.doc_id, r.item_id, r.changed) for r in decontamination.leaks(docs, items).collect()] == [("a", "i", False)]
+    docs = spark.createDataFrame([("a", "so: Name three green sea birds. ok"), ("b", "name four green sea birds"), ("c", None), ("d", "Is 78 a prime number?")], "doc_id string, text string")
+    items = spark.createDataFrame([("i", "Name three green sea birds."), ("j", "Why?"), (None, "x y z"), ("k", "Is 25 a prime number?")], "item_id string, text string")
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in decontamination.leaks(docs, items).collect()) == [("a", "i", False), ("d", "k", True)]
     assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} == {"b", "c"}
