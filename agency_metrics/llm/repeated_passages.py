@@ -41,12 +41,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agency_metrics.llm.exact_dedup import FREQUENT_SHARE
+from agency_metrics.session import checkpoint_root
 from agency_metrics.sources.tables import read_table
 
 LENGTH = 200
 #: Text bytes worked on at a time, and log2 of the bits in each bitmap (8 MB).
 BLOCK_BYTES = 2 << 20
 BITMAP_BITS = 26
+#: Text bytes for each bucket of names, at most: a task compares one bucket at a time.
+BUCKET_BYTES = 32 << 20
 #: Bits that number the bytes of a block, which is less than twice ``BLOCK_BYTES`` and a string.
 PLACE_BITS = 23
 
@@ -167,17 +171,17 @@ def unpacked(places: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zlib.decompress(places), dtype=np.uint32), dtype=np.int64)
 
 
-def blocks(batches: Iterator[pd.DataFrame], length: int) -> Iterator[Block]:
+def blocks(batches: Iterator[pd.DataFrame], length: int, block_bytes: int) -> Iterator[Block]:
     """Blocks of the texts in batches of ``text, digest``."""
     pieces: list[tuple[str, int, bytes]] = []
     size = 0
     for batch in batches:
         for digest, text in zip(batch["digest"], batch["text"]):
             octets = text.encode()
-            for base in range(0, max(1, len(octets) - length + 1), BLOCK_BYTES):
-                pieces.append((digest, base, octets[base:base + BLOCK_BYTES + length - 1]))
+            for base in range(0, max(1, len(octets) - length + 1), block_bytes):
+                pieces.append((digest, base, octets[base:base + block_bytes + length - 1]))
                 size += len(pieces[-1][2])
-                if size >= BLOCK_BYTES:
+                if size >= block_bytes:
                     yield Block(pieces, length)
                     pieces, size = [], 0
     if pieces:
@@ -192,11 +196,12 @@ def _dealt(names: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(numbers.tolist(), np.split(order, first[1:]))
 
 
-def next_level(texts: DataFrame, length: int, size: int, levels: list[Level], buckets: int) -> Level:
+def next_level(texts: DataFrame, length: int, size: int, levels: list[Level], buckets: int,
+               block_bytes: int = BLOCK_BYTES) -> Level:
     """Compare the choices among names of ``size`` bytes of all strings that earlier levels have not settled."""
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, length):
+        for block in blocks(batches, length, block_bytes):
             runs = block.runs(size, block.compared(levels)[1] if levels else np.flatnonzero(block.starts))
             pairs, times = _distinct_pairs(runs.choice, runs.whole)
             pairs = np.concatenate([pairs, pairs[times > 1]])  # twice is all there is to know
@@ -231,20 +236,21 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs[new], np.diff(np.append(new, len(pairs)))
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``digest, spans, copies`` for texts with repeated passages, from rows of ``digest, text``.
 
     ``spans`` holds the starts and ends of the removed bytes, packed as 64-bit
     integers, in pieces that may touch; ``copies`` counts the rows with the text.
     """
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // BUCKET_BYTES)
     levels: list[Level] = []
     for size in (length * 3 // 4, length * 7 // 8):
-        levels.append(next_level(texts, length, size, levels, buckets))
+        levels.append(next_level(texts, length, size, levels, buckets, block_bytes))
     told_columns = ["places", "run_starts", "run_sizes", "texts", "bases", "ends"]
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, length):
+        for block in blocks(batches, length, block_bytes):
             alike, apart = block.compared(levels)
             places = np.concatenate([alike.low, apart])
             names = np.concatenate([alike.whole, block.full_names(apart)])
@@ -320,11 +326,13 @@ def remaining(octets: bytes, spans: list[bytes]) -> tuple[int, bytes]:
     return runs, b"".join(kept)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
+                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, runs`` (how many were removed) and ``kept``, the bytes that stay."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.sha2("text", 256))
-    spans = repeated_spans(rows.where(F.octet_length("text") >= length).select("digest", "text"), length)
+    checkpoint_root(docs.sparkSession)
+    spans = repeated_spans(rows.where(F.octet_length("text") >= length).select("digest", "text"), length, block_bytes).checkpoint()
 
     @F.pandas_udf("runs bigint, kept binary")
     def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
@@ -333,9 +341,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                      for t, s, n in zip(texts, parts, copies)]
             yield pd.DataFrame(found, columns=["runs", "kept"])
 
-    found = rows.join(spans, "digest", "left").select(
-        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), cut("text", "spans", "copies").alias("found"))
-    return found.select("doc_id", "n_bytes", "found.runs", "found.kept")
+    # A text with a large share of all rows is settled where it is read: at most 1 / FREQUENT_SHARE digests are broadcast.
+    often = spans.where(F.col("copies") > max(1, FREQUENT_SHARE * rows.count())).select("digest", F.lit(True).alias("often"))
+    known = rows.join(F.broadcast(often), "digest", "left").withColumn("n_bytes", F.octet_length("text").cast("bigint"))
+    settled = known.where("often").select("doc_id", "n_bytes", F.lit(1).cast("bigint").alias("runs"), F.lit(b"").alias("kept"))
+    found = known.where("often is null").join(spans, "digest", "left").select("doc_id", "n_bytes", cut("text", "spans", "copies").alias("found"))
+    return found.select("doc_id", "n_bytes", "found.runs", "found.kept").unionByName(settled)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

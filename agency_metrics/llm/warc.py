@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
 
-from agency_metrics.session import new_work_dir
+from agency_metrics.llm.exact_dedup import FREQUENT_SHARE
+from agency_metrics.session import checkpoint_root, new_work_dir
 from agency_metrics.sources.tables import read_table
 
 MIN_REVISIT_BYTES = 100
@@ -58,14 +59,20 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Write one record per page to archive files in the new folder ``path``."""
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
+    checkpoint_root(pages.sparkSession)
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("bigint")})
     # Only payloads that repeat need a first page; their table holds no payload.
     first = (
         rows.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
         .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select(F.col("digest").alias("same"), "first_id")
+        .where("n > 1").select(F.col("digest").alias("same"), "first_id", "n")
     )
-    joined = rows.join(first, rows.digest == first.same, "left")
+    first = first.checkpoint()
+    # Pages with a very common payload meet its first page where they are read, all others after a shuffle.
+    often = F.col("n") > FREQUENT_SHARE * rows.count()
+    common = rows.join(F.broadcast(first.where(often)), F.col("digest") == F.col("same"), "left")
+    rest = common.where("same is null").select(*rows.columns).join(first.where(~often), F.col("digest") == F.col("same"), "left")
+    joined = common.where("same is not null").unionByName(rest)
     again = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     name = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(column.cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END_OF_RECORD), F.col("payload"))
@@ -73,7 +80,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         F.when(again, "revisit").otherwise("response"),
         {
             "WARC-Record-ID": name(F.col("page_id")),
-            "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+            "WARC-Date": F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
             "WARC-Target-URI": F.regexp_replace("url", r"\s+", "%20"),
             "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.col("digest")),
             "WARC-Refers-To": F.when(again, name(F.col("first_id"))),

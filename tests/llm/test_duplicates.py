@@ -88,12 +88,11 @@ def _brute(docs, length):
 
 
 @pytest.mark.parametrize("block_bytes", [repeated_passages.BLOCK_BYTES, 64])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", block_bytes)
+def test_repeated_passages_match_brute_force(spark, block_bytes):
     random.seed(11)
     parts = ["".join(random.choices("abcé ", k=random.randrange(5, 90))) for _ in range(12)] + ["ab" * 60, "a" * 50]
     rows = [(i, "".join(random.choices(parts, k=random.randrange(0, 5)))) for i in range(60)] + [(None, None), (3, "x"), (3, "x"), (7, parts[0] * 9)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    got = Counter((r.doc_id, r.n_bytes, r.runs, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs, length=40).collect())
+    got = Counter((r.doc_id, r.n_bytes, r.runs, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs, length=40, block_bytes=block_bytes).collect())
     assert got == Counter(_brute([(i, (t or "").encode()) for i, t in rows], 40))
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
