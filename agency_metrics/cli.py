@@ -84,6 +84,10 @@ def main(argv: list[str] | None = None) -> int:
         if name == "monthly-pivot":
             dated.add_argument("--months", default=None, help="comma-separated month labels (default: April to October 2025)")
     job("branch-profit", "monthly profit per branch", tables=True)
+    job("agent-statements", "issue commission statements for the months since the last run", tables=True)
+    period = job("dashboard-totals", "sales totals at every level of the dashboard", tables=True)
+    period.add_argument("--start", type=_date, default=None)
+    period.add_argument("--end", type=_date, default=None)
     job("policy-current", "keep one current row per customer and instalment number").add_argument("--as-of", type=_date, default=None)
     books = sub.add_parser("workbook-prep", help="prepare a folder of export workbooks for loading, one output per workbook")
     books.add_argument("--input", required=True)
@@ -190,6 +194,14 @@ def main(argv: list[str] | None = None) -> int:
         from agency_metrics.plans.profit import run_branch_profit
 
         run_branch_profit(spark, args.tables, args.output)
+    elif args.job == "agent-statements":
+        from agency_metrics.plans.statements import issue_statements
+
+        issue_statements(spark, read_table(spark, args.tables, "policy_transactions"), args.output)
+    elif args.job == "dashboard-totals":
+        from agency_metrics.plans.dashboard import run_dashboard_totals
+
+        run_dashboard_totals(spark, args.tables, args.output, args.start, args.end)
     elif args.job == "policy-current":
         from agency_metrics.plans.policy_current import run_policy_current
 
