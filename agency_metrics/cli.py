@@ -18,6 +18,7 @@ import argparse
 import datetime as dt
 import json
 import sys
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -89,6 +90,12 @@ def main(argv: list[str] | None = None) -> int:
     period.add_argument("--start", type=_date, default=None)
     period.add_argument("--end", type=_date, default=None)
     job("policy-current", "keep one current row per customer and instalment number").add_argument("--as-of", type=_date, default=None)
+    job("month-forecast", "what each month's premium will come to once late transactions have loaded", tables=True
+        ).add_argument("--closing", type=_date, default=None, help="a day of the closing month (default: October 2025)")
+    job("report-run", "make the management reports from one state of the tables and publish them together", tables=True)
+    # A file, since arguments show in process lists and event logs.
+    job("shareable-copy", "copy transactions and payroll with persons and policies replaced by pseudonyms", tables=True
+        ).add_argument("--secret-file", required=True, help="local file whose bytes are the secret behind the pseudonyms")
     books = sub.add_parser("workbook-prep", help="prepare a folder of export workbooks for loading, one output per workbook")
     books.add_argument("--input", required=True)
     books.add_argument("--output", required=True, help="root for prepared/ and failed/")
@@ -196,12 +203,25 @@ def main(argv: list[str] | None = None) -> int:
         run_branch_profit(spark, args.tables, args.output)
     elif args.job == "agent-statements":
         from agency_metrics.plans.statements import issue_statements
+        from agency_metrics.sources.tables import read_table
 
         issue_statements(spark, read_table(spark, args.tables, "policy_transactions"), args.output)
     elif args.job == "dashboard-totals":
         from agency_metrics.plans.dashboard import run_dashboard_totals
 
         run_dashboard_totals(spark, args.tables, args.output, args.start, args.end)
+    elif args.job == "month-forecast":
+        from agency_metrics.plans.forecast import run_month_forecast
+
+        run_month_forecast(spark, args.tables, args.output, args.closing)
+    elif args.job == "report-run":
+        from agency_metrics.plans.report_run import run_reports
+
+        result = {"published": run_reports(spark, args.tables, args.output)}
+    elif args.job == "shareable-copy":
+        from agency_metrics.plans.sharing import write_shareable_copy
+
+        write_shareable_copy(spark, args.tables, args.output, Path(args.secret_file).read_bytes())
     elif args.job == "policy-current":
         from agency_metrics.plans.policy_current import run_policy_current
 

@@ -16,6 +16,9 @@ ROLLUP_END = _dt.date(2025, 10, 31)
 PAYROLL_START = _dt.date(2025, 4, 1)
 PAYROLL_END = _dt.date(2025, 8, 31)
 
+# Closing month of the premium forecast: later loads change no forecast.
+FORECAST_CLOSING = _dt.date(2025, 10, 1)
+
 # Business types counted by the rollups: new and renewal.  Matched exactly.
 COUNTED_BIZ_TYPES = ("N", "R")
 

@@ -85,3 +85,10 @@ def parse_expense_month(c: Column | str) -> Column:
     full_date = parse_policy_date(t)
     other = F.coalesce(spaced, full_date)
     return F.when(c.isNull() | (F.lower(c) == "nan"), F.lit(None).cast("date")).when(one_dash, dashed).otherwise(other)
+
+
+def months_until_load(start: Column | str, loaded_at: Column | str) -> Column:
+    """Calendar months from the month of ``start`` to that of ``loaded_at`` in UTC; 0 if loaded earlier."""
+    month_number = lambda day: F.year(day) * 12 + F.month(day)
+    loaded = F.to_utc_timestamp(_col(loaded_at), F.current_timezone())
+    return F.greatest(F.lit(0), month_number(loaded) - month_number(_col(start)))

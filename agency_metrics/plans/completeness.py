@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agency_metrics.functions.dates import months_until_load
 from agency_metrics.plans.profiles import drop_repeated_loads
 from agency_metrics.sources.tables import read_table
 
@@ -17,11 +18,8 @@ TXN_COLUMNS = ("txn_id", "start_date_a", "loaded_at", "gross_premium", "payin_am
 
 def completeness(txn: DataFrame) -> DataFrame:
     """Per start month and months afterwards: transactions, premium and retention loaded by then, and their share."""
-    zone = txn.sparkSession.conf.get("spark.sql.session.timeZone")
-    month_number = lambda day: F.year(day) * 12 + F.month(day)
-    delay = month_number(F.to_utc_timestamp("loaded_at", zone)) - month_number(F.col("start_date_a"))
     once = drop_repeated_loads(txn.select(*TXN_COLUMNS).where("start_date_a is not null"))
-    loaded = once.groupBy(F.trunc("start_date_a", "month").alias("month_start"), F.greatest(F.lit(0), delay).alias("months_after")).agg(
+    loaded = once.groupBy(F.trunc("start_date_a", "month").alias("month_start"), months_until_load("start_date_a", "loaded_at").alias("months_after")).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in TXN_COLUMNS[3:]])
     month = Window.partitionBy("month_start")
     by_then = month.orderBy("months_after").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -183,6 +183,12 @@ def rm_efficiency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return efficiency_report_of(consolidate(_input(spark, tables_dir)))
 
 
+def efficiency_report_from(payroll: DataFrame, txn: DataFrame) -> DataFrame:
+    """Efficiency report over the payroll join of the given tables, with the default window."""
+    rows = payscale.report_input(payscale.salary_groups(payroll), payscale.sales_groups_with_region(txn))
+    return efficiency_report_of(consolidate(_materialized(rows)))
+
+
 def rm_efficiency_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The efficiency report laid out wide: one row per RM, one column per metric and month."""
     report = _materialized(rm_efficiency_report(spark, tables_dir))

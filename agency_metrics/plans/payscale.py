@@ -51,6 +51,11 @@ def sales_groups(
     return sales_rollup(counted_sales(txn, start, end), SALES_KEYS, SALES_NAMES, more)
 
 
+def sales_groups_with_region(txn: DataFrame, start: dt.date = defaults.PAYROLL_START, end: dt.date = defaults.PAYROLL_END) -> DataFrame:
+    """Sales groups, each with the region of most of its transactions."""
+    return sales_groups(txn, start, end, [F.mode("d_region", True).alias("d_region")])
+
+
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     """Columns renamed with ``prefix``, plus ``<prefix>present`` marking the side's rows."""
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns], F.lit(True).alias(prefix + "present"))
@@ -264,7 +269,7 @@ def rm_report_input(
     """
     payroll = read_table(spark, tables_dir, "payroll", PAYROLL_COLUMNS)
     txn = read_table(spark, tables_dir, "policy_transactions", TXN_COLUMNS)
-    return report_input(salary_groups(payroll, start, end), sales_groups(txn, start, end, [F.mode("d_region", True).alias("d_region")]))
+    return report_input(salary_groups(payroll, start, end), sales_groups_with_region(txn, start, end))
 
 
 _SALES_KEYS = ", ".join(SALES_KEYS)
