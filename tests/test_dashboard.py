@@ -4,6 +4,7 @@ from comparison import assert_same_rows
 
 from pyspark.sql import functions as F
 
+from agency_metrics import cli
 from agency_metrics.plans import dashboard, statements
 from agency_metrics.sources.tables import read_table
 
@@ -29,3 +30,9 @@ def test_issued_statements_stay(spark, sf_small, tmp_path):
     assert stored.count() == statements.statements(txn).count()
     before = stored.where("statement_month < '2025-09-01'")
     assert before.exceptAll(statements.statements(early).select(*before.columns)).count() == 0
+
+
+def test_cli_issues_statements(spark, sf_small, tmp_path):
+    out = str(tmp_path / "statements")
+    assert cli.main(["agent-statements", "--tables", sf_small, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == statements.agent_statements(spark, sf_small).count()
