@@ -4,25 +4,26 @@ Every byte covered by a string of ``length`` bytes (200) that also starts
 anywhere else, in the same document or another, is removed.
 
 Whether two positions start the same string is decided on names, 64-bit hashes
-of strings, at growing lengths.  First come prefixes of three quarters of the
-length, and only at chosen positions: in every full string the smallest of
-these names is chosen, so equal strings choose the same one.  The neighbouring
-full strings with one choice form a run.  Spark groups the runs by their
-choice, which leaves three cases:
+of strings, at growing lengths.  First come strings of half the length, and
+only at chosen positions: in every full string the smallest of these names is
+chosen, so equal strings choose the same one.  The neighbouring full strings
+with one choice form a run.  Spark groups the runs by their choice, which
+leaves three cases:
 
 * the choice occurs once: no string of the run repeats;
 * all runs with the choice have the same bytes: all their strings repeat;
-* the runs differ: their strings are looked at more closely, at last one by
-  one, each named by the pair of names of its halves (the step of prefix
-  doubling, which ends here because the threshold is passed).
-
-Strings left after three quarters go through the same comparison with seven
-eighths of the length, whose runs are shorter, before they are named one by one.
-Which case holds is told to the texts by bitmaps of fixed size; a bit set
-for another choice only causes more names to be compared.  Names travel
-packed, a few arrays for each block of text, and a name that repeats in its
-block is sent once, so a string that fills a third of the corpus does not fill
-one task.
+* the runs differ: their strings are looked at more closely.
+
+Strings left after half the length go through the same comparison with seven
+eighths of it, whose runs are shorter, and what is still left is named one by
+one, each string by the pair of names of its halves (the step of prefix
+doubling, which ends here because the threshold is passed).
+
+Texts are dealt into blocks once.  A block asks about its names, packed into a
+few arrays, and the answers come back to it, so nothing is gathered outside the
+tasks and what moves grows in proportion to the texts.  A name that repeats in
+its block is sent once, so a string that fills a third of the corpus does not
+fill one task.
 
 NULL texts count as empty.  Documents with equal texts of at least ``length``
 bytes lose all of it.  Rows are kept apart, so repeated ids or NULL ids change
@@ -31,24 +32,21 @@ nothing.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agency_metrics.llm.exact_dedup import FREQUENT_SHARE
-from agency_metrics.session import checkpoint_root
 from agency_metrics.sources.tables import read_table
 
 LENGTH = 200
-#: Text bytes worked on at a time, and log2 of the bits in each bitmap (8 MB).
+#: Text bytes worked on at a time.
 BLOCK_BYTES = 2 << 20
-BITMAP_BITS = 26
 #: Text bytes for each bucket of names, at most: a task compares one bucket at a time.
 BUCKET_BYTES = 32 << 20
 #: Bits that number the bytes of a block, which is less than twice ``BLOCK_BYTES`` and a string.
@@ -57,6 +55,11 @@ PLACE_BITS = 23
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
+#: What is known of a name: it occurs once, all its runs have the same bytes, or they differ.
+ONCE, ALIKE, DIFFERENT = 0, 1, 2
+ASKED = "bucket bigint, block bigint, part int, places binary, names binary, wholes binary, kinds binary, state array<binary>"
+ANSWERED = "block bigint, part int, places binary, kinds binary, state array<binary>"
+
 
 class Runs(NamedTuple):
     """First and last starts of runs of strings, their choices, and names of all their bytes."""
@@ -66,32 +69,15 @@ class Runs(NamedTuple):
     choice: np.ndarray
     whole: np.ndarray
 
-    def only(self, rows: np.ndarray) -> Runs:
-        return Runs(*(column[rows] for column in self))
-
-
-class Level(NamedTuple):
-    """Of the chosen names of ``size`` bytes, bitmaps of those that repeat and those whose runs differ."""
-
-    size: int
-    repeated: np.ndarray
-    differing: np.ndarray
-
 
 class Block:
-    """Pieces of texts, side by side, with the names of their strings.
-
-    A text longer than a block is cut into pieces that overlap by one string.
-    """
+    """Pieces of texts, side by side, with the names of their strings."""
 
-    def __init__(self, pieces: list[tuple[str, int, bytes]], length: int):
+    def __init__(self, pieces: list[bytes], length: int):
         self.length, self.half = length, length // 2
-        self.texts = [digest for digest, _, _ in pieces]
-        self.bases = np.array([base for _, base, _ in pieces], dtype=np.int64)
-        sizes = np.array([len(p) for _, _, p in pieces], dtype=np.int64)
-        self.ends = np.cumsum(sizes)
-        octets = np.frombuffer(b"".join(p for _, _, p in pieces), dtype=np.uint8)
-        self.starts = np.arange(len(octets)) + length <= np.repeat(self.ends, sizes)  # where a full string starts
+        sizes = np.array([len(p) for p in pieces], dtype=np.int64)
+        octets = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        self.starts = np.arange(len(octets)) + length <= np.repeat(np.cumsum(sizes), sizes)  # where a full string starts
         # Sums of bytes times powers of BASE, and what takes a string's sum back to power 0.
         n = len(octets)
         up, down = np.full(n, BASE, dtype=np.uint64), np.full(n, pow(BASE, -1, 1 << 64), dtype=np.uint64)
@@ -119,21 +105,11 @@ class Block:
         whole = (whole ^ whole >> np.uint64(32)) * MIX
         return Runs(low, high, names[place[first]], whole ^ whole >> np.uint64(29))
 
-    def compared(self, levels: list[Level]) -> tuple[Runs, np.ndarray]:
-        """Runs that repeat as a whole, and the starts of strings that no level has settled."""
-        starts, found = np.flatnonzero(self.starts), []
-        for level in levels:
-            runs = self.runs(level.size, starts)
-            differ = is_set(level.differing, runs.choice)
-            found.append(runs.only(is_set(level.repeated, runs.choice) & ~differ))
-            starts = _spread(runs.low[differ], runs.high[differ])
-        return Runs(*map(np.concatenate, zip(*found))), starts
-
-    def full_names(self, places: np.ndarray) -> np.ndarray:
-        """Names of the full strings at places: the pair of names of their halves."""
+    def strings(self, starts: np.ndarray) -> Runs:
+        """The full strings at ``starts`` as runs of one, named by the pair of names of their halves."""
         names = self.names(self.half)
-        pair = (names[places] * np.uint64(BASE) + names[places + self.length - self.half]) * MIX
-        return pair ^ pair >> np.uint64(32)
+        pair = (names[starts] * np.uint64(BASE) + names[starts + self.length - self.half]) * MIX
+        return Runs(starts, starts, pair ^ pair >> np.uint64(32), np.zeros(0, dtype=np.uint64))
 
 
 def _least_place(values: np.ndarray, width: int) -> np.ndarray:
@@ -151,11 +127,6 @@ def _least_place(values: np.ndarray, width: int) -> np.ndarray:
     return (least & low).astype(np.int32)
 
 
-def is_set(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
-    at = names >> np.uint64(64 - BITMAP_BITS)
-    return (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-
-
 def _spread(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """All whole numbers from each ``low`` to its ``high``."""
     sizes = high - low + 1
@@ -171,21 +142,25 @@ def unpacked(places: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zlib.decompress(places), dtype=np.uint32), dtype=np.int64)
 
 
-def blocks(batches: Iterator[pd.DataFrame], length: int, block_bytes: int) -> Iterator[Block]:
-    """Blocks of the texts in batches of ``text, digest``."""
-    pieces: list[tuple[str, int, bytes]] = []
-    size = 0
-    for batch in batches:
-        for digest, text in zip(batch["digest"], batch["text"]):
-            octets = text.encode()
-            for base in range(0, max(1, len(octets) - length + 1), block_bytes):
-                pieces.append((digest, base, octets[base:base + block_bytes + length - 1]))
-                size += len(pieces[-1][2])
-                if size >= block_bytes:
-                    yield Block(pieces, length)
-                    pieces, size = [], 0
+def parts(texts: list[bytes], length: int, block_bytes: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The texts of one block in parts of bounded size: pieces, and where each starts among all bytes of the block.
+
+    A text longer than a part is cut into pieces that overlap by one string.
+    """
+    offsets: list[int] = []
+    pieces: list[bytes] = []
+    size = begin = 0
+    for octets in texts:
+        for base in range(0, len(octets) - length + 1, block_bytes):
+            offsets.append(begin + base)
+            pieces.append(octets[base:base + block_bytes + length - 1])
+            size += len(pieces[-1])
+            if size >= block_bytes:
+                yield np.array(offsets), pieces
+                offsets, pieces, size = [], [], 0
+        begin += len(octets)
     if pieces:
-        yield Block(pieces, length)
+        yield np.array(offsets), pieces
 
 
 def _dealt(names: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -196,157 +171,139 @@ def _dealt(names: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(numbers.tolist(), np.split(order, first[1:]))
 
 
-def next_level(texts: DataFrame, length: int, size: int, levels: list[Level], buckets: int,
-               block_bytes: int = BLOCK_BYTES) -> Level:
-    """Compare the choices among names of ``size`` bytes of all strings that earlier levels have not settled."""
-
-    def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, length, block_bytes):
-            runs = block.runs(size, block.compared(levels)[1] if levels else np.flatnonzero(block.starts))
-            pairs, times = _distinct_pairs(runs.choice, runs.whole)
-            pairs = np.concatenate([pairs, pairs[times > 1]])  # twice is all there is to know
-            yield pd.DataFrame([(b, pairs[at].tobytes()) for b, at in _dealt(pairs[:, 0], buckets)], columns=["bucket", "pairs"])
-
-    def compared(group: pd.DataFrame) -> pd.DataFrame:
-        pairs = np.frombuffer(b"".join(group["pairs"]), dtype=np.uint64).reshape(-1, 2)
-        pairs, times = _distinct_pairs(pairs[:, 0], pairs[:, 1])
-        names, first, wholes = np.unique(pairs[:, 0], return_index=True, return_counts=True)
-        return pd.DataFrame({"repeated": [names[(wholes > 1) | (times[first] > 1)].tobytes()], "differing": [names[wholes > 1].tobytes()]})
-
-    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros((2, 1 << BITMAP_BITS), dtype=bool)
-        for batch in batches:
-            for i, column in enumerate(("repeated", "differing")):
-                for names in batch[column]:
-                    bits[i, np.frombuffer(names, dtype=np.uint64) >> np.uint64(64 - BITMAP_BITS)] = True
-        yield pd.DataFrame({"bits": [np.packbits(bits, axis=1).tobytes()]})
-
-    found = texts.mapInPandas(sent, "bucket bigint, pairs binary").groupBy("bucket").applyInPandas(compared, "repeated binary, differing binary")
-    total = np.zeros((2, 1 << BITMAP_BITS - 3), dtype=np.uint8)
-    for part in found.repartition(4).mapInPandas(marked, "bits binary").toLocalIterator():
-        total |= np.frombuffer(part.bits, dtype=np.uint8).reshape(2, -1)
-    return Level(size, total[0], total[1])
-
-
-def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays in order, and how often each occurs."""
-    order = np.lexsort((b, a))
-    pairs = np.column_stack([a[order], b[order]])
-    new = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[:len(pairs)])
-    return pairs[new], np.diff(np.append(new, len(pairs)))
-
-
-def repeated_spans(texts: DataFrame, length: int = LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``digest, spans, copies`` for texts with repeated passages, from rows of ``digest, text``.
-
-    ``spans`` holds the starts and ends of the removed bytes, packed as 64-bit
-    integers, in pieces that may touch; ``copies`` counts the rows with the text.
-    """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // BUCKET_BYTES)
-    levels: list[Level] = []
-    for size in (length * 3 // 4, length * 7 // 8):
-        levels.append(next_level(texts, length, size, levels, buckets, block_bytes))
-    told_columns = ["places", "run_starts", "run_sizes", "texts", "bases", "ends"]
-
-    def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, length, block_bytes):
-            alike, apart = block.compared(levels)
-            places = np.concatenate([alike.low, apart])
-            names = np.concatenate([alike.whole, block.full_names(apart)])
-            order = np.argsort(places)
-            places, names = places[order], names[order]
-            distinct, first, which, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-            inside = times[which] > 1
-            # Names that repeat in the block come without a place, once; the others in the order of their places.
-            once = np.sort(first[times == 1])
-            asked, told = names[once], distinct[times > 1]
-            by_place = np.argsort(alike.low)
-            # Blocks with the same name hold the same texts, so their answers may be mixed.
-            own = hashlib.sha256(repr((block.texts, block.bases.tolist())).encode()).hexdigest()
-            rows = [(b, own, asked[i].tobytes(), packed(places[once[i]]), *[None] * 5) for b, i in _dealt(asked, buckets)]
-            rows += [(b, own, told[i].tobytes(), *[None] * 6) for b, i in _dealt(told, buckets)]
-            rows.append((int(own[:8], 16) % buckets, own, b"", packed(places[inside]),
-                         packed(alike.low[by_place]), packed(np.cumsum((alike.high - alike.low)[by_place])),
-                         block.texts, block.bases.tolist(), block.ends.tolist()))
-            yield pd.DataFrame(rows, columns=["bucket", "block", "names", *told_columns])
-
-    def answered(group: pd.DataFrame) -> pd.DataFrame:
-        """For each block the places whose names occur in another one."""
-        names = [np.frombuffer(n, dtype=np.uint64) for n in group["names"]]
-        _, which, times = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
-        again = np.split(times[which] > 1, np.cumsum([len(n) for n in names])[:-1])
-        asked = (group["texts"].isna() & group["places"].notna()).to_numpy()
-        places = [packed(unpacked(p)[a]) if ask else p for ask, p, a in zip(asked, group["places"], again)]
-        return group.assign(places=places)[group["places"].notna()][["block", *told_columns]]
-
-    def joined(group: pd.DataFrame) -> pd.DataFrame:
-        """The spans of each text of one block."""
-        told = group[group["texts"].notna()].iloc[0]
-        places = np.sort(np.concatenate([unpacked(p) for p in group["places"]]))
-        # A place stands for one string, or for a run of strings.
-        stops = places + length
-        runs, sizes = unpacked(told["run_starts"]), np.diff(unpacked(told["run_sizes"]), prepend=0)
-        at = np.searchsorted(places, runs)
-        hit = at < len(places)
-        hit[hit] = places[at[hit]] == runs[hit]
-        stops[at[hit]] += sizes[hit]
-        rows, begin = [], 0
-        for digest, base, end in zip(told["texts"], told["bases"], told["ends"]):
-            own = slice(*np.searchsorted(places, [begin, end]))
-            starts, ends = places[own] - begin + base, stops[own] - begin + base
-            new = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])[:len(starts)])
-            spans = np.column_stack([starts[new], ends[np.append(new[1:], len(ends))[:len(new)] - 1]])
-            rows.append((digest, base, spans.astype(np.int64).tobytes()))
-            begin = end
-        return pd.DataFrame(rows, columns=["digest", "base", "spans"])
-
-    columns = ("block string, places binary, run_starts binary, run_sizes binary, texts array<string>, bases array<bigint>, "
-               "ends array<bigint>")
-    return (
-        texts.mapInPandas(sent, f"bucket bigint, names binary, {columns}").groupBy("bucket").applyInPandas(answered, columns)
-        .groupBy("block").applyInPandas(joined, "digest string, base bigint, spans binary")
-        # Equal texts have equal spans; a long text has spans from each of its pieces.
-        .groupBy("digest", "base").agg(F.max("spans").alias("spans"), F.count(F.lit(1)).alias("copies"))
-        .groupBy("digest").agg(F.collect_list("spans").alias("spans"), F.max("copies").alias("copies"))
-        .where((F.col("copies") > 1) | F.exists("spans", lambda s: F.octet_length(s) > 0))
-    )
-
-
-def remaining(octets: bytes, spans: list[bytes]) -> tuple[int, bytes]:
-    """The number of removed runs, and the bytes that stay."""
-    cuts = sorted(tuple(s) for part in spans for s in np.frombuffer(part, dtype=np.int64).reshape(-1, 2).tolist())
-    kept, runs, at = [], 0, -1
-    for start, end in cuts:
-        if start > at:
-            kept.append(octets[max(at, 0):start])
-            runs += 1
-        at = max(at, end)
-    kept.append(octets[max(at, 0):])
-    return runs, b"".join(kept)
+def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each group of equal neighbours begins, and its size."""
+    new = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return new, np.diff(np.append(new, len(values)))
+
+
+def _kinds(names: np.ndarray, wholes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Entries in the order of their names, where each name begins and how often it occurs, and what is known of it."""
+    order = np.argsort(names, kind="stable")
+    new, times = _groups(names[order])
+    if not len(new):
+        return order, new, times, known
+    kinds = np.maximum(np.maximum.reduceat(known[order], new), np.where(times > 1, ALIKE, ONCE))
+    if len(wholes):
+        differ = np.minimum.reduceat(wholes[order], new) != np.maximum.reduceat(wholes[order], new)
+        kinds = np.where(differ, DIFFERENT, kinds)
+    return order, new, times, kinds.astype(np.uint8)
+
+
+def questions(block: int, part: int, runs: Runs, found: tuple[np.ndarray, np.ndarray], buckets: int) -> Iterator[tuple]:
+    """Rows of ``ASKED``: each name of a part once, dealt into buckets, and what the part needs to read the answers."""
+    order, new, times, kinds = _kinds(runs.choice, runs.whole, np.zeros(len(runs.choice), dtype=np.uint8))
+    first = order[new]
+    back = np.empty(len(order), dtype=np.int64)
+    back[order] = order - np.repeat(first, times)  # from each run to the first with its name
+    by_place = np.argsort(first)
+    first, kinds = first[by_place], kinds[by_place]
+    for bucket, at in _dealt(runs.choice[first], buckets):
+        wholes = runs.whole[first[at]] if len(runs.whole) else runs.whole
+        yield bucket, block, part, packed(first[at]), runs.choice[first[at]].tobytes(), wholes.tobytes(), kinds[at].tobytes(), None
+    state = [packed(runs.low), packed(runs.high), zlib.compress(back.astype(np.uint32).tobytes(), 1), *map(packed, found)]
+    yield (block + part) % buckets, block, part, None, b"", b"", b"", state
+
+
+def answers(bucket: pd.DataFrame) -> pd.DataFrame:
+    """What the runs of all blocks tell about the names of one bucket, for each block that asked."""
+    names, wholes = (np.frombuffer(b"".join(bucket[c]), dtype=np.uint64) for c in ("names", "wholes"))
+    order, _, times, kinds = _kinds(names, wholes, np.frombuffer(b"".join(bucket["kinds"]), dtype=np.uint8))
+    told = np.empty(len(names), dtype=np.uint8)
+    told[order] = np.repeat(kinds, times)
+    rows, begin = [], 0
+    for block, part, places, asked, state in zip(*(bucket[c] for c in ("block", "part", "places", "kinds", "state"))):
+        own = told[begin:begin + len(asked)]
+        begin += len(asked)
+        if places is None:
+            rows.append((block, part, None, None, state))
+        elif own.any():
+            rows.append((block, part, packed(unpacked(places)[own > ONCE]), own[own > ONCE].tobytes(), None))
+    return pd.DataFrame(rows, columns=["block", "part", "places", "kinds", "state"])
+
+
+def settled(told: pd.DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """First and last starts of all runs of a part that repeat as a whole, and the starts of strings still open."""
+    low, high, back, *found = next(s for s in told["state"] if s is not None)
+    low, high, (found_low, found_high) = unpacked(low), unpacked(high), map(unpacked, found)
+    kinds = np.zeros(len(low), dtype=np.uint8)
+    for places, own in zip(told["places"], told["kinds"]):
+        if places is not None:
+            kinds[unpacked(places)] = np.frombuffer(own, dtype=np.uint8)
+    kinds = kinds[np.arange(len(low)) - np.frombuffer(zlib.decompress(back), dtype=np.uint32)]
+    again, differ = kinds == ALIKE, kinds == DIFFERENT
+    return (np.sort(np.append(found_low, low[again])), np.sort(np.append(found_high, high[again]))), _spread(low[differ], high[differ])
+
+
+def without(texts: list[bytes], spans: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, pa.Array]:
+    """``n_bytes, runs, kept`` of the texts of a block without the bytes in spans (starts and ends)."""
+    octets = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    ends = np.cumsum(sizes)
+    change = np.zeros(len(octets) + 1, dtype=np.int32)
+    for starts, stops in spans:
+        np.add.at(change, starts, 1)
+        np.add.at(change, stops, -1)
+    gone = np.cumsum(change[:-1]) > 0
+    opens = gone & ~np.append(False, gone[:-1])[:len(gone)]
+    begins = (ends - sizes)[sizes > 0]
+    opens[begins] = gone[begins]
+    before = lambda flags: np.append(0, np.cumsum(flags))
+    runs, kept = before(opens), before(~gone)
+    left = octets[~gone].tobytes()
+    return {"n_bytes": pa.array(sizes), "runs": pa.array(runs[ends] - runs[ends - sizes], pa.int64()),
+            "kept": pa.array([left[a:b] for a, b in zip(kept[ends - sizes].tolist(), kept[ends].tolist())], pa.binary())}
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, runs`` (how many were removed) and ``kept``, the bytes that stay."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("digest", F.sha2("text", 256))
-    checkpoint_root(docs.sparkSession)
-    spans = repeated_spans(rows.where(F.octet_length("text") >= length).select("digest", "text"), length, block_bytes).checkpoint()
-
-    @F.pandas_udf("runs bigint, kept binary")
-    def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for texts, parts, copies in batches:
-            found = [(0, t.encode()) if s is None else (1, b"") if n > 1 else remaining(t.encode(), s)
-                     for t, s, n in zip(texts, parts, copies)]
-            yield pd.DataFrame(found, columns=["runs", "kept"])
-
-    # A text with a large share of all rows is settled where it is read: at most 1 / FREQUENT_SHARE digests are broadcast.
-    often = spans.where(F.col("copies") > max(1, FREQUENT_SHARE * rows.count())).select("digest", F.lit(True).alias("often"))
-    known = rows.join(F.broadcast(often), "digest", "left").withColumn("n_bytes", F.octet_length("text").cast("bigint"))
-    settled = known.where("often").select("doc_id", "n_bytes", F.lit(1).cast("bigint").alias("runs"), F.lit(b"").alias("kept"))
-    found = known.where("often is null").join(spans, "digest", "left").select("doc_id", "n_bytes", cut("text", "spans", "copies").alias("found"))
-    return found.select("doc_id", "n_bytes", "found.runs", "found.kept").unionByName(settled)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("octets"))
+    text_bytes = rows.agg(F.sum(F.octet_length("octets"))).first()[0] or 0
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // BUCKET_BYTES)
+    # Dealt and ordered by what a row holds, so that a repeated task finds the same blocks.
+    rows = rows.withColumn("mark", F.xxhash64("doc_id", "octets"))
+    texts = rows.withColumn("block", F.pmod("mark", F.lit(text_bytes // block_bytes + 1))).groupBy("block")
+
+    def first_asked(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        asked = []
+        for part, (_, pieces) in enumerate(parts(group.sort_values("mark")["octets"].tolist(), length, block_bytes)):
+            block = Block(pieces, length)
+            none = np.zeros(0, dtype=np.int64)
+            asked += questions(int(key[0]), part, block.runs(length // 2, np.flatnonzero(block.starts)), (none, none), buckets)
+        return pd.DataFrame(asked, columns=columns)
+
+    def next_asked(size: int):
+        def asked_again(key: tuple, group: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+            asked, of_part = [], dict(list(told.groupby("part")))
+            for part, (_, pieces) in enumerate(parts(group.sort_values("mark")["octets"].tolist(), length, block_bytes)):
+                found, starts = settled(of_part[part])
+                runs = Runs(starts, starts, *[np.zeros(0, dtype=np.uint64)] * 2)
+                if len(starts):
+                    block = Block(pieces, length)
+                    runs = block.runs(size, starts) if size < length else block.strings(starts)
+                asked += questions(int(key[0]), part, runs, found, buckets)
+            return pd.DataFrame(asked, columns=columns)
+        return asked_again
+
+    def cut(group: pa.Table, told: pa.Table) -> pa.Table:
+        group = group.sort_by("mark")  # stays in Arrow, where ids keep their type
+        octets = group["octets"].to_pylist()
+        spans, of_part = [], dict(list(told.to_pandas().groupby("part")))
+        for part, (offsets, pieces) in enumerate(parts(octets, length, block_bytes)):
+            (low, high), _ = settled(of_part[part])
+            ends = np.cumsum([len(p) for p in pieces])
+            shift = (offsets - np.append(0, ends[:-1]))[np.searchsorted(ends, low, side="right")]
+            spans.append((low + shift, high + shift + length))
+        return pa.table({"doc_id": group["doc_id"], **without(octets, spans)})
+
+    columns = ["bucket", "block", "part", "places", "names", "wholes", "kinds", "state"]
+    told = texts.applyInPandas(first_asked, ASKED).groupBy("bucket").applyInPandas(answers, ANSWERED)
+    for size in (length * 7 // 8, length):
+        asked = texts.cogroup(told.groupBy("block")).applyInPandas(next_asked(size), ASKED)
+        told = asked.groupBy("bucket").applyInPandas(answers, ANSWERED)
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return texts.cogroup(told.groupBy("block")).applyInArrow(cut, f"doc_id {id_type}, n_bytes bigint, runs bigint, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

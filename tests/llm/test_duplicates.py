@@ -96,3 +96,12 @@ def test_repeated_passages_match_brute_force(spark, block_bytes):
     got = Counter((r.doc_id, r.n_bytes, r.runs, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs, length=40, block_bytes=block_bytes).collect())
     assert got == Counter(_brute([(i, (t or "").encode()) for i, t in rows], 40))
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_move_texts_once_and_bring_nothing_to_the_driver(spark):
+    docs = spark.createDataFrame([(2**60 + 1, LONG), (None, LONG + "x"), (3, "y")], "doc_id bigint, text string")
+    found = repeated_passages.remove_repeats(docs)
+    assert {(r.doc_id, r.runs, bytes(r.kept)) for r in found.collect()} == {(2**60 + 1, 1, b""), (None, 1, b"x"), (3, 0, b"y")}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 3 and "Broadcast" not in plan
