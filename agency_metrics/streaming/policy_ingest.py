@@ -26,6 +26,7 @@ from agency_metrics.sources.inputs import CSV_TEXT_OPTIONS
 from agency_metrics.sources.tables import simple_schema
 from agency_metrics.sources.workbooks import decode_files
 from agency_metrics.sources.writers import write_partitioned
+from agency_metrics.streaming.batches import batch_limit
 
 BINARY_FILE_SCHEMA = simple_schema("path string, modificationTime timestamp, length bigint, content binary")
 
@@ -66,7 +67,7 @@ def start_policy_ingest(
     quarantine_path: str,
     checkpoint_path: str,
     as_of: dt.date | None = None,
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     file_format: str = "parquet",
     unreadable_path: str | None = None,
@@ -75,6 +76,7 @@ def start_policy_ingest(
 
     All rows get the load date ``as_of``, by default the day on which the
     stream first started, also when it is restarted or repeats a batch later.
+    A micro-batch takes ``files_per_batch`` files, by default as many as make up a fixed size.
     ``file_format`` is ``parquet`` or ``csv`` for landed tables of export rows,
     or ``xlsx`` for landed export workbooks (one export file each), which are
     decoded inside the micro-batch; unreadable workbooks go to
@@ -86,7 +88,7 @@ def start_policy_ingest(
             spark.readStream.format("binaryFile")
             .schema(BINARY_FILE_SCHEMA)
             .option("pathGlobFilter", "*.xlsx")
-            .option("maxFilesPerTrigger", files_per_batch)
+            .options(**batch_limit(files_per_batch))
             .load(landing_path)
         )
         stream = decode_files(files, EXPORT_TEXT_COLUMNS)
@@ -95,7 +97,7 @@ def start_policy_ingest(
         def apply(df: DataFrame, _batch_id: int) -> None:
             ingest_workbook_batch(df, table_path, quarantine_path, bad_path, as_of)
     else:
-        reader = spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(EXPORT_SCHEMA).options(**batch_limit(files_per_batch))
         if file_format == "csv":
             reader = reader.options(**CSV_TEXT_OPTIONS)
         stream = reader.format(file_format).load(landing_path)
