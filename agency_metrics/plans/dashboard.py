@@ -4,8 +4,9 @@ Company, regions, branches and relationship managers each have totals per month
 and segment, per month, per segment, and over everything.  Agents cannot be
 added up from one level to the next, since one may sell in several branches, so
 they are counted anew for every row; all other measures add up.  Transactions
-are first summed per agent and lowest level, which leaves few rows to spread
-over the levels.
+are first summed per agent and lowest level, which leaves fewer rows to spread
+over the levels.  The number of tasks follows the number of sales, so a task
+holds no more of them in a large table than in a small one.
 """
 
 from __future__ import annotations
@@ -25,16 +26,21 @@ LEVELS = {"company": None, "region": "d_region", "branch": "d_branch", "rm": "rm
 TXN_COLUMNS = ("txn_id", "d_region", "d_branch", "rm_code", "ref_pos_code", "biz_type", "segment", "start_date_a", "nop",
                "gross_premium", "payin_amount", "payout_amount")
 MONEY = {"gross_premium": "gross_premium", "payin": "payin_amount", "payout": "payout_amount"}
+#: Sales for each task, about: every sale may add a row to each of the 16 kinds of total.
+SALES_PER_TASK = 50_000
 KEYS = ("level", "unit", "month_start", "segment", "all_months", "all_segments")
 
 
 def totals(txn: DataFrame, start: dt.date = defaults.ROLLUP_START, end: dt.date = defaults.ROLLUP_END) -> DataFrame:
     """New and renewal business of a period: a row per level, unit, month and segment, and for all months or segments."""
     name = lambda column: F.nullif(strip_name(column), F.lit(""))
-    sales = counted_sales(drop_repeated_loads(txn.select(*TXN_COLUMNS)), start, end)
+    sales = counted_sales(txn.select(*TXN_COLUMNS), start, end)
+    tasks = max(sales.count() // SALES_PER_TASK, int(txn.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Shares of the sales: all up to the sums per agent is done where a share is, then an agent's sums come together.
+    sales = drop_repeated_loads(sales.withColumn("share", F.pmod("txn_id", F.lit(8 * tasks))).repartition(tasks, "share"))
     lowest = sales.groupBy(
         *[name(c).alias(c) for c in LEVELS.values() if c], F.trunc("start_date_a", "month").alias("month_start"),
-        F.upper(name("segment")).alias("segment"), "ref_pos_code",
+        F.upper(name("segment")).alias("segment"), "ref_pos_code", "share",
     ).agg(F.count("nop").alias("nop"), *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(m) for m, c in MONEY.items()])
 
     def view(level: str, column: str | None, all_months: bool, all_segments: bool) -> Column:
@@ -44,9 +50,10 @@ def totals(txn: DataFrame, start: dt.date = defaults.ROLLUP_START, end: dt.date
                         F.lit(all_months).alias("all_months"), F.lit(all_segments).alias("all_segments"))
 
     views = F.array(*[view(level, column, m, s) for level, column in LEVELS.items() for m in (False, True) for s in (False, True)])
-    spread = lowest.select(F.inline(views), "ref_pos_code", "nop", *MONEY)
+    spread = lowest.select(F.inline(views), "ref_pos_code", "share", "nop", *MONEY)
     add = [F.sum(m).cast("decimal(38,2)").alias(m) for m in MONEY]
-    per_agent = spread.groupBy(*KEYS, "ref_pos_code").agg(F.sum("nop").alias("nop"), *add)
+    per_share = spread.groupBy(*KEYS, "ref_pos_code", "share").agg(F.sum("nop").alias("nop"), *add)
+    per_agent = per_share.repartition(tasks, *KEYS, "ref_pos_code").groupBy(*KEYS, "ref_pos_code").agg(F.sum("nop").alias("nop"), *add)
     found = per_agent.groupBy(*KEYS).agg(F.count("ref_pos_code").alias("active_pos"), F.sum("nop").alias("nop"), *add)
     return found.select(*KEYS, "active_pos", "nop", *MONEY, (F.col("payin") - F.col("payout")).cast("decimal(38,2)").alias("retention"))
 

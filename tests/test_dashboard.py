@@ -16,6 +16,15 @@ def test_dashboard_totals(spark, sf_mid):
     assert whole.count() == 1
 
 
+def test_dashboard_tasks_follow_the_number_of_sales(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(dashboard, "SALES_PER_TASK", 50)
+    found = dashboard.dashboard_totals(spark, sf_small)
+    sales = read_table(spark, sf_small, "policy_transactions").where("biz_type IN ('N', 'R') AND start_date_a BETWEEN '2025-04-01' AND '2025-10-31'")
+    tasks = sales.count() // 50
+    assert found._jdf.queryExecution().executedPlan().toString().count(f", {tasks}), REPARTITION_BY_NUM") >= 2
+    assert_same_rows(found, dashboard.DASHBOARD_TOTALS_SQL, sf_small)
+
+
 def test_agent_statements(spark, sf_mid):
     assert_same_rows(statements.agent_statements(spark, sf_mid), statements.AGENT_STATEMENTS_SQL, sf_mid)
 
