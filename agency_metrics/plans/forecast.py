@@ -49,8 +49,10 @@ def forecast(txn: DataFrame, closing: dt.date = defaults.FORECAST_CLOSING) -> Da
     known = F.months_between(F.lit(closing), "month_start").cast("int")
     premiums = premiums.withColumn("known_age", known)
 
-    to_go = growth_factors(premiums).select(F.explode(F.sequence(F.lit(0), "age")).alias("known_age"), "factor")
-    growth = to_go.groupBy("known_age").agg(F.product("factor").alias("growth"))
+    to_go = growth_factors(premiums).select(F.explode(F.sequence(F.lit(0), "age")).alias("known_age"), "age", "factor")
+    # Multiplied in the order of the ages, so that every run rounds alike.
+    factors = to_go.groupBy("known_age").agg(F.sort_array(F.collect_list(F.struct("age", "factor"))).alias("factors"))
+    growth = factors.select("known_age", F.aggregate("factors", F.lit(1.0), lambda product, f: product * f["factor"]).alias("growth"))
     loaded = F.sum(F.when(F.col("age") <= F.col("known_age"), F.col("premium")))
     months = premiums.groupBy("month_start", "known_age").agg(
         F.coalesce(loaded, F.lit(0)).cast(MONEY).alias("loaded_premium"), F.sum("premium").cast(MONEY).alias("actual_premium"))
@@ -82,6 +84,6 @@ p AS (SELECT months.m, top, ages.a, COALESCE((SELECT SUM(g) FROM t WHERE t.m = m
 f AS (SELECT y.a - 1 AS a, CASE WHEN SUM(x.p) = 0 THEN 1 ELSE CAST(SUM(y.p) AS DOUBLE) / CAST(SUM(x.p) AS DOUBLE) END AS f
       FROM p y JOIN p x ON x.m = y.m AND x.a = y.a - 1 GROUP BY y.a)
 SELECT m AS month_start, CAST(top AS INTEGER) AS age, p AS loaded_premium,
-       CAST(p AS DOUBLE) * COALESCE((SELECT product(f) FROM f WHERE f.a >= top), 1) AS forecast_premium, actual AS actual_premium
+       CAST(p AS DOUBLE) * COALESCE((SELECT product(f ORDER BY a) FROM f WHERE f.a >= top), 1) AS forecast_premium, actual AS actual_premium
 FROM p JOIN months USING (m, top) WHERE a = top
 """
