@@ -36,6 +36,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,7 +73,12 @@ COMMON = frozenset(
 BITMAP_BITS = 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
 REMEMBERED_TOKENS = 500_000
+#: Texts are read together in pieces of so many bytes, and one text more at most.
+PIECE_BYTES = 1 << 22
 
+#: Signs around most words; other edges take a regular expression.
+MARKS = ".,;:!?\"'()[]{}<>*#%&$/-+=~^|@`\\"
+SENTENCE_ENDS = tuple(".!?:;\"”)")
 EDGES = re.compile(r"^\W+|\W+$")
 POSSESSIVE = re.compile(r"['’]s$", re.IGNORECASE)
 NUMBER = re.compile(r"\d(?:[\d.,:/]*\d)?")
@@ -81,8 +88,8 @@ WORD, NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = range(4)
 INSIDE_CAPITALS, ALL_CAPITALS, NO_NAMES = range(3)
 
 
-class Templates:
-    """Turns texts into arrays of word codes, remembering the tokens it has seen.
+class Templates(dict):
+    """Turns texts into arrays of word codes, remembering where the words of each token are kept.
 
     A text has a row of codes for each reading: capitals at the start of a
     sentence belong to plain words, or to names like all others, or no word is
@@ -90,68 +97,101 @@ class Templates:
     """
 
     def __init__(self) -> None:
-        self.place: dict[str, tuple[int, ...]] = {}
+        super().__init__()
         self.words: list[str] = []
         self.codes = np.zeros(1024, dtype=np.uint64)
         self.kinds = np.zeros(1024, dtype=np.uint8)
         self.titled = np.zeros(1024, dtype=bool)
         self.ends = np.zeros(1024, dtype=bool)
-
-    def _add(self, token: str) -> tuple[int, ...]:
-        """Places of a token's words: a number and what is joined to it, as in 5kg, are words of their own."""
-        rest, words = POSSESSIVE.sub("", EDGES.sub("", token)), []
-        while (number := NUMBER.match(rest)) and number.end() < len(rest):
-            words.append(number[0])
-            rest = EDGES.sub("", rest[number.end():])
-        first = len(self.words)
-        for word in [*words, rest]:
-            self._add_word(word)
-        self.ends[len(self.words) - 1] = token[-1] in ".!?:;\"”)"
-        self.place[token] = places = tuple(range(first, len(self.words)))
-        return places
+        self.further = np.zeros(1024, dtype=np.int64)
+
+    def __missing__(self, token: str) -> int:
+        """The place of a new token's first word: a number and what is joined to it, as in 5kg, are words of their own."""
+        first, rest = len(self.words), token.strip(MARKS)
+        if not rest.isalpha():
+            rest = POSSESSIVE.sub("", EDGES.sub("", token))
+            while (number := NUMBER.match(rest)) and number.end() < len(rest):
+                self._add_word(number[0])
+                rest = EDGES.sub("", rest[number.end():])
+        self._add_word(rest)
+        last = len(self.words) - 1
+        if last > first:
+            self.further[first] = last - first
+        if token.endswith(SENTENCE_ENDS):
+            self.ends[last] = True
+        self[token] = first
+        return first
 
     def _add_word(self, word: str) -> None:
         i, lower = len(self.words), word.lower()
         if i == len(self.codes):
-            self.codes, self.kinds, self.titled, self.ends = (
-                np.concatenate([a, np.zeros_like(a)]) for a in (self.codes, self.kinds, self.titled, self.ends))
+            self.codes, self.kinds, self.titled, self.ends, self.further = (
+                np.concatenate([a, np.zeros_like(a)]) for a in (self.codes, self.kinds, self.titled, self.ends, self.further))
         self.words.append(lower)
-        self.codes[i] = xxhash.xxh64_intdigest(lower.encode(), 1)
-        self.kinds[i] = (NUMBER_SLOT if NUMBER.fullmatch(word) else UNIT_SLOT if lower in UNITS
-                         else NAME_SLOT if word != lower and lower not in COMMON else WORD)
-        self.titled[i] = word.istitle()
-
-    def template(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes and kinds for each reading, and remembered words of a text; tokens without letters or digits are left out."""
+        self.codes[i] = xxhash.xxh64_intdigest(lower, 1)
+        if lower in UNITS:
+            self.kinds[i] = UNIT_SLOT
+        elif word != lower and lower not in COMMON:
+            self.kinds[i], self.titled[i] = NAME_SLOT, word.istitle()
+        elif word[:1].isdecimal() and NUMBER.fullmatch(word):
+            self.kinds[i] = NUMBER_SLOT
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Codes and kinds for each reading, and remembered words of all texts in a row, and where each text starts and the last ends.
+
+        Tokens without letters or digits are left out.  Each different token is looked up once.
+        """
         if len(self.words) > REMEMBERED_TOKENS:
+            self.clear()
             self.__init__()
-        get = self.place.get
-        at = np.array([i for t in (text or "").split() for i in get(t) or self._add(t)], dtype=np.int64)
-        kinds = self.kinds[at]
-        starts = np.append(True, self.ends[at][:-1])[:len(at)]
-        after_number = np.append(False, kinds[:-1] == NUMBER_SLOT)[:len(at)]
-        kinds[(kinds == UNIT_SLOT) & ~after_number] = WORD
-        inside = np.where((kinds == NAME_SLOT) & (starts | ~self.titled[at]), WORD, kinds)
-        kinds = np.stack([inside, kinds, np.where(kinds == NAME_SLOT, WORD, kinds)])
-        full = self.codes[at] != NO_WORD
-        return np.where(kinds == WORD, self.codes[at], kinds)[:, full], kinds[:, full], at[full]
+        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
+        tokens, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        places = np.fromiter(map(self.__getitem__, tokens.dictionary.to_pylist()), dtype=np.int64, count=len(tokens.dictionary))
+        at = places[tokens.indices.to_numpy()]
+        further = self.further[at]
+        if further.any():
+            words = further + 1
+            ends = np.cumsum(words)
+            at, bounds = np.repeat(at - ends + words, words) + np.arange(ends[-1]), np.append(0, ends)[bounds]
+        codes, plain = self.codes[at], self.kinds[at]
+        starts, after_number = np.ones(len(at) + 1, dtype=bool), np.zeros(len(at) + 1, dtype=bool)
+        starts[1:], after_number[1:] = self.ends[at], plain == NUMBER_SLOT
+        starts[bounds], after_number[bounds] = True, False
+        plain[(plain == UNIT_SLOT) & ~after_number[:-1]] = WORD
+        names = plain == NAME_SLOT
+        kinds = np.stack([plain] * 3)
+        kinds[INSIDE_CAPITALS, names & (starts[:-1] | ~self.titled[at])] = WORD
+        kinds[NO_NAMES, names] = WORD
+        full = codes != NO_WORD
+        if not full.all():
+            codes, kinds, at, bounds = codes[full], kinds[:, full], at[full], np.append(0, np.cumsum(full))[bounds]
+        return np.where(kinds == WORD, codes, kinds), kinds, at, bounds
 
     def slots(self, kinds: np.ndarray, at: np.ndarray) -> list[str]:
         return [self.words[i] for i in at[kinds != WORD].tolist()]
 
 
-def window_hashes(codes: np.ndarray, sizes: Iterable[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each size a hash of every window and reading, and whether no earlier reading has the same."""
-    found, hashes = {}, np.zeros((len(codes), codes.shape[1] + 1), dtype=np.uint64)
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in turn, cut where another ``PIECE_BYTES`` of text are full."""
+    filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // PIECE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
+    return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
+def window_hashes(codes: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each size with a hash of every window and reading, and whether no earlier reading has the same."""
+    hashes = np.zeros((len(codes), codes.shape[1] + 1), dtype=np.uint64)
     for i in range(max(sizes, default=0)):
-        hashes = hashes[:, :-1] * BASE + codes[:, i:]
+        hashes = hashes[:, :-1] * BASE
+        hashes += codes[:, i:]
         if i + 1 in sizes:
-            mixed = (hashes ^ hashes >> np.uint64(29)) * BASE
+            mixed = hashes >> np.uint64(29)
+            mixed ^= hashes
+            mixed *= BASE
             new = np.ones(mixed.shape, dtype=bool)
             for k in range(1, len(mixed)):
                 new[k] = (mixed[:k] != mixed[k]).all(axis=0)
-            found[i + 1] = mixed, new
-    return found
+            yield i + 1, mixed, new
 
 
 def passage_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -161,15 +201,13 @@ def passage_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
     return (joined ^ joined >> np.uint64(29)) * BASE
 
 
-def windows_of(codes: np.ndarray, sizes: Iterable[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def windows_of(codes: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Window hashes as above; short windows have a single reading, in which names are plain words."""
-    found = window_hashes(codes, sizes)
-    for size in found:
+    for size, hashes, new in window_hashes(codes, sizes):
         if size < NAMED_WORDS:
-            hashes, new = found[size]
             new[:] = False
             new[NO_NAMES] = True
-    return found
+        yield size, hashes, new
 
 
 def _type_of(rows: DataFrame, column: str) -> str:
@@ -189,13 +227,14 @@ def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str =
         templates = Templates()
         for batch in batches:
             rows = []
-            for item, text in zip(batch["item_id"], batch["text"]):
-                codes, kinds, at = templates.template(text)
+            all_codes, all_kinds, words, bounds = templates.read(pa.array(batch["text"], pa.string()))
+            for item, start, end in zip(batch["item_id"], bounds[:-1], bounds[1:]):
+                codes, kinds, at = all_codes[:, start:end], all_kinds[:, start:end], words[start:end]
                 size = min(window, len(at))
                 if size < MIN_WORDS:
                     continue
                 same = xxhash.xxh64_intdigest(codes[NO_NAMES].tobytes()) >> 1
-                hashes, new = windows_of(codes, [size])[size]
+                _, hashes, new = next(windows_of(codes, [size]))
                 rows += [(item, same, i, int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]), False)
                          for k, i in np.argwhere(new).tolist()
                          if k != ALL_CAPITALS or 2 * np.count_nonzero(kinds[k, i:i + size] == WORD) >= size]
@@ -241,25 +280,32 @@ def possible_windows(docs: DataFrame, bits: np.ndarray, sizes: list[int], id_col
     """``doc_id, held_at, window, size, slots`` of document windows and passages whose bit is set."""
     passage = 2 * window
 
-    def matching(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates, marked = Templates(), np.unpackbits(bits).view(bool)
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                codes, kinds, at = templates.template(text)
-                found = windows_of(codes, [s for s in sizes if s <= window])
-                if passage in sizes:
-                    hashes = passage_hashes(found[window][0], window)
-                    rows += [(doc, i, int(hashes[i].view(np.int64)), passage, templates.slots(kinds[NO_NAMES, i:i + passage], at[i:i + passage]))
-                             for i in np.flatnonzero(marked[hashes >> np.uint64(64 - BITMAP_BITS)]).tolist()]
-                for size, (hashes, new) in found.items():
-                    rows += [(doc, i, int(hashes[k, i].view(np.int64)), size, templates.slots(kinds[k, i:i + size], at[i:i + size]))
-                             for k, i in np.argwhere(marked[hashes >> np.uint64(64 - BITMAP_BITS)] & new).tolist()]
-            yield pd.DataFrame(rows, columns=["doc_id", "held_at", "window", "size", "slots"])
+        for piece in (piece for batch in batches for piece in pieces(batch)):
+            codes, kinds, at, bounds = templates.read(piece["text"])
+            hits = []
+            for size, hashes, new in windows_of(codes, [s for s in sizes if s <= window]):
+                k, i = np.nonzero(marked[hashes >> np.uint64(64 - BITMAP_BITS)] & new)
+                hits.append((size, k, i, hashes[k, i]))
+                if size == window and passage in sizes:
+                    joined = passage_hashes(hashes, window)
+                    i = np.flatnonzero(marked[joined >> np.uint64(64 - BITMAP_BITS)])
+                    hits.append((passage, np.full(len(i), NO_NAMES), i, joined[i]))
+            for size, k, i, hashes in hits:
+                text = np.searchsorted(bounds, i, side="right") - 1
+                # Windows that reach into the next text are none.
+                inside = i + size <= bounds[text + 1]
+                k, i, text = k[inside], i[inside], text[inside]
+                slots = [templates.slots(kinds[r, j:j + size], at[j:j + size]) for r, j in zip(k.tolist(), i.tolist())]
+                yield pa.record_batch({
+                    "doc_id": piece["doc_id"].take(pa.array(text)), "held_at": pa.array(i - bounds[text], pa.int32()),
+                    "window": pa.array(hashes[inside].view(np.int64)), "size": pa.array(np.full(len(i), size, dtype=np.int64)),
+                    "slots": pa.array(slots, pa.list_(pa.string()))})
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).where(
         "doc_id is not null and text is not null")
-    return texts.mapInPandas(matching, f"doc_id {_type_of(texts, 'doc_id')}, held_at int, window bigint, size int, slots array<string>").distinct()
+    return texts.mapInArrow(matching, f"doc_id {_type_of(texts, 'doc_id')}, held_at int, window bigint, size bigint, slots array<string>").distinct()
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -160,6 +162,44 @@ def test_long_passages_of_long_items_are_found(spark):
     assert set(found) == {(0, 0)} and found[0, 0].matched == 24 and found[0, 0].windows == 50
 
 
+def test_repeated_words_are_looked_up_once():
+    def steps(text):
+        calls, templates = [], decontamination.Templates()
+        sys.setprofile(lambda frame, event, arg: calls.append(event))
+        try:
+            templates.read(pa.array([text]))
+        finally:
+            sys.setprofile(None)
+        return len(calls)
+
+    text = "Anna sells 12 eggs and keeps 5kg of flour. "
+    steps(text)  # the first call also loads modules
+    assert steps(text * 2000) == steps(text * 2)
+
+
+def test_texts_read_together_are_read_as_if_alone():
+    texts = ["Anna has 5", "km are far", "", " - ", "Berta's 12-inch “model” costs 3.5 € or 7kg . Then", "He left NASA", "5", "kg", "-".join("7" * 300)]
+    codes, kinds, at, bounds = decontamination.Templates().read(pa.array(["before", *texts]).slice(1))
+    assert len(bounds) == len(texts) + 1 and bounds[-1] == len(at) == bounds[-2] + 300
+    for text, start, end in zip(texts, bounds[:-1], bounds[1:]):
+        alone = decontamination.Templates().read(pa.array([text]))
+        assert codes[:, start:end].tolist() == alone[0].tolist() and kinds[:, start:end].tolist() == alone[1].tolist()
+
+
+def test_items_do_not_run_over_two_documents(spark):
+    words = [f"word{'abcdefghij'[i // 10]}{'klmnopqrst'[i % 10]}" for i in range(30)]
+    docs = [" ".join(words[:9]), " ".join(words[9:18]), " ".join(words[18:]), "", " ".join(words)]
+    assert {doc: r.matched for (doc, _), r in _leaks(spark, docs, [" ".join(words)]).items()} == {4: 21}
+
+
+def test_pieces_hold_every_row_once():
+    texts = ["a" * n for n in (3, 0, decontamination.PIECE_BYTES, 5, decontamination.PIECE_BYTES * 2, 1, 1)]
+    parts = list(decontamination.pieces(pa.record_batch({"text": pa.array(texts)})))
+    assert [t for part in parts for t in part["text"].to_pylist()] == texts and len(parts) > 2
+    assert all(sum(map(len, part["text"].to_pylist()[1:])) < decontamination.PIECE_BYTES for part in parts)
+    assert not list(decontamination.pieces(pa.record_batch({"text": pa.array([], pa.string())})))
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é</p>\r\n\r\nWARC/1.1 " * 20
     rows = [(4, "http://a/ b", page), (2, None, page), (9, "u", page), (None, "u", page), (5, "u", "tiny"), (6, "u", "tiny"), (7, "u", None), (8, "u", "")]
